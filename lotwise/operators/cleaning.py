@@ -102,3 +102,8 @@ def transform_listings(clean: DataFrame) -> DataFrame:
     for c in UPPER_COLUMNS:
         cols[c] = upper_or_unknown(body if c == "body_style" else F.col(c))
     return clean.select(*[cols[c].alias(c) for c in TRANSFORMED_COLUMNS])
+
+
+# Categorical columns of the cleaned file profiled by distinct-value counts.
+PROFILE_COLUMNS = ["city_name", "condition", "transmission", "drivetrain", "seats",
+                   "body_style", "colour", "year", "trim", "base_model"]

@@ -53,14 +53,22 @@ def with_title_year_brand(master: DataFrame) -> DataFrame:
                  .withColumn("brand", title_brand(F.col("listing_title")))
 
 
+def _as_date(df: DataFrame, name: str) -> Column:
+    # Text dates are parsed as yyyy-MM-dd; date columns are taken as they are.
+    if dict(df.dtypes)[name] == "date":
+        return F.col(name)
+    return iso_date(F.col(name))
+
+
 def repost_candidates(master: DataFrame) -> DataFrame:
     """Rows that may be reposts ('new') and rows they may repeat ('sold').
 
     ``today`` is the latest first-seen date of the file; new ads are active
     ads first seen today, sold ads vanished on or after the day before.
+    Only that one date reaches the driver.
     """
-    dated = master.withColumn("scrape_dt", iso_date(F.col("scrape_date"))) \
-                  .withColumn("sold_dt", iso_date(F.col("sold_date")))
+    dated = master.withColumn("scrape_dt", _as_date(master, "scrape_date")) \
+                  .withColumn("sold_dt", _as_date(master, "sold_date"))
     today = dated.agg(F.max("scrape_dt")).first()[0]
     if today is None:
         return dated.where(F.lit(False)).withColumn("role", F.lit(None).cast("string"))
@@ -69,27 +77,33 @@ def repost_candidates(master: DataFrame) -> DataFrame:
     return dated.withColumn("role", role).where(F.col("role").isNotNull())
 
 
-def _scored_side(df: DataFrame, prefix: str) -> DataFrame:
+def _scored_side(df: DataFrame, prefix: str, key: str) -> DataFrame:
     colour = F.lower(strip(F.col("colour")))
     colour = F.when(colour.isin("n/a", "pending", "nan"), None).otherwise(colour)
     return df.select(
-        F.col("ingest_seq").alias(f"{prefix}_seq"),
+        F.col(key).alias(f"{prefix}_seq"),
         lower_title(F.col("listing_title")).alias(f"{prefix}_title"),
         title_year(F.col("listing_title")).alias(f"{prefix}_year"),
         title_brand(F.col("listing_title")).alias(f"{prefix}_brand"),
         digits_only_long(F.col("kilometres")).alias(f"{prefix}_km"),
-        number_or_zero(F.col("price_cad")).alias(f"{prefix}_price"),
+        number_or_zero(F.col("price_cad").cast("string")).alias(f"{prefix}_price"),
         colour.alias(f"{prefix}_colour"),
         F.col("scrape_dt").alias(f"{prefix}_scrape"),
         F.col("sold_dt").alias(f"{prefix}_sold"),
     )
 
 
-def candidate_pairs(candidates: DataFrame) -> DataFrame:
-    """All (new, sold) pairs that can reach the threshold, via the blocking key."""
-    new = _scored_side(candidates.where(F.col("role") == "new"), "n") \
+def candidate_pairs(candidates: DataFrame, key: str = "ingest_seq") -> DataFrame:
+    """All (new, sold) pairs that can reach the threshold, via the blocking key.
+
+    The key is (title year, sale day, 1,000 km bucket); a known brand is a
+    further equality, while a new ad without a known brand probes every
+    brand. Each new ad probes two sale days and three buckets, so a new ad
+    meets only the sold ads within 1,000 km of its own odometer.
+    """
+    new = _scored_side(candidates.where(F.col("role") == "new"), "n", key) \
         .where(F.col("n_km").isNotNull() & F.col("n_scrape").isNotNull())
-    sold = _scored_side(candidates.where(F.col("role") == "sold"), "s") \
+    sold = _scored_side(candidates.where(F.col("role") == "sold"), "s", key) \
         .where(F.col("s_km").isNotNull() & F.col("s_sold").isNotNull()) \
         .withColumn("s_bucket", F.floor(F.col("s_km") / KM_BUCKET))
     # Each new ad probes the sale days 0 and 1 before it and the neighbouring buckets.
@@ -106,48 +120,68 @@ def candidate_pairs(candidates: DataFrame) -> DataFrame:
     return pairs.where(F.abs(F.col("n_km") - F.col("s_km")) < KM_BUCKET)
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Points of each pair under the repost rules, with the title similarity."""
+def _km_points() -> tuple[Column, Column]:
     diff = F.abs(F.col("n_km") - F.col("s_km"))
     exact = (diff == 0) & (F.col("n_km") % KM_BUCKET != 0)
     km_pts = (F.when(diff == 0, F.when(F.col("n_km") % KM_BUCKET == 0, 30).otherwise(60))
               .when(diff < 1000, 40).when(diff > 5000, -100).otherwise(0))
-    sim = F.col("similarity")
-    sim_pts = F.when(sim > 0.8, 20).when((sim < 0.3) & ~exact, -50).otherwise(0)
-    ratio = F.col("n_price") / F.col("s_price")
+    return F.coalesce(km_pts, F.lit(0)), F.coalesce(exact, F.lit(False))
+
+
+def _price_colour_points() -> Column:
+    ratio = F.try_divide(F.col("n_price"), F.col("s_price"))
     price_pts = F.when(F.col("s_price") > 0, F.when((ratio > 0.8) & (ratio < 1.1), 15)
                        .when((ratio < 0.6) | (ratio > 1.4), -20).otherwise(0)).otherwise(0)
     price_pts = F.coalesce(price_pts, F.lit(0))
     both = F.col("n_colour").isNotNull() & F.col("s_colour").isNotNull()
     colour_pts = F.when(both, F.when(F.col("n_colour") == F.col("s_colour"), 10).otherwise(-20)).otherwise(0)
+    return price_pts + colour_pts
+
+
+def _points_without_title() -> Column:
+    return _km_points()[0] + _price_colour_points()
+
+
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """Points of each pair under the repost rules, with the title similarity."""
+    km_pts, exact = _km_points()
+    sim = F.col("similarity")
+    sim_pts = F.when(sim > 0.8, 20).when((sim < 0.3) & ~exact, -50).otherwise(0)
     return (pairs.withColumn("similarity", title_ratio(F.col("n_title"), F.col("s_title")))
-            .withColumn("score", (km_pts + sim_pts + price_pts + colour_pts).cast("int")))
+            .withColumn("score", (km_pts + sim_pts + _price_colour_points()).cast("int")))
 
 
-def repost_matches(candidates: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
-    """Pairs (new_seq, sold_seq) whose score reaches the threshold."""
-    scored = score_pairs(candidate_pairs(candidates))
+def repost_matches(candidates: DataFrame, threshold: int = MATCH_THRESHOLD,
+                   key: str = "ingest_seq") -> DataFrame:
+    """Pairs (new_seq, sold_seq) whose score reaches the threshold.
+
+    Pairs below 40 points before the title is compared cannot reach 60
+    (the title adds at most 20), so similarity is computed only for the rest.
+    """
+    pairs = candidate_pairs(candidates, key)
+    scored = score_pairs(pairs.where(_points_without_title() >= threshold - 20))
     return scored.where(F.col("score") >= threshold).select(
         F.col("n_seq").alias("new_seq"), F.col("s_seq").alias("sold_seq"),
         "score", "similarity")
 
 
-def title_similarity(candidates: DataFrame) -> DataFrame:
+def title_similarity(candidates: DataFrame, key: str = "ingest_seq") -> DataFrame:
     """Similarity of every blocked candidate pair."""
-    return score_pairs(candidate_pairs(candidates)).select(
+    return score_pairs(candidate_pairs(candidates, key)).select(
         F.col("n_seq").alias("new_seq"), F.col("s_seq").alias("sold_seq"), "similarity")
 
 
-def mark_reposts(master: DataFrame, matches: DataFrame) -> DataFrame:
+def mark_reposts(master: DataFrame, matches: DataFrame, key: str = "ingest_seq") -> DataFrame:
     """Apply matches to statuses: the new ad becomes a repost, the old one reshelved.
 
-    A new ad takes the first sold ad in file order among its matches.
+    A new ad takes the first sold ad in file order (smallest key) among its
+    matches; one sold ad may serve several new ads.
     """
     chosen = matches.groupBy("new_seq").agg(F.min("sold_seq").alias("matched_seq"))
-    reshelved = chosen.select(F.col("matched_seq").alias("ingest_seq")).distinct() \
+    reshelved = chosen.select(F.col("matched_seq").alias(key)).distinct() \
         .withColumn("_reshelved", F.lit(True))
-    out = (master.join(chosen.withColumnRenamed("new_seq", "ingest_seq"), "ingest_seq", "left")
-           .join(reshelved, "ingest_seq", "left"))
+    out = (master.join(chosen.withColumnRenamed("new_seq", key), key, "left")
+           .join(reshelved, key, "left"))
     status = (F.when(F.col("matched_seq").isNotNull(), F.lit("Active_Repost"))
               .when(F.col("_reshelved"), F.lit("Reshelved")).otherwise(F.col("status")))
     return out.withColumn("status", status).drop("_reshelved")
