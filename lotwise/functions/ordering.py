@@ -17,15 +17,24 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
 def dense_sequence(df: DataFrame, key: str, out: str, start: int = 1,
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out`` = start, start+1, ... in ascending order of the unique ``key``."""
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH, by: list[str] | None = None,
+                   tie_break: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = start, start+1, ... in ascending order of the numeric ``key``.
+
+    With ``by`` the numbering restarts for each group of the ``by`` columns.
+    ``tie_break`` columns order rows that share a key value.
+    """
+    by = by or []
+    order = [key] + (tie_break or [])
     bucketed = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(bucket_width)))
-    counts = bucketed.groupBy("_bucket").count()
+    counts = bucketed.groupBy(*by, "_bucket").count()
+    # One row per non-empty bucket: a table bounded by key range / bucket width.
     offsets = counts.select(
-        "_bucket",
-        (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_offset"))
-    inner = Window.partitionBy("_bucket").orderBy(key)
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
+        *by, "_bucket",
+        (F.sum("count").over(Window.partitionBy(*[F.col(c) for c in by] or [F.lit(1)])
+                             .orderBy("_bucket")) - F.col("count")).alias("_offset"))
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    return (bucketed.join(F.broadcast(offsets), by + ["_bucket"])
             .withColumn(out, (F.lit(start) + F.col("_offset") + F.row_number().over(inner) - 1)
                         .cast("bigint"))
             .drop("_bucket", "_offset"))

@@ -30,6 +30,24 @@ _ENTITIES = [
 ]
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_tokens_expr(name: str, tokens: list[str] | None = None) -> Column:
+    """Column ``name`` with the missing-value tokens turned into null.
+
+    Built as one SQL expression: a single round trip to the JVM however
+    many tokens there are.
+    """
+    toks = NA_TOKENS if tokens is None else tokens
+    quoted = f"`{name}`"
+    listed = ", ".join(sql_string(t) for t in toks)
+    return F.expr(f"CASE WHEN CAST({quoted} AS STRING) IN ({listed}) THEN CAST(NULL AS STRING) "
+                  f"ELSE CAST({quoted} AS STRING) END")
+
+
 def null_tokens(col: Column, tokens: list[str] | None = None) -> Column:
     """Null out values that equal one of the missing-value tokens."""
     toks = NA_TOKENS if tokens is None else tokens

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.similarity import title_ratio
-from lotwise.functions.text import digits_only_long, iso_date, number_or_zero, strip
+from lotwise.functions.text import digits_only_long, iso_date, number_or_zero, sql_string, strip
 
 # Brands recognised in titles, tested as substrings in this order.
 REPOST_BRANDS = [
@@ -40,12 +40,16 @@ def title_year(title: Column) -> Column:
 
 
 def title_brand(title: Column, brands: list[str] = REPOST_BRANDS) -> Column:
-    """First brand of the list found as a substring of the title, else 'unknown'."""
+    """First brand of the list found as a substring of the title, else 'unknown'.
+
+    The list is searched in order, so 'ram' in 'frame' counts as a brand,
+    exactly as a substring test does.
+    """
     t = lower_title(title)
-    out = F.lit("unknown")
-    for b in reversed(brands):
-        out = F.when(t.contains(b), F.lit(b)).otherwise(out)
-    return out
+    # One SQL function call over the literal list: filter keeps list order.
+    listed = F.array(*[F.lit(b) for b in brands]) if len(brands) < 1 else F.expr(
+        "array(" + ", ".join(sql_string(b) for b in brands) + ")")
+    return F.coalesce(F.get(F.filter(listed, lambda b: F.instr(t, b) > 0), 0), F.lit("unknown"))
 
 
 def with_title_year_brand(master: DataFrame) -> DataFrame:

@@ -115,10 +115,10 @@ def days_to_sell_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = days_to_sell_view(features(spark, data_dir))
     weather = weather_table(spark, data_dir).select(
         "location_id", F.col("weather_date").alias("sold_date"), "temperature_c", "weather_code",
-        "condition_label")
+        F.col("condition_label").alias("_weather_label"))
     joined = sales.join(weather, ["location_id", "sold_date"], "left")
     return joined.select("listing_id", "days_to_sell", "sold_date", "city_name", "temperature_c",
-                         "weather_code", F.col("condition_label"))
+                         "weather_code", F.col("_weather_label").alias("condition_label"))
 
 
 def sale_speed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,12 @@ def bin_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(marked_master(spark, data_dir))
+    """Cleaned listings, read from the written repost-marked master.
+
+    Writing the marked master once keeps the repost matching (the Python
+    step) from running again for each rare-value count of the cleaning.
+    """
+    return cleaning.clean_listings(mark_reposts(spark, data_dir))
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lotwise.functions.text import null_tokens
+from lotwise.functions.text import null_tokens_expr
 
 # Columns that must be present; without them the file is not a master file.
 REQUIRED_COLUMNS = ["listing_title", "price_cad", "link", "scrape_date"]
@@ -45,7 +45,7 @@ def normalise_master(raw: DataFrame) -> DataFrame:
     cols = [F.col("ingest_seq").cast("bigint").alias("ingest_seq")]
     for c in MASTER_COLUMNS:
         if c in raw.columns:
-            cols.append(null_tokens(F.col(c).cast("string")).alias(c))
+            cols.append(null_tokens_expr(c).alias(c))
         else:
             cols.append(defaults[c].alias(c))
     return raw.select(*cols)
