@@ -47,9 +47,9 @@ class Settings:
 REFERENCE = Settings(boosted_rounds=2000, boosted_depth=8, boosted_rate=0.05, boosted_subsample=0.8,
                      forest_trees=200, forest_depth=20, forest_feature_share="0.3", forest_min_leaf=1,
                      curve_rounds=500)
-DEFAULT = Settings(boosted_rounds=30, boosted_depth=6, boosted_rate=0.2, boosted_subsample=0.8,
-                   forest_trees=40, forest_depth=12, forest_feature_share="0.3", forest_min_leaf=1,
-                   curve_rounds=15)
+DEFAULT = Settings(boosted_rounds=20, boosted_depth=5, boosted_rate=0.3, boosted_subsample=0.8,
+                   forest_trees=20, forest_depth=10, forest_feature_share="0.3", forest_min_leaf=1,
+                   curve_rounds=10)
 
 
 # ---- splits -----------------------------------------------------------------
@@ -112,7 +112,7 @@ def forest_pipeline(s: Settings, numeric: list[str], categorical: list[str],
                           handleInvalid="keep")
     rf = RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=s.forest_trees,
                                maxDepth=min(s.forest_depth, 30), featureSubsetStrategy=s.forest_feature_share,
-                               minInstancesPerNode=s.forest_min_leaf, seed=seed)
+                               minInstancesPerNode=s.forest_min_leaf, seed=seed, maxMemoryInMB=1024)
     return Pipeline(stages=_indexers(categorical) + [enc, asm, rf])
 
 
@@ -124,7 +124,7 @@ def boosted_pipeline(s: Settings, numeric: list[str], categorical: list[str], la
                           handleInvalid="keep")
     kwargs = dict(labelCol=label, featuresCol="features", maxIter=rounds or s.boosted_rounds,
                   maxDepth=s.boosted_depth, stepSize=s.boosted_rate, subsamplingRate=s.boosted_subsample,
-                  maxBins=max(32, max_bins + 2), seed=seed)
+                  maxBins=max(32, max_bins + 2), seed=seed, maxMemoryInMB=1024)
     learner = GBTClassifier(**kwargs) if classify else GBTRegressor(**kwargs)
     return Pipeline(stages=_indexers(categorical) + [asm, learner])
 

@@ -83,8 +83,8 @@ WITH r AS (
          CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.results') AS {_GEO_TYPE}) END AS res
   FROM geocode_responses),
 p AS (
-  SELECT query, COALESCE(list_filter(res, x -> x.admin1 = 'Alberta')[1],
-                         list_filter(res, x -> x.country = 'Canada')[1], res[1]) AS p
+  SELECT query, COALESCE(list_filter(res, lambda x: x.admin1 = 'Alberta')[1],
+                         list_filter(res, lambda x: x.country = 'Canada')[1], res[1]) AS p
   FROM r)
 SELECT query, p.name AS name, p.admin1 AS admin1, p.country AS country,
        p.longitude AS longitude, p.latitude AS latitude
@@ -99,7 +99,7 @@ WITH r AS (
   FROM geocode_responses
   WHERE length(trim(query)) >= 2),
 k AS (
-  SELECT query, list_filter(res, x -> x.admin1 = 'Alberta' AND x.country = 'Canada')[1:8] AS kept FROM r),
+  SELECT query, list_filter(res, lambda x: x.admin1 = 'Alberta' AND x.country = 'Canada')[1:8] AS kept FROM r),
 u AS (SELECT query, unnest(kept) AS s, generate_subscripts(kept, 1) AS rank FROM k)
 SELECT query, CAST(rank AS INTEGER) AS rank, s.name AS name, s.name || ', ' || s.admin1 AS display_name,
        s.longitude AS longitude, s.latitude AS latitude
