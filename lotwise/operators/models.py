@@ -81,16 +81,28 @@ def kfold_assign(df: DataFrame, k: int = 5, key: str = "listing_id", seed: int =
 
 # ---- preprocessing -------------------------------------------------------------
 
+def training_medians(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> dict:
+    """Exact median of each numeric column over the training rows."""
+    from lotwise.operators.profiling import exact_quantiles
+    return {c: exact_quantiles(train, c, [0.5])[1][0.5] for c in numeric}
+
+
+def impute_with(df: DataFrame, medians: dict, numeric: list[str] = NUMERIC_FEATURES,
+                categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """Numeric nulls take the given medians, categorical nulls 'UNKNOWN'."""
+    cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c) for c in numeric}
+    cols.update({c: F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in categorical})
+    return df.select(*[cols.get(c, F.col(c)) for c in df.columns])
+
+
 def impute(train: DataFrame, df: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
            categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Numeric nulls take the training median, categorical nulls 'UNKNOWN'.
 
-    The medians are a handful of numbers computed in one aggregation.
+    Medians are exact (the mean of the two middle values for an even count)
+    and found by range narrowing, so no task holds a whole column.
     """
-    medians = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-    cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c])).alias(c) for c in numeric}
-    cols.update({c: F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in categorical})
-    return df.select(*[cols.get(c, F.col(c)) for c in df.columns])
+    return impute_with(df, training_medians(train, numeric), numeric, categorical)
 
 
 def _max_categories(train: DataFrame, categorical: list[str]) -> int:
@@ -132,12 +144,12 @@ def boosted_pipeline(s: Settings, numeric: list[str], categorical: list[str], la
 @dataclass
 class FittedPrice:
     model: PipelineModel
-    train: DataFrame
+    medians: dict
     kind: str
 
 
-def _prepared(train: DataFrame, df: DataFrame, numeric, categorical) -> DataFrame:
-    return impute(train, df, numeric, categorical)
+def _prepared(medians: dict, df: DataFrame, numeric, categorical) -> DataFrame:
+    return impute_with(df, medians, numeric, categorical)
 
 
 def fit_price_model(train: DataFrame, kind: str, s: Settings = DEFAULT,
@@ -145,19 +157,20 @@ def fit_price_model(train: DataFrame, kind: str, s: Settings = DEFAULT,
                     categorical: list[str] = CATEGORICAL_FEATURES,
                     rounds: int | None = None) -> FittedPrice:
     """Fit 'forest' (log price) or 'boosted' (raw price) on training rows."""
-    prepared = _prepared(train, train, numeric, categorical).withColumn("log_price", F.log1p("price"))
+    medians = training_medians(train, numeric)
+    prepared = _prepared(medians, train, numeric, categorical).withColumn("log_price", F.log1p("price"))
     if kind == "forest":
         pipe = forest_pipeline(s, numeric, categorical)
     else:
         pipe = boosted_pipeline(s, numeric, categorical, "price", _max_categories(prepared, categorical),
                                 rounds=rounds)
-    return FittedPrice(pipe.fit(prepared), train, kind)
+    return FittedPrice(pipe.fit(prepared), medians, kind)
 
 
 def predict_price(fitted: FittedPrice, df: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
                   categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Adds ``predicted_price`` on the original price scale."""
-    prepared = _prepared(fitted.train, df, numeric, categorical)
+    prepared = _prepared(fitted.medians, df, numeric, categorical)
     out = fitted.model.transform(prepared)
     pred = F.expm1("prediction") if fitted.kind == "forest" else F.col("prediction")
     keep = [c for c in df.columns]
@@ -171,24 +184,26 @@ def mean_predictions(train: DataFrame, df: DataFrame) -> DataFrame:
 
 def fit_days_model(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
     numeric = NUMERIC_FEATURES + ["price"]
-    prepared = _prepared(train, train, numeric, CATEGORICAL_FEATURES)
+    medians = training_medians(train, numeric)
+    prepared = _prepared(medians, train, numeric, CATEGORICAL_FEATURES)
     pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "days_to_sell",
                             _max_categories(prepared, CATEGORICAL_FEATURES))
     return FittedPrice(pipe.fit(prepared.withColumn("days_to_sell", F.col("days_to_sell").cast("double"))),
-                       train, "days")
+                       medians, "days")
 
 
 def fit_fast_sale(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
     numeric = NUMERIC_FEATURES + ["price"]
-    prepared = _prepared(train, train, numeric, CATEGORICAL_FEATURES)
+    medians = training_medians(train, numeric)
+    prepared = _prepared(medians, train, numeric, CATEGORICAL_FEATURES)
     pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "fast_sale",
                             _max_categories(prepared, CATEGORICAL_FEATURES), classify=True)
     return FittedPrice(pipe.fit(prepared.withColumn("fast_sale", F.col("fast_sale").cast("double"))),
-                       train, "fast")
+                       medians, "fast")
 
 
 def score_with(fitted: FittedPrice, df: DataFrame, numeric: list[str]) -> DataFrame:
-    prepared = _prepared(fitted.train, df, numeric, CATEGORICAL_FEATURES)
+    prepared = _prepared(fitted.medians, df, numeric, CATEGORICAL_FEATURES)
     return fitted.model.transform(prepared)
 
 

@@ -40,14 +40,84 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(pairs)).where(F.col("nulls") > 0)
 
 
+SMALL_RANGE_ROWS = 50_000
+RANGE_BUCKETS = 1024
+
+
+def value_at_rank(values: DataFrame, rank: int, lo: float, hi: float, below: int = 0,
+                  in_range: int | None = None) -> float:
+    """The ``rank``-th smallest (0-based) of the non-null double column ``v``.
+
+    The search narrows the value range instead of sorting all rows: counts,
+    minima and maxima of 1,024 equal-width buckets locate the bucket that
+    holds the rank, and the search repeats inside it. Once a range holds at
+    most ``SMALL_RANGE_ROWS`` rows, its distinct values and their counts are
+    read and walked. Only bucket summaries and that small range reach the
+    driver; a value repeated by a third of all rows is one bucket entry.
+    """
+    v = F.col("v")
+    while True:
+        if lo == hi:
+            return lo
+        inside = values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
+        if in_range is not None and in_range <= SMALL_RANGE_ROWS:
+            seen = below
+            for row in inside.groupBy("v").count().orderBy("v").collect():
+                seen += row["count"]
+                if seen > rank:
+                    return row["v"]
+            raise ValueError("rank beyond the values")
+        width = (hi - lo) / RANGE_BUCKETS
+        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(RANGE_BUCKETS - 1)).cast("int")
+        summary = sorted(inside.groupBy(bucket.alias("b"))
+                         .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                         .collect())
+        for row in summary:
+            if below + row["n"] > rank:
+                lo, hi, in_range = row["lo"], row["hi"], row["n"]
+                break
+            below += row["n"]
+        else:
+            raise ValueError("rank beyond the values")
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, dict]:
+    """Row count and exact quantiles, interpolated at position p * (n - 1) of the sorted values."""
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n, lo, hi = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+    if not n:
+        return 0, {p: None for p in probs}
+    cache: dict[int, float] = {}
+
+    def at(rank: int) -> float:
+        if rank not in cache:
+            cache[rank] = value_at_rank(values, rank, lo, hi, in_range=n)
+        return cache[rank]
+    out = {}
+    for p in probs:
+        pos = p * (n - 1)
+        k0 = int(pos // 1)
+        k1 = min(k0 + 1, n - 1)
+        a = at(k0)
+        out[p] = a if k1 == k0 or pos == k0 else a + (pos - k0) * (at(k1) - a)
+    return n, out
+
+
 def describe(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of a column."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max of a column.
+
+    Moments come from one aggregation; the quartiles from ``exact_quantiles``,
+    which never gathers all values of the column in one task.
+    """
     v = F.col(column).cast("double")
-    return df.agg(
-        F.lit(name).alias("target"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("q50"),
-        F.percentile(v, 0.75).alias("q75"), F.max(v).alias("max"))
+    moments = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                     F.min(v).alias("min"), F.max(v).alias("max")).first()
+    _, q = exact_quantiles(df, column, [0.25, 0.5, 0.75])
+    return df.sparkSession.createDataFrame(
+        [(name, moments["count"], moments["mean"], moments["std"], moments["min"], q[0.25], q[0.5], q[0.75],
+          moments["max"])],
+        "target string, count bigint, mean double, std double, min double, q25 double, q50 double, "
+        "q75 double, max double")
 
 
 def histogram(df: DataFrame, column: str, bins: int, cap: float | None = None,

@@ -115,7 +115,7 @@ def _saved_boosted(spark, data_dir):
     fitted = models.fit_price_model(train, "boosted", SETTINGS)
     folder = run_folder(spark, "price_model")
     fitted.model.write().overwrite().save(folder)
-    reloaded = models.FittedPrice(PipelineModel.load(folder), train, "boosted")
+    reloaded = models.FittedPrice(PipelineModel.load(folder), fitted.medians, "boosted")
     return reloaded, train, test, folder
 
 
@@ -249,7 +249,7 @@ def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
                         "distance_from_calgary_km",
                         *[F.col(r).alias(t) for r, t in REQUEST_FEATURES.items() if r != t],
                         "base_model", "trim", "city_name", "body_style", "colour")
-    scored = models.predict_price(models.FittedPrice(model, fitted.train, "boosted"), feats)
+    scored = models.predict_price(models.FittedPrice(model, fitted.medians, "boosted"), feats)
     quotes = scored.select(
         "request_id", F.when(F.col("error").isNull(), F.round("predicted_price", 2)).alias("predicted_price"),
         "distance_from_edmonton_km", "distance_from_calgary_km", "error")

@@ -75,3 +75,16 @@ def test_two_sample_ks(spark):
     assert 0.0 <= ks_p_value(d, n, m) <= 1.0
     assert ks_p_value(0.0, 10, 10) == 1.0
     assert ks_p_value(0.9, 200, 200) < 1e-6
+
+
+def test_exact_quantiles_narrowing(spark, monkeypatch):
+    import numpy as np
+    monkeypatch.setattr(profiling, "SMALL_RANGE_ROWS", 20)
+    rnd = random.Random(9)
+    vals = [rnd.choice([1.0, 1.0, 1.0, 2.5]) if i % 3 == 0 else rnd.gauss(50, 20) for i in range(2000)]
+    vals += [1e9]  # one far outlier puts most values in the first range bucket
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
+    n, q = profiling.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0])
+    assert n == len(vals)
+    for p, got in q.items():
+        assert abs(got - float(np.quantile(vals, p))) < 1e-9
