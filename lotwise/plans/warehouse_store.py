@@ -49,5 +49,19 @@ class WarehouseStore:
     def tables(self) -> list[str]:
         return sorted(self._versions)
 
+    def register(self, prefix: str = "") -> list[str]:
+        """Register every current table as a temporary SQL view; returns the view names."""
+        names = []
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
+
+def read_view(spark: SparkSession, name: str, predicate: str | None = None) -> DataFrame:
+    """Read a registered table or view, optionally filtered by a SQL predicate."""
+    df = spark.table(name)
+    return df.where(predicate) if predicate else df
+
 
 __all__ = ["WarehouseStore", "AnalysisException"]

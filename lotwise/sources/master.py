@@ -51,6 +51,60 @@ def normalise_master(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+# Headers of the master CSV file and the column names used throughout.
+CSV_HEADERS = {
+    "Listing title": "listing_title",
+    "Price(CA$)": "price_cad",
+    "Link": "link",
+    "Location": "city_name",
+    "Scrape_Date": "scrape_date",
+    "Status": "status",
+    "Sold_Date": "sold_date",
+    "Condition": "condition",
+    "Kilometres": "kilometres",
+    "Transmission": "transmission",
+    "Drivetrain": "drivetrain",
+    "Seats": "seats",
+    "Body Style": "body_style",
+    "Colour": "colour",
+    "Model": "model",
+}
+
+
+def rename_columns(raw: DataFrame, headers: dict[str, str] = CSV_HEADERS) -> DataFrame:
+    """Rename the master file's CSV headers to the snake_case names; others are kept."""
+    return raw.withColumnsRenamed({k: v for k, v in headers.items() if k in raw.columns})
+
+
+def scan_latest_snapshot(spark: SparkSession, folder: str, master_name: str | None = None,
+                         glob: str = "*.csv", encoding: str = "UTF-8") -> DataFrame:
+    """Read the named master file if present, otherwise the most recently modified match.
+
+    Only file paths and modification times are listed (``binaryFile`` with
+    the content column pruned). CSV rows carry no row index, so ``ingest_seq``
+    numbers rows in read order: a monotonically increasing id (partition
+    index in its high bits, ordered like the file splits) is turned into
+    1, 2, ... by per-partition counts and offsets.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+               .select("path", "modificationTime"))
+    chosen = None
+    if master_name is not None:
+        named = listing.where(F.col("path").endswith("/" + master_name)).select("path").first()
+        chosen = named[0] if named is not None else None
+    if chosen is None:
+        latest = listing.agg(F.max_by("path", "modificationTime")).first()
+        chosen = latest[0] if latest is not None else None
+    if chosen is None:
+        raise FileNotFoundError(f"no file matching {glob} in {folder}")
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("encoding", encoding).csv(chosen))
+    from lotwise.functions.ordering import dense_sequence
+    raw = rename_columns(raw).withColumn("_mid", F.monotonically_increasing_id())
+    numbered = dense_sequence(raw, "_mid", "ingest_seq", start=1, bucket_width=1 << 33)
+    return numbered.select("ingest_seq", *[c for c in raw.columns if c != "_mid"])
+
+
 def read_raw_master(spark: SparkSession, path: str) -> DataFrame:
     """Read the master listing table stored as Parquet, all fields as text."""
     return normalise_master(spark.read.parquet(path))

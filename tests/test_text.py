@@ -71,3 +71,26 @@ def test_transform_body_style_and_hash(spark):
     assert out[2].link_url_hash == hashlib.sha256(b"nan").hexdigest()
     assert out[1].link_url_hash == hashlib.sha256(b"https://a/1").hexdigest()
     assert out[1].year == 0 and out[1].status == "UNKNOWN"
+
+
+def test_scan_latest_snapshot_and_csv_round_trip(spark, tmp_path):
+    import os
+    import time
+    from lotwise.sources.master import scan_latest_snapshot, scan_listings_csv, write_listings_csv
+    old = tmp_path / "old.csv"
+    old.write_text("Listing title,Price(CA$),Link,Scrape_Date\nA,1.0,l1,2024-01-01\n", encoding="utf-8")
+    time.sleep(1.1)
+    new = tmp_path / "new.csv"
+    # Made-up rows: quotes, commas, a line break and accents inside fields.
+    new.write_text('Listing title,Price(CA$),Link,Scrape_Date\n"Truck, ""big""",2.0,l2,2024-01-02\n'
+                   '"two\nlines é",3.0,l3,\n', encoding="utf-8")
+    os.utime(old, (time.time() - 100, time.time() - 100))
+    got = scan_latest_snapshot(spark, str(tmp_path)).orderBy("ingest_seq").collect()
+    assert [(r.ingest_seq, r.listing_title, r.link) for r in got] == [(1, 'Truck, "big"', "l2"), (2, "two\nlines é", "l3")]
+    named = scan_latest_snapshot(spark, str(tmp_path), master_name="old.csv").collect()
+    assert [r.link for r in named] == ["l1"]
+    df = spark.createDataFrame([(1, 'a, "b"', None), (2, "x\ny", "é")], "ingest_seq long, t string, u string")
+    out = str(tmp_path / "csv")
+    write_listings_csv(df.select(F.col("ingest_seq").cast("string"), "t", "u"), out)
+    back = scan_listings_csv(spark, out, ["ingest_seq", "t", "u"]).orderBy("ingest_seq").collect()
+    assert [tuple(r) for r in back] == [("1", 'a, "b"', None), ("2", "x\ny", "é")]
