@@ -60,14 +60,32 @@ def load_dimensions(valid: DataFrame, existing: DataFrame | None = None) -> Data
     return existing.select("dimension", "id", "label").unionByName(added)
 
 
+# Dimension tables up to this many rows are broadcast to the fact rows.
+BROADCAST_MAX_LABELS = 2_000_000
+
+
+def small_enough(dims: DataFrame, limit: int = BROADCAST_MAX_LABELS) -> bool:
+    """Whether the dimension table is small enough to ship to every task."""
+    return dims.limit(limit + 1).count() <= limit
+
+
 def _with_ids(valid: DataFrame, dims: DataFrame) -> DataFrame:
+    """Replace each label by its dimension id.
+
+    Dimensions are label vocabularies; when the whole dimension table is
+    within ``BROADCAST_MAX_LABELS`` rows each lookup is a broadcast hash
+    join and the fact rows are not shuffled. Otherwise the joins are left to
+    the planner (shuffle joins, or broadcasts that adaptive execution
+    chooses from runtime sizes).
+    """
+    wrap = F.broadcast if small_enough(dims) else (lambda df: df)
     out = valid
     for d, c in DIMENSIONS.items():
         ids = dims.where(F.col("dimension") == d).select(
             F.col("label").alias(f"_{d}_label"), F.col("id").alias(f"{d}_id"))
-        out = out.join(ids, F.col(c).cast("string") == F.col(f"_{d}_label"), "left") \
+        out = out.join(wrap(ids), F.col(c).cast("string") == F.col(f"_{d}_label"), "left") \
                  .drop(f"_{d}_label")
-    return out.withColumnRenamed("model_id", "model_id")
+    return out
 
 
 def load_facts(valid: DataFrame, dims: DataFrame, vehicle_start: int = 1,

@@ -131,3 +131,79 @@ SELECT city_name, weather_date, fetched_at, CAST(round(t, 2) AS DECIMAL(5,2)) AS
        c AS weather_code
 FROM j WHERE t IS NOT NULL
 """
+
+_TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _strip(expr: str) -> str:
+    return _TRIM.format(expr)
+
+
+_FILL = ["condition", "transmission", "drivetrain", "seats", "body_style", "colour", "model"]
+
+# Detail attributes with nulls as 'Unknown' (repost marking does not touch them).
+FILL_UNKNOWN_SQL = ("SELECT ingest_seq, " + ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in _FILL)
+                    + f" FROM {_RAW} m")
+
+_SPLIT = f"""
+SELECT ingest_seq, city_name,
+       CASE WHEN regexp_matches(model, '^\\d{{4}}') THEN CAST(regexp_extract(model, '^(\\d{{4}})', 1) AS INTEGER) END
+         AS year,
+       CASE WHEN regexp_matches(model, '^\\d{{4}}\\s+(.*?)(?:,|$)')
+            THEN upper({_strip("regexp_extract(model, '^\\d{4}\\s+(.*?)(?:,|$)', 1)")}) END AS base_model,
+       CASE WHEN regexp_matches(model, ',\\s*(.*)$')
+            THEN upper({_strip("regexp_extract(model, ',\\s*(.*)$', 1)")}) ELSE 'UNKNOWN' END AS trim
+FROM (SELECT ingest_seq, city_name, coalesce(model, 'Unknown') AS model FROM {_RAW} m0) m
+"""
+
+# Year, upper-case base model and trim split from the model text.
+SPLIT_MODEL_SQL = f"SELECT ingest_seq, year, base_model, trim FROM ({_SPLIT}) s"
+
+
+def _binned(c: str) -> str:
+    return (f"CASE WHEN {c} IS NOT NULL AND count(*) OVER (PARTITION BY {c}) >= 10 THEN {c} "
+            f"ELSE 'OTHER' END AS {c}")
+
+
+# Base models, trims and locations seen fewer than 10 times (or null) binned to 'OTHER'.
+BIN_RARE_CATEGORIES_SQL = (f"SELECT ingest_seq, {_binned('base_model')}, {_binned('trim')}, "
+                           f"{_binned('city_name')} FROM ({_SPLIT}) s")
+
+_PROFILE = ["city_name", "condition", "transmission", "drivetrain", "seats", "body_style", "colour",
+            "year", "trim", "base_model"]
+_CLEAN_PROFILE = f"""
+SELECT b.city_name, f.condition, f.transmission, f.drivetrain, f.seats, f.body_style, f.colour,
+       s.year, b.trim, b.base_model
+FROM ({FILL_UNKNOWN_SQL}) f JOIN ({BIN_RARE_CATEGORIES_SQL}) b USING (ingest_seq)
+     JOIN ({SPLIT_MODEL_SQL}) s USING (ingest_seq)
+"""
+
+# Exact distinct non-null values per categorical column of the cleaned listings, and their total.
+CATEGORY_CARDINALITY_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS pos, CAST(count(DISTINCT CAST({c} AS VARCHAR)) AS BIGINT) "
+    f"AS distinct_values FROM ({_CLEAN_PROFILE}) p" for i, c in enumerate(_PROFILE)) + """)
+SELECT column_name, distinct_values FROM c
+UNION ALL SELECT 'total', CAST(sum(distinct_values) AS BIGINT) FROM c
+"""
+
+# Geocodable place of each distinct location label of the typed listings.
+ALIAS_CITY_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT CASE WHEN city_name IS NULL OR {_strip('city_name')} = '' THEN 'UNKNOWN'
+                       ELSE upper({_strip('city_name')}) END AS city_name
+  FROM ({BIN_RARE_CATEGORIES_SQL}) b)
+SELECT city_name,
+       CASE upper({_strip('city_name')})
+         WHEN 'STRATHCONA COUNTY' THEN 'Sherwood Park' WHEN 'ROCKY VIEW COUNTY' THEN 'Airdrie'
+         WHEN 'FOOTHILLS COUNTY' THEN 'Okotoks' WHEN 'TSUU T''INA' THEN 'Calgary'
+         WHEN 'BANFF / CANMORE' THEN 'Canmore' WHEN 'SOUTH LETHBRIDGE' THEN 'Lethbridge'
+         WHEN 'ALBERTA' THEN 'Edmonton' WHEN 'OTHER' THEN 'Red Deer' WHEN 'LANGDON' THEN 'Chestermere'
+         WHEN 'ACADIA' THEN 'Calgary' WHEN 'SWEET GRASS' THEN 'Edmonton' WHEN 'FOOTHILLS' THEN 'Calgary'
+         WHEN 'NORTHEAST CALGARY' THEN 'Calgary' WHEN 'NORTHWEST CALGARY' THEN 'Calgary'
+         WHEN 'SOUTHEAST CALGARY' THEN 'Calgary' WHEN 'SOUTHWEST CALGARY' THEN 'Calgary'
+         WHEN 'NORTH CENTRAL EDMONTON' THEN 'Edmonton' WHEN 'SOUTHEAST EDMONTON' THEN 'Edmonton'
+         WHEN 'NORTHWEST EDMONTON' THEN 'Edmonton' WHEN 'WEST EDMONTON' THEN 'Edmonton'
+         WHEN 'NORTHEAST EDMONTON' THEN 'Edmonton' WHEN 'SOUTHWEST EDMONTON' THEN 'Edmonton'
+         ELSE {_strip('city_name')} END AS query
+FROM names
+"""

@@ -69,12 +69,11 @@ def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
     """
     user = getpass.getuser()
     typed = store.replace("staging_listings", master_file.transformed(spark, data_dir))
-    input_rows = typed.count()
-    rejects = quality.reject_listings(typed)
-    store.append("rejected_rows", rejects)
-    rejected_rows = rejects.count()
+    # Row counts of the batch in one pass over the staged rows.
+    input_rows, valid_rows = typed.agg(F.count(F.lit(1)), F.count_if(quality.all_pass())).first()
+    rejected_rows = input_rows - valid_rows
+    store.append("rejected_rows", quality.reject_listings(typed))
     valid = quality.validate_listings(typed)
-    valid_rows = valid.count()
     violations = store.replace("constraint_violations", quality.check_constraints(valid))
     if on_violation == "fail" and violations.limit(1).count() > 0:
         raise ConstraintViolation("valid rows break warehouse constraints; facts not written")
@@ -104,12 +103,13 @@ def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
         # Locations: new location labels join the table without distances.
         locs = store.read("locations")
         fresh = _locations_of(dims)
+        before_known = 0
         if locs is not None:
+            before_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
             fresh = fresh.join(locs.select("location_id"), "location_id", "left_anti")
             locs = locs.unionByName(fresh)
         else:
             locs = fresh
-        before_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
         enriched = enrichment.enrich_distances(
             locs, read_table(spark, data_dir, "geocode_responses"),
             read_table(spark, data_dir, "route_responses"))
@@ -160,12 +160,14 @@ def feature_view(store: WarehouseStore) -> DataFrame:
     vehicles, listings, status = store.read("vehicles"), store.read("listings"), store.read("listing_status")
     locations = store.read("locations")
 
+    wrap = F.broadcast if warehouse.small_enough(dims) else (lambda df: df)
+
     def labels(d: str, name: str):
-        return dims.where(F.col("dimension") == d).select(F.col("id").alias(f"{d}_id"),
-                                                          F.col("label").alias(name))
+        return wrap(dims.where(F.col("dimension") == d).select(F.col("id").alias(f"{d}_id"),
+                                                               F.col("label").alias(name)))
     out = (listings.join(vehicles.drop("ingest_seq"), "vehicle_id")
            .join(status, "listing_id"))
-    out = out.join(locations.withColumnRenamed("city_name", "_loc"), "location_id", "left")
+    out = out.join(wrap(locations.withColumnRenamed("city_name", "_loc")), "location_id", "left")
     for d, name in [("model", "base_model"), ("year", "_year"), ("trim", "trim"),
                     ("condition", "condition_label"), ("status", "status_label"),
                     ("transmission", "transmission_type"), ("drivetrain", "drivetrain_type"),

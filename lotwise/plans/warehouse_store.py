@@ -65,3 +65,39 @@ def read_view(spark: SparkSession, name: str, predicate: str | None = None) -> D
 
 
 __all__ = ["WarehouseStore", "AnalysisException"]
+
+
+# Column declarations of the warehouse tables, for catalogs that want them declared up front.
+WAREHOUSE_DDL = {
+    "dimensions": "dimension STRING NOT NULL, id INT NOT NULL, label STRING NOT NULL",
+    "locations": ("location_id INT NOT NULL, city_name STRING NOT NULL, distance_from_edmonton_km DOUBLE, "
+                  "distance_from_calgary_km DOUBLE"),
+    "vehicles": ("vehicle_id BIGINT NOT NULL, ingest_seq BIGINT, model_id INT, year_id INT, trim_id INT, "
+                 "condition_id INT, transmission_id INT, drivetrain_id INT, body_style_id INT, colour_id INT, "
+                 "seats_id INT, kilometres BIGINT"),
+    "listings": ("listing_id BIGINT NOT NULL, vehicle_id BIGINT NOT NULL, location_id INT, ingest_seq BIGINT, "
+                 "listing_title STRING, link_url_hash STRING, price_cad DECIMAL(15,2)"),
+    "listing_status": ("status_record_id BIGINT NOT NULL, listing_id BIGINT NOT NULL, status_id INT, "
+                       "scrape_date DATE, sold_date DATE"),
+    "audit_log": ("audit_id BIGINT NOT NULL, table_name STRING, operation STRING, row_count BIGINT, "
+                  "performed_by STRING, performed_at TIMESTAMP_NTZ"),
+    "weather": ("location_id INT NOT NULL, weather_date DATE NOT NULL, temperature_c DECIMAL(5,2), "
+                "weather_code INT, condition_id INT, condition_label STRING"),
+    "weather_labels": "condition_id INT NOT NULL, condition_label STRING NOT NULL",
+}
+
+
+def create_warehouse(spark: SparkSession, root: str, database: str = "listings_warehouse") -> list[str]:
+    """Declare the warehouse tables as Parquet tables under ``root`` in a fresh database.
+
+    Returns the qualified table names. Existing tables of that database are
+    dropped first, so the warehouse starts from a clean state.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for table, columns in WAREHOUSE_DDL.items():
+        name = f"{database}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{root.rstrip('/')}/{table}'")
+        names.append(name)
+    return names
