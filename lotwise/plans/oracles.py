@@ -207,3 +207,62 @@ SELECT city_name,
          ELSE {_strip('city_name')} END AS query
 FROM names
 """
+
+
+def _text(expr: str) -> str:
+    """Tag-free, entity-decoded, trimmed text of a markup fragment (DuckDB)."""
+    out = f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+    for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&#x27;", "''"),
+                         ("&apos;", "''"), ("&nbsp;", " "), ("&amp;", "&")]:
+        out = f"replace({out}, '{entity}', '{char}')"
+    return _strip(out)
+
+
+_CARDS = f"""
+WITH s AS (
+  SELECT page_id, snapshot_date, region, region_seq, page_no,
+         regexp_extract_all(html, '(?is)<section\\b[^>]*\\bdata-testid="[^"]*listing-card[^"]*"[^>]*>(.*?)</section>', 1)
+           AS cards
+  FROM search_pages),
+c AS (
+  SELECT page_id, snapshot_date, region, region_seq, page_no, unnest(cards) AS card,
+         generate_subscripts(cards, 1) AS card_no
+  FROM s),
+f AS (
+  SELECT *, regexp_extract(card, '(?is)(<a\\b[^>]*\\bdata-testid="listing-link"[^>]*>)', 1) AS anchor
+  FROM c WHERE regexp_matches(card, '(?is)<a\\b[^>]*\\bdata-testid="listing-link"[^>]*>'))
+SELECT page_id, CAST(card_no AS INTEGER) AS card_no, snapshot_date, region, region_seq, page_no,
+       {_text("regexp_extract(card, '(?is)<a\\b[^>]*\\bdata-testid=\"listing-link\"[^>]*>(.*?)</a>', 1)")} AS title,
+       CASE WHEN starts_with({_strip(_text("regexp_extract(anchor, '(?is)\\bhref\\s*=\\s*\"([^\"]*)\"', 1)"))}, 'http')
+            THEN {_text("regexp_extract(anchor, '(?is)\\bhref\\s*=\\s*\"([^\"]*)\"', 1)")}
+            ELSE 'https://ads.example.net' || {_text("regexp_extract(anchor, '(?is)\\bhref\\s*=\\s*\"([^\"]*)\"', 1)")}
+       END AS link,
+       CASE WHEN regexp_matches(card, '(?is)data-testid="listing-price"')
+            THEN {_text("regexp_extract(card, '(?is)data-testid=\"listing-price\"[^>]*>(.*?)</p>', 1)")} END
+         AS price_text,
+       CASE WHEN regexp_matches(card, '(?is)data-testid="listing-location"')
+            THEN {_text("regexp_extract(card, '(?is)data-testid=\"listing-location\"[^>]*>(.*?)</p>', 1)")}
+            ELSE region END AS city
+FROM f
+"""
+
+# One row per anchored listing card of every stored search page.
+EXTRACT_LISTING_CARDS_SQL = _CARDS
+
+# Per crawl day and link, the first card in crawl order, kept when its price parses and is at least 500.
+DAILY_SNAPSHOT_SQL = f"""
+WITH c AS ({_CARDS}),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, link
+                               ORDER BY region_seq, page_no, page_id, card_no) AS rn
+  FROM c),
+p AS (
+  SELECT snapshot_date, link, title AS listing_title, city AS city_name, region,
+         regexp_replace(price_text, '[$,]', '', 'g') AS t
+  FROM firsts WHERE rn = 1)
+SELECT snapshot_date, link, listing_title,
+       CAST(t AS DOUBLE) AS price_cad, city_name, region
+FROM p
+WHERE regexp_matches(t, '\\d') AND regexp_matches(t, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$')
+  AND CAST(t AS DOUBLE) >= 500
+"""
