@@ -266,3 +266,54 @@ FROM p
 WHERE regexp_matches(t, '\\d') AND regexp_matches(t, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$')
   AND CAST(t AS DOUBLE) >= 500
 """
+
+
+def _label(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {_strip(c)} = '' THEN 'UNKNOWN' ELSE upper({_strip(c)}) END"
+
+
+# Typed values that the seven validation rules and the constraint checks read. Repost marking only
+# turns ACTIVE into ACTIVE_REPOST and SOLD into RESHELVED, both valid, so it changes no rule outcome.
+_TYPED = f"""
+SELECT m.ingest_seq, m.listing_title, m.link,
+       COALESCE(CASE WHEN regexp_matches(m.price_cad, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*$')
+                     THEN TRY_CAST(round(TRY_CAST(trim(m.price_cad) AS DOUBLE), 2) AS DECIMAL(15,2)) END,
+                0) AS price_cad,
+       COALESCE(CASE WHEN regexp_matches(replace(m.kilometres, ',', ''), '^\\s*[+-]?\\d+\\s*$')
+                     THEN TRY_CAST(trim(replace(m.kilometres, ',', '')) AS BIGINT) END, 0) AS kilometres,
+       COALESCE(s.year, 0) AS year,
+       CASE WHEN regexp_matches(m.scrape_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+            THEN try_strptime(m.scrape_date, '%Y-%m-%d')::DATE END AS scrape_date,
+       CASE WHEN regexp_matches(m.sold_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+            THEN try_strptime(m.sold_date, '%Y-%m-%d')::DATE END AS sold_date,
+       {_label('m.status')} AS status, {_label('coalesce(m.condition, ' + chr(39) + 'Unknown' + chr(39) + ')')} AS condition,
+       {_label('coalesce(m.transmission, ' + chr(39) + 'Unknown' + chr(39) + ')')} AS transmission
+FROM {_RAW} m JOIN ({SPLIT_MODEL_SQL}) s USING (ingest_seq)
+"""
+
+_RULES = [
+    ("Price_CAD out of range", "price_cad BETWEEN 1 AND 10000000"),
+    ("Kilometres out of range", "kilometres BETWEEN 0 AND 2000000"),
+    ("Kilometres is a placeholder", "kilometres NOT IN (1, 99, 123, 1234, 12345, 111111, 123456, 999999)"),
+    ("Year out of range", "year BETWEEN 1900 AND 2027"),
+    ("Status invalid", "status IN ('SOLD', 'ACTIVE', 'ACTIVE_REPOST', 'RESHELVED')"),
+    ("Condition invalid", "condition IN ('USED', 'DAMAGED', 'SALVAGE', 'LEASE TAKEOVER', 'UNKNOWN')"),
+    ("Transmission invalid", "transmission IN ('AUTOMATIC', 'MANUAL', 'SEMI-AUTOMATIC', 'OTHER', 'UNKNOWN')"),
+]
+_ALL_PASS = " AND ".join(f"coalesce({cond}, false)" for _, cond in _RULES)
+
+# Rows failing each validation rule, and rows passing all or failing any.
+RULE_FAILURE_COUNTS_SQL = f"WITH t AS ({_TYPED}) " + " UNION ALL ".join(
+    [f"SELECT '{name}' AS item, CAST(count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS BIGINT) AS rows FROM t"
+     for name, cond in _RULES]
+    + [f"SELECT 'passed', CAST(count(*) FILTER (WHERE {_ALL_PASS}) AS BIGINT) FROM t",
+       f"SELECT 'rejected', CAST(count(*) FILTER (WHERE NOT ({_ALL_PASS})) AS BIGINT) FROM t"])
+
+# Valid rows that would break a warehouse constraint (label and hash checks cannot fail after typing).
+CHECK_CONSTRAINTS_SQL = f"""
+WITH v AS (SELECT * FROM ({_TYPED}) t WHERE {_ALL_PASS})
+SELECT ingest_seq, 'title_blank' AS "check" FROM v WHERE listing_title IS NULL OR {_strip('listing_title')} = ''
+UNION ALL SELECT ingest_seq, 'scrape_date_missing' FROM v WHERE scrape_date IS NULL
+UNION ALL SELECT ingest_seq, 'scrape_date_before_2020' FROM v WHERE scrape_date < DATE '2020-01-01'
+UNION ALL SELECT ingest_seq, 'sold_before_scrape' FROM v WHERE sold_date < scrape_date
+"""
