@@ -214,42 +214,47 @@ def _fold_metrics(scored: DataFrame, model: str, fold: int) -> DataFrame:
         F.lit(model).alias("model"), F.lit(fold).cast("int").alias("fold"), "r2", "mae", "rmse")
 
 
-def cross_validate(folded: DataFrame, models: list[str], s: Settings = DEFAULT, k: int = 5,
+def cross_validate(folded: DataFrame | dict, models: list[str], s: Settings = DEFAULT, k: int = 5,
                    numeric: list[str] = NUMERIC_FEATURES, categorical: list[str] = CATEGORICAL_FEATURES,
                    rounds: int | None = None, train_metrics: bool = False,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Metrics per model and fold, refitting preprocessing and model on the other folds.
 
-    Folds are fitted concurrently from driver threads; each fit is itself a
-    distributed MLlib job. Only metric rows are returned.
+    ``folded`` is one DataFrame with a ``fold`` column, or a dict of named
+    ones (the result then has a ``group`` column). All (group, model, fold)
+    fits are submitted concurrently from driver threads; each fit is itself
+    a distributed MLlib job. Only metric rows are returned.
     """
-    spark = folded.sparkSession
+    groups = folded if isinstance(folded, dict) else {None: folded}
+    spark = next(iter(groups.values())).sparkSession
 
     def one(task):
-        model, f = task
-        train = folded.where(F.col("fold") != f)
-        test = folded.where(F.col("fold") == f)
+        group, model, f = task
+        data = groups[group]
+        train = data.where(F.col("fold") != f)
+        test = data.where(F.col("fold") == f)
         if model == "baseline":
             scored = mean_predictions(train, test)
             fitted = None
         else:
             fitted = fit_price_model(train, model, s, numeric, categorical, rounds)
             scored = predict_price(fitted, test, numeric, categorical)
-        rows = _fold_metrics(scored, model, f).collect()
+        rows = [(group,) + tuple(r) for r in _fold_metrics(scored, model, f).collect()]
         if train_metrics:
             tr = (mean_predictions(train, train) if fitted is None
                   else predict_price(fitted, train, numeric, categorical))
             train_r2 = regression_metrics(tr, "price", "predicted_price").first()["r2"]
-            return [tuple(r) + (train_r2,) for r in rows]
-        return [tuple(r) for r in rows]
+            return [r + (train_r2,) for r in rows]
+        return rows
 
-    tasks = [(m, f) for m in models for f in range(k)]
+    tasks = [(g, m, f) for g in groups for m in models for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = [r for chunk in pool.map(one, tasks) for r in chunk]
-    schema = "model string, fold int, r2 double, mae double, rmse double"
+    schema = "group string, model string, fold int, r2 double, mae double, rmse double"
     if train_metrics:
         schema += ", train_r2 double"
-    return spark.createDataFrame(results, schema)
+    out = spark.createDataFrame(results, schema)
+    return out if isinstance(folded, dict) else out.drop("group")
 
 
 def feature_importance(fitted: FittedPrice, numeric: list[str] = NUMERIC_FEATURES,

@@ -167,25 +167,35 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
-    """Boosted-model train and validation r2 at growing training shares."""
+    """Boosted-model train and validation r2 at growing training shares.
+
+    Subsets are nested (a row in a smaller share is in every larger one);
+    all shares and folds are fitted concurrently.
+    """
     train = _training(spark, data_dir)
     shares = [round(0.1 + i * 0.9 / (steps - 1), 3) for i in range(steps)]
     u = F.pmod(F.xxhash64(F.col("listing_id"), F.lit(models.SEED + 1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     base = materialize(train.withColumn("_u", u), run_folder(spark, "curve_rows"))
-    rows = []
-    for share in shares:
-        subset = base.where(F.col("_u") < share).drop("_u")
-        folded = models.kfold_assign(subset)
-        res = models.cross_validate(folded, ["boosted"], SETTINGS, rounds=SETTINGS.curve_rounds,
-                                    train_metrics=True)
-        agg = res.agg(F.avg("train_r2"), F.stddev_pop("train_r2"), F.avg("r2"), F.stddev_pop("r2")).first()
-        rows.append((float(share), subset.count(), *[float(x) if x is not None else None for x in agg]))
-    out = spark.createDataFrame(rows, "train_share double, train_rows bigint, train_r2_mean double, "
-                                      "train_r2_std double, valid_r2_mean double, valid_r2_std double")
-    gap = F.col("train_r2_mean") - F.col("valid_r2_mean")
-    final_gap = rows[-1][2] - rows[-1][4] if rows[-1][2] is not None and rows[-1][4] is not None else None
+    groups = {str(share): models.kfold_assign(base.where(F.col("_u") < share).drop("_u")) for share in shares}
+    res = models.cross_validate(groups, ["boosted"], SETTINGS, rounds=SETTINGS.curve_rounds,
+                                train_metrics=True)
+    agg = (res.groupBy("group").agg(F.avg("train_r2").alias("train_r2_mean"),
+                                    F.stddev_pop("train_r2").alias("train_r2_std"),
+                                    F.avg("r2").alias("valid_r2_mean"), F.stddev_pop("r2").alias("valid_r2_std")))
+    counts = base.agg(*[F.count_if(F.col("_u") < sh).alias(f"n{i}") for i, sh in enumerate(shares)]).first()
+    rows = {r["group"]: r for r in agg.collect()}
+    out_rows = []
+    for i, share in enumerate(shares):
+        r = rows[str(share)]
+        out_rows.append((float(share), int(counts[f"n{i}"]), r["train_r2_mean"], r["train_r2_std"],
+                         r["valid_r2_mean"], r["valid_r2_std"]))
+    out = spark.createDataFrame(out_rows, "train_share double, train_rows bigint, train_r2_mean double, "
+                                          "train_r2_std double, valid_r2_mean double, valid_r2_std double")
+    last = out_rows[-1]
+    final_gap = last[2] - last[4] if last[2] is not None and last[4] is not None else None
     verdict = "minimal overfitting" if final_gap is not None and final_gap < 0.05 else "overfitting"
-    return out.withColumn("gap", gap).withColumn("verdict", F.lit(verdict))
+    return (out.withColumn("gap", F.col("train_r2_mean") - F.col("valid_r2_mean"))
+            .withColumn("verdict", F.lit(verdict)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
