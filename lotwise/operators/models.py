@@ -5,7 +5,7 @@ only, so every fold of a cross-validation refits its own imputation and
 encoding. Splits and folds come from a seeded hash of the listing id:
 they do not depend on partitioning and are reproducible for a seed.
 
-Learner settings come in presets. ``REFERENCE`` holds the settings of the
+Learner settings come in presets. ``FULL`` holds the settings of the
 original training scripts (2,000 boosting rounds, 200 trees of depth 20);
 ``DEFAULT`` is a smaller budget for routine runs and checks.
 """
@@ -44,7 +44,7 @@ class Settings:
     curve_rounds: int
 
 
-REFERENCE = Settings(boosted_rounds=2000, boosted_depth=8, boosted_rate=0.05, boosted_subsample=0.8,
+FULL = Settings(boosted_rounds=2000, boosted_depth=8, boosted_rate=0.05, boosted_subsample=0.8,
                      forest_trees=200, forest_depth=20, forest_feature_share="0.3", forest_min_leaf=1,
                      curve_rounds=500)
 DEFAULT = Settings(boosted_rounds=20, boosted_depth=5, boosted_rate=0.3, boosted_subsample=0.8,

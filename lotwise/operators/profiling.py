@@ -83,9 +83,11 @@ def value_at_rank(values: DataFrame, rank: int, lo: float, hi: float, below: int
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, dict]:
     """Row count and exact quantiles, interpolated at position p * (n - 1) of the sorted values."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # The narrowing passes re-read one column; keep it instead of re-running its plan.
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()).persist()
     n, lo, hi = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
     if not n:
+        values.unpersist()
         return 0, {p: None for p in probs}
     cache: dict[int, float] = {}
 
@@ -100,6 +102,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int
         k1 = min(k0 + 1, n - 1)
         a = at(k0)
         out[p] = a if k1 == k0 or pos == k0 else a + (pos - k0) * (at(k1) - a)
+    values.unpersist()
     return n, out
 
 

@@ -19,7 +19,8 @@ RECENT_DAYS = 30
 
 
 def _training(spark, data_dir) -> DataFrame:
-    return analytics.price_training_set(spark, data_dir)
+    """Price training rows, written once per job so fits and folds re-read a plain table."""
+    return materialize(analytics.price_training_set(spark, data_dir), run_folder(spark, "price_rows"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_split(spark, data_dir, stratified: bool):
-    labelled = analytics.fast_sale_label(spark, data_dir)
+    labelled = materialize(analytics.fast_sale_label(spark, data_dir), run_folder(spark, "sale_rows"))
     if stratified:
         folded = models.kfold_assign(labelled, by=["fast_sale"])
         return folded.where(F.col("fold") != 0).drop("fold"), folded.where(F.col("fold") == 0).drop("fold")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some deterministic jobs return.
+"""SQL statements (DuckDB dialect) stating what some deterministic jobs return.
 
 Each constant reads the input tables by name and returns the same rows and
 columns as the job it is named after. The test suite runs them with DuckDB

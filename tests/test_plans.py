@@ -19,8 +19,10 @@ def test_repost_join_is_an_equi_join(spark, sf001):
     plan = _plan(reposts.repost_matches(cands))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
-    # The only Python step is the title similarity, after the blocking join.
-    assert plan.count("ArrowEvalPython") == 1
+    # The only Python step is the title similarity (Arrow-batched), after the blocking join.
+    import re
+    udfs = set(re.findall(r"Arguments: \[(\w+)\(", plan.split("ArrowEvalPython", 1)[1])) if "ArrowEvalPython" in plan else set()
+    assert "ArrowEvalPython" in plan and udfs <= {"score"}
     assert "BatchEvalPython" not in plan
 
 
