@@ -28,7 +28,9 @@ def _build_udf():
         from difflib import SequenceMatcher as Matcher
         return pd.Series([Matcher(None, a, b).ratio() for a, b in zip(first, second)],
                          dtype="float64")
-    return pandas_udf(score, "double")
+    # Marked non-deterministic so the optimizer never copies the call into both a
+    # filter and a projection: each pair is scored exactly once.
+    return pandas_udf(score, "double").asNondeterministic()
 
 
 _UDF = None
