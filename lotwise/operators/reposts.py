@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.similarity import title_ratio
-from lotwise.functions.text import digits_only_long, iso_date, number_or_zero, sql_string, strip
+from lotwise.functions.text import digits_only_long, iso_date, number_or_zero, strip
 
 # Brands recognised in titles, tested as substrings in this order.
 REPOST_BRANDS = [
@@ -46,10 +46,7 @@ def title_brand(title: Column, brands: list[str] = REPOST_BRANDS) -> Column:
     exactly as a substring test does.
     """
     t = lower_title(title)
-    # One SQL function call over the literal list: filter keeps list order.
-    listed = F.array(*[F.lit(b) for b in brands]) if len(brands) < 1 else F.expr(
-        "array(" + ", ".join(sql_string(b) for b in brands) + ")")
-    return F.coalesce(F.get(F.filter(listed, lambda b: F.instr(t, b) > 0), 0), F.lit("unknown"))
+    return F.coalesce(*[F.when(F.instr(t, F.lit(b)) > 0, F.lit(b)) for b in brands], F.lit("unknown"))
 
 
 def with_title_year_brand(master: DataFrame) -> DataFrame:
