@@ -57,8 +57,15 @@ def marked_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master with reposts marked, written for the cleaning stage."""
-    return materialize(marked_master(spark, data_dir), run_folder(spark, "marked_master"))
+    """The master with reposts marked, written for the cleaning stage.
+
+    The changed columns (status, sold date, the matched row) lead, then the
+    rest of the row.
+    """
+    marked = marked_master(spark, data_dir)
+    lead = ["ingest_seq", "status", "sold_date", "matched_seq"]
+    ordered = marked.select(*lead, *[c for c in marked.columns if c not in lead])
+    return materialize(ordered, run_folder(spark, "marked_master"))
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
