@@ -14,10 +14,37 @@ from pyspark.sql.utils import AnalysisException
 
 
 class WarehouseStore:
+    """Versioned Parquet tables below ``root``.
+
+    Each table is a folder of versions ``v00001``, ``v00002``, ...; the
+    highest complete version (one with a ``_SUCCESS`` marker) is current.
+    Existing tables are found when the store is opened, so a later run, in
+    this process or another, continues from the warehouse it finds.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = {}
+        self._versions: dict[str, int] = self._discover()
+
+    def _discover(self) -> dict[str, int]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(conf)
+        found: dict[str, int] = {}
+        if not fs.exists(root):
+            return found
+        for table in fs.listStatus(root):
+            if not table.isDirectory():
+                continue
+            name = table.getPath().getName()
+            for version in fs.listStatus(table.getPath()):
+                v = version.getPath().getName()
+                if (version.isDirectory() and v.startswith("v") and v[1:].isdigit()
+                        and fs.exists(jvm.org.apache.hadoop.fs.Path(version.getPath(), "_SUCCESS"))):
+                    found[name] = max(found.get(name, 0), int(v[1:]))
+        return found
 
     def _path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:05d}"

@@ -84,3 +84,14 @@ def test_rules_partition_rows(spark):
     counts = {r.item: r.rows for r in quality.rule_failure_counts(df).collect()}
     assert counts["passed"] == 1 and counts["rejected"] == 5 and counts["Year out of range"] == 1
     assert counts["Condition invalid"] == 0
+
+
+def test_store_finds_existing_tables(spark, tmp_path):
+    from lotwise.plans.warehouse_store import WarehouseStore
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.replace("dimensions", spark.createDataFrame([("model", 1, "A")], "dimension string, id int, label string"))
+    store.append("dimensions", spark.createDataFrame([("model", 2, "B")], "dimension string, id int, label string"))
+    store.replace("dimensions", store.read("dimensions").where("id = 2"))
+    reopened = WarehouseStore(spark, str(tmp_path / "wh"))
+    assert reopened.tables() == ["dimensions"]
+    assert [tuple(r) for r in reopened.read("dimensions").collect()] == [("model", 2, "B")]
