@@ -133,20 +133,19 @@ def compare_models(summary: DataFrame) -> DataFrame:
 
 def residual_summary(scored: DataFrame, actual: str = "price", predicted: str = "predicted",
                      bins: int = 60, low: float = -40000.0, high: float = 40000.0) -> DataFrame:
-    """Residual mean and population deviation, and a clipped equal-width histogram."""
+    """Residual mean and population deviation, and a histogram of the residuals within [low, high].
+
+    The histogram has ``bins`` equal-width bins spanning the kept residuals'
+    minimum to maximum, the last bin closed; residuals outside are left out.
+    """
+    from lotwise.operators.profiling import histogram
     res = (F.col(actual) - F.col(predicted)).cast("double")
     r = scored.select(res.alias("r"))
     summary = r.agg(F.lit("summary").alias("kind"), F.lit(None).cast("int").alias("bin"),
                     F.count(F.lit(1)).alias("rows"), F.avg("r").alias("value"),
                     F.stddev_pop("r").alias("spread"))
-    width = (high - low) / bins
-    idx = F.least(F.floor((F.col("r") - F.lit(low)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    counts = (r.where(F.col("r").between(low, high)).groupBy(idx.alias("bin"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    grid = scored.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    hist = grid.join(counts, "bin", "left").select(
-        F.lit("bin").alias("kind"), "bin", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        (F.lit(low) + (F.col("bin") - 1) * F.lit(width)).alias("value"),
+    hist = histogram(r.where(F.col("r").between(low, high)), "r", bins).select(
+        F.lit("bin").alias("kind"), "bin", "rows", F.col("lower").alias("value"),
         F.lit(None).cast("double").alias("spread"))
     return summary.unionByName(hist)
 

@@ -88,3 +88,16 @@ def test_exact_quantiles_narrowing(spark, monkeypatch):
     assert n == len(vals)
     for p, got in q.items():
         assert abs(got - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_residual_summary(spark):
+    rows = [(100.0, 0.0), (0.0, 50.0), (50000.0, 0.0), (10.0, 10.0)]
+    df = spark.createDataFrame(rows, "price double, predicted double")
+    out = metrics.residual_summary(df, bins=3).collect()
+    summary = [r for r in out if r.kind == "summary"][0]
+    res = [a - b for a, b in rows]
+    mean = sum(res) / 4
+    assert summary.rows == 4 and abs(summary.value - mean) < 1e-9
+    assert abs(summary.spread - math.sqrt(sum((x - mean) ** 2 for x in res) / 4)) < 1e-9
+    bins = {r.bin: (r.rows, r.value) for r in out if r.kind == "bin"}
+    assert bins == {1: (1, -50.0), 2: (1, 0.0), 3: (1, 50.0)}
