@@ -61,3 +61,23 @@ def validate_quote_requests(requests: DataFrame, vocabulary: DataFrame | None =
     for name, failed in reversed(checks):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return rows.select("request_id", reason.alias("reason"), reason.isNull().alias("valid"))
+
+
+# Asking-price strategies: name and multiplier of the market price.
+STRATEGIES = [("Quick Sale", "0.90"), ("Balanced", "1.00"), ("Max Profit", "1.08")]
+
+
+def pricing_strategies(quotes: DataFrame, strategies: list[tuple[str, str]] = STRATEGIES) -> DataFrame:
+    """Three asking prices per priced quote, with their signed difference from the market price.
+
+    Money is computed in decimals, so 24,500 gives exactly 22,050, 24,500 and 26,460.
+    """
+    priced = quotes.where(F.col("predicted_price").isNotNull())
+    market = F.col("predicted_price").cast("decimal(15,2)")
+    rows = F.array(*[F.struct(F.lit(n).alias("strategy"),
+                              F.round(market * F.lit(m).cast("decimal(4,2)"), 2).alias("asking"))
+                     for n, m in strategies])
+    return priced.select("request_id", "predicted_price", F.inline(rows)).select(
+        "request_id", "strategy", F.col("predicted_price").alias("market_price"),
+        F.col("asking").cast("double").alias("asking_price"),
+        (F.col("asking") - market).cast("double").alias("difference"))

@@ -267,20 +267,10 @@ def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quotes, run_folder(spark, "quotes"))
 
 
-# Pricing strategies: name and multiplier of the market price.
-STRATEGIES = [("Quick Sale", "0.90"), ("Balanced", "1.00"), ("Max Profit", "1.08")]
-
-
 def pricing_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    quotes = quote_prices(spark, data_dir).where(F.col("predicted_price").isNotNull())
-    market = F.col("predicted_price").cast("decimal(15,2)")
-    rows = F.array(*[F.struct(F.lit(n).alias("strategy"),
-                              F.round(market * F.lit(m).cast("decimal(4,2)"), 2).alias("asking"))
-                     for n, m in STRATEGIES])
-    return quotes.select("request_id", "predicted_price", F.inline(rows)).select(
-        "request_id", "strategy", F.col("predicted_price").alias("market_price"),
-        F.col("asking").cast("double").alias("asking_price"),
-        (F.col("asking") - market).cast("double").alias("difference"))
+    """Quick-sale, balanced and maximum-profit asking prices for every priced quote."""
+    from lotwise.operators.quoting import pricing_strategies as strategies
+    return strategies(quote_prices(spark, data_dir))
 
 
 def validate_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
