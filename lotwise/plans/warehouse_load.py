@@ -98,6 +98,9 @@ def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
         store.append("vehicles", vehicles)
         store.append("listings", listings)
         store.append("listing_status", status)
+        # The same rows, one wide row per listing: analytics read this instead of
+        # joining the three fact tables back together (two shuffles saved per view).
+        store.append("listing_facts", facts.select(*warehouse.FACT_COLUMNS))
         for name in ["vehicles", "listings", "listing_status"]:
             changes.append((name, "INSERT", valid_rows))
         # Locations: new location labels join the table without distances.
@@ -155,9 +158,14 @@ def fresh_warehouse(spark: SparkSession) -> WarehouseStore:
 
 
 def feature_view(store: WarehouseStore) -> DataFrame:
-    """One row per loaded listing with dimension labels, price, odometer and distances."""
+    """One row per loaded listing with dimension labels, price, odometer and distances.
+
+    Reads the wide ``listing_facts`` table (each row already links its
+    vehicle, listing and status record), so only the dimension lookups
+    remain, and those are broadcast when the dimension table is small.
+    """
     dims = store.read("dimensions")
-    vehicles, listings, status = store.read("vehicles"), store.read("listings"), store.read("listing_status")
+    facts = store.read("listing_facts")
     locations = store.read("locations")
 
     wrap = F.broadcast if warehouse.small_enough(dims) else (lambda df: df)
@@ -165,9 +173,7 @@ def feature_view(store: WarehouseStore) -> DataFrame:
     def labels(d: str, name: str):
         return wrap(dims.where(F.col("dimension") == d).select(F.col("id").alias(f"{d}_id"),
                                                                F.col("label").alias(name)))
-    out = (listings.join(vehicles.drop("ingest_seq"), "vehicle_id")
-           .join(status, "listing_id"))
-    out = out.join(wrap(locations.withColumnRenamed("city_name", "_loc")), "location_id", "left")
+    out = facts.join(wrap(locations.withColumnRenamed("city_name", "_loc")), "location_id", "left")
     for d, name in [("model", "base_model"), ("year", "_year"), ("trim", "trim"),
                     ("condition", "condition_label"), ("status", "status_label"),
                     ("transmission", "transmission_type"), ("drivetrain", "drivetrain_type"),

@@ -95,3 +95,25 @@ def test_store_finds_existing_tables(spark, tmp_path):
     reopened = WarehouseStore(spark, str(tmp_path / "wh"))
     assert reopened.tables() == ["dimensions"]
     assert [tuple(r) for r in reopened.read("dimensions").collect()] == [("model", 2, "B")]
+
+
+def test_load_twice_keeps_dimensions_and_views_agree(spark, data_root):
+    from lotwise.plans.warehouse_load import feature_view, fresh_warehouse, load_warehouse
+    d = f"{data_root}/sf0.001"
+    store = fresh_warehouse(spark)
+    first = {r.item: r.value for r in load_warehouse(spark, d, store).summary.collect()}
+    dims_before = sorted(map(tuple, store.read("dimensions").collect()))
+    second = {r.item: r.value for r in load_warehouse(spark, d, store).summary.collect()}
+    assert sorted(map(tuple, store.read("dimensions").collect())) == dims_before
+    assert second["vehicles"] == 2 * first["vehicles"] and first["vehicles"] == first["valid_rows"]
+    assert warehouse.check_keys(store.read("dimensions"), store.read("vehicles"), store.read("listings"),
+                                store.read("listing_status")).count() == 0
+    wide = feature_view(store)
+    joined = (store.read("listings").join(store.read("vehicles").drop("ingest_seq"), "vehicle_id")
+              .join(store.read("listing_status"), "listing_id"))
+    assert wide.count() == joined.count() == 2 * first["valid_rows"]
+    got = sorted((r.listing_id, r.kilometres, r.sold_date) for r in wide.collect())
+    want = sorted((r.listing_id, r.kilometres, r.sold_date) for r in joined.collect())
+    assert got == want
+    audit = {(r.table_name, r.operation): r.row_count for r in store.read("audit_log").collect()}
+    assert audit[("vehicles", "INSERT")] == first["valid_rows"]
