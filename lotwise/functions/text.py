@@ -48,12 +48,6 @@ def null_tokens_expr(name: str, tokens: list[str] | None = None) -> Column:
                   f"ELSE CAST({quoted} AS STRING) END")
 
 
-def null_tokens(col: Column, tokens: list[str] | None = None) -> Column:
-    """Null out values that equal one of the missing-value tokens."""
-    toks = NA_TOKENS if tokens is None else tokens
-    return F.when(col.isin(toks), F.lit(None).cast("string")).otherwise(col)
-
-
 def strip(col: Column) -> Column:
     """Trim leading and trailing whitespace of any kind, tabs included."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
@@ -113,7 +107,3 @@ def upper_or_unknown(col: Column, placeholder: str = "UNKNOWN") -> Column:
     cleaned = F.upper(strip(col))
     return F.when(col.isNull() | (cleaned == ""), F.lit(placeholder)).otherwise(cleaned)
 
-
-def first_match(col: Column, pattern: str, group: int = 1) -> Column:
-    """Group of the first match of the pattern, or null when it does not match."""
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))

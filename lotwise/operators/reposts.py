@@ -49,11 +49,6 @@ def title_brand(title: Column, brands: list[str] = REPOST_BRANDS) -> Column:
     return F.coalesce(*[F.when(F.instr(t, F.lit(b)) > 0, F.lit(b)) for b in brands], F.lit("unknown"))
 
 
-def with_title_year_brand(master: DataFrame) -> DataFrame:
-    return master.withColumn("title_year", title_year(F.col("listing_title"))) \
-                 .withColumn("brand", title_brand(F.col("listing_title")))
-
-
 def _as_date(df: DataFrame, name: str) -> Column:
     # Text dates are parsed as yyyy-MM-dd; date columns are taken as they are.
     if dict(df.dtypes)[name] == "date":

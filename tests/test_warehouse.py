@@ -117,3 +117,15 @@ def test_load_twice_keeps_dimensions_and_views_agree(spark, data_root):
     assert got == want
     audit = {(r.table_name, r.operation): r.row_count for r in store.read("audit_log").collect()}
     assert audit[("vehicles", "INSERT")] == first["valid_rows"]
+
+
+def test_declared_tables_and_views(spark, tmp_path):
+    from lotwise.plans.warehouse_store import WarehouseStore, create_warehouse, read_view
+    names = create_warehouse(spark, str(tmp_path / "declared"), database="lotwise_test_wh")
+    assert "lotwise_test_wh.listings" in names
+    assert spark.table("lotwise_test_wh.listings").columns[:2] == ["listing_id", "vehicle_id"]
+    store = WarehouseStore(spark, str(tmp_path / "wh2"))
+    store.replace("dimensions", spark.createDataFrame([("model", 1, "A"), ("trim", 1, "B")],
+                                                      "dimension string, id int, label string"))
+    assert store.register(prefix="t_") == ["t_dimensions"]
+    assert read_view(spark, "t_dimensions", "dimension = 'trim'").count() == 1
