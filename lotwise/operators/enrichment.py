@@ -151,15 +151,18 @@ def suggest_cities(responses: DataFrame, limit: int = 8) -> DataFrame:
                     F.col("r.longitude").alias("longitude"), F.col("r.latitude").alias("latitude")))
 
 
-def parse_route_responses(responses: DataFrame) -> DataFrame:
-    """Road distance in km (2 decimals) from ORS or OSRM response bodies."""
+def _route_km() -> Column:
     parsed = F.from_json(F.col("body"), ROUTE_SCHEMA, {"mode": "PERMISSIVE"})
     first = F.get(parsed.getField("routes"), 0)
     metres = (F.when(F.col("provider") == "ors", first.getField("summary").getField("distance"))
               .when((F.col("provider") == "osrm") & (parsed.getField("code") == "Ok"),
                     first.getField("distance")))
-    return responses.select("hub", "place", "provider",
-                            F.round(metres / 1000.0, 2).alias("distance_km"))
+    return F.round(metres / 1000.0, 2)
+
+
+def parse_route_responses(responses: DataFrame) -> DataFrame:
+    """Road distance in km (2 decimals) from ORS or OSRM response bodies."""
+    return responses.select("hub", "place", "provider", _route_km().alias("distance_km"))
 
 
 def parse_weather_responses(responses: DataFrame) -> DataFrame:
@@ -189,10 +192,11 @@ def hub_distances(locations: DataFrame, geocodes: DataFrame, routes: DataFrame,
     # One pick per place key; the response table has one row per query.
     picked = picked.groupBy("_gkey").agg(F.first("longitude").alias("_lon"),
                                          F.first("latitude").alias("_lat"))
-    parsed = (parse_route_responses(routes).where(F.col("provider") == provider)
+    # A route fetched more than once counts with its latest answer.
+    parsed = (routes.where(F.col("provider") == provider)
               .select(place_key(F.col("hub")).alias("_hub"), place_key(F.col("place")).alias("_pkey"),
-                      "distance_km")
-              .groupBy("_hub", "_pkey").agg(F.max("distance_km").alias("distance_km")))
+                      _route_km().alias("distance_km"), "fetched_at")
+              .groupBy("_hub", "_pkey").agg(F.max_by("distance_km", "fetched_at").alias("distance_km")))
     out = locations.withColumn("_pkey", place_key(F.col("query"))) \
         .join(picked.withColumnRenamed("_gkey", "_pkey"), "_pkey", "left")
     # The hubs' own coordinates are two numbers each and travel as literals.

@@ -37,15 +37,17 @@ def test_pick_geocode(spark):
 
 
 def test_routes_and_hub_distances(spark):
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     routes = spark.createDataFrame([
-        ("Edmonton", "athabasca ", "ors", '{"routes": [{"summary": {"distance": 150123.0}}]}'),
-        ("Calgary", "Athabasca", "ors", '{"routes": [{"summary": {"distance": 450000.4}}]}'),
-        ("Calgary", "Athabasca", "osrm", '{"code": "NoRoute", "routes": []}'),
-        ("Edmonton", "Athabasca", "osrm", '{"code": "Ok", "routes": [{"distance": 149000.0}]}'),
-        ("Edmonton", "Edmonton", "ors", '{"routes": [{"summary": {}}]}'),
-        ("Calgary", "Edmonton", "ors", '{"error": {"code": 2010}}'),
-        ("Calgary", "Far", "ors", "oops"),
-    ], "hub string, place string, provider string, body string")
+        ("Edmonton", "athabasca ", "ors", t1, '{"routes": [{"summary": {"distance": 150123.0}}]}'),
+        ("Edmonton", "Athabasca", "ors", t0, '{"routes": [{"summary": {"distance": 999000.0}}]}'),
+        ("Calgary", "Athabasca", "ors", t0, '{"routes": [{"summary": {"distance": 450000.4}}]}'),
+        ("Calgary", "Athabasca", "osrm", t0, '{"code": "NoRoute", "routes": []}'),
+        ("Edmonton", "Athabasca", "osrm", t0, '{"code": "Ok", "routes": [{"distance": 149000.0}]}'),
+        ("Edmonton", "Edmonton", "ors", t0, '{"routes": [{"summary": {}}]}'),
+        ("Calgary", "Edmonton", "ors", t0, '{"error": {"code": 2010}}'),
+        ("Calgary", "Far", "ors", t0, "oops"),
+    ], "hub string, place string, provider string, fetched_at timestamp_ntz, body string")
     parsed = {(r.hub, r.place, r.provider): r.distance_km for r in enr.parse_route_responses(routes).collect()}
     assert parsed[("Edmonton", "athabasca ", "ors")] == 150.12
     assert parsed[("Calgary", "Athabasca", "osrm")] is None
