@@ -59,16 +59,18 @@ def bin_rare_categories(df: DataFrame, columns: list[str] = RARE_COLUMNS,
                         min_count: int = RARE_MIN_COUNT) -> DataFrame:
     """Collapse values seen fewer than ``min_count`` times (and nulls) into 'OTHER'.
 
-    Counting is a partial aggregation per column; the set of frequent values
-    is at most rows / min_count long and is joined back, which adaptive
-    execution turns into a broadcast when it is small.
+    Counting is a partial aggregation per column. The set of frequent values
+    (at most rows / min_count long, in practice the vocabulary) is broadcast
+    after a size check, so the rows are not shuffled by a skewed key such as
+    a model that holds a tenth of all ads.
     """
+    from lotwise.session import broadcast_if_small
     out = df
     for c in columns:
         flag = f"_keep_{c}"
         frequent = (df.groupBy(c).count().where(F.col("count") >= min_count)
                     .select(c, F.lit(True).alias(flag)))
-        out = out.join(frequent, on=c, how="left")
+        out = out.join(broadcast_if_small(frequent), on=c, how="left")
         out = out.withColumn(c, F.when(F.col(flag), F.col(c)).otherwise(F.lit("OTHER"))).drop(flag)
     return out
 

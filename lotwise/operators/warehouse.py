@@ -65,7 +65,7 @@ BROADCAST_MAX_LABELS = 2_000_000
 
 
 def small_enough(dims: DataFrame, limit: int = BROADCAST_MAX_LABELS) -> bool:
-    """Whether the dimension table is small enough to ship to every task."""
+    """Whether the dimension table is small enough to ship to every task (counting stops past the limit)."""
     return dims.limit(limit + 1).count() <= limit
 
 

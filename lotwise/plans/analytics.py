@@ -18,7 +18,7 @@ from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_
                                         CATEGORICAL_FEATURES, FEATURE_COLUMNS)
 from lotwise.plans import master_file
 from lotwise.plans.warehouse_load import (feature_view, fresh_warehouse, load_warehouse, warehouse_for)
-from lotwise.session import read_table
+from lotwise.session import broadcast_if_small, read_table
 
 
 # ---- warehouse load -------------------------------------------------------
@@ -192,14 +192,15 @@ def _model_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows with the mean price of their base model as the prediction."""
     train = price_training_set(spark, data_dir)
     means = train.groupBy("base_model").agg(F.avg("price").alias("predicted"))
-    return train.join(means, "base_model", "left")
+    # One row per model: broadcast, since a popular model holds a large share of the rows.
+    return train.join(broadcast_if_small(means), "base_model", "left")
 
 
 def _model_share_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast-sale rows with their base model's fast share as the probability."""
     rows = fast_sale_label(spark, data_dir)
     shares = rows.groupBy("base_model").agg(F.avg(F.col("fast_sale").cast("double")).alias("probability"))
-    return (rows.join(shares, "base_model", "left")
+    return (rows.join(broadcast_if_small(shares), "base_model", "left")
             .withColumn("predicted_class", (F.col("probability") > 0.5).cast("int")))
 
 

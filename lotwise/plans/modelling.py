@@ -90,7 +90,8 @@ def target_encode(spark: SparkSession, data_dir: str, smoothing: float = 20.0) -
                      (F.col("ts") - F.col("s")).alias("os"), (F.col("tn") - F.col("n")).alias("on"),
                      ((F.lit(all_s) - F.col("fs")) / (F.lit(all_n) - F.col("fn"))).alias("prior")))
     enc = (F.col("os") + F.lit(smoothing) * F.col("prior")) / (F.col("on") + F.lit(smoothing))
-    return (long.join(stats, ["feature", "value", "fold"], "left")
+    from lotwise.session import broadcast_if_small
+    return (long.join(broadcast_if_small(stats), ["feature", "value", "fold"], "left")
             .select("listing_id", "fold", "feature", "value", enc.alias("encoded")))
 
 
@@ -313,7 +314,8 @@ def drift_unseen_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = analytics.features(spark, data_dir)
     active = feats.where(F.col("status_label").isin("ACTIVE", "ACTIVE_REPOST"))
     seen = _training(spark, data_dir).select("base_model").distinct()
-    return active.join(seen, "base_model", "left_anti").select("listing_id", "base_model")
+    from lotwise.session import broadcast_if_small
+    return active.join(broadcast_if_small(seen), "base_model", "left_anti").select("listing_id", "base_model")
 
 
 def ks_p_value(statistic: float, n: int, m: int) -> float:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -56,3 +57,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Lookup tables up to this many rows are shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    Counting stops at ``limit + 1`` rows. Joining a large table to a small
+    lookup this way never shuffles the large side, so a value held by a
+    large share of its rows (one popular model) cannot overload one task.
+    """
+    small = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if small else df
