@@ -5,8 +5,8 @@ only, so every fold of a cross-validation refits its own imputation and
 encoding. Splits and folds come from a seeded hash of the listing id:
 they do not depend on partitioning and are reproducible for a seed.
 
-Learner settings come in presets. ``FULL`` holds the settings of the
-original training scripts (2,000 boosting rounds, 200 trees of depth 20);
+Learner settings come in presets. ``FULL`` is the full training budget
+(2,000 boosting rounds at rate 0.05, 200 trees of depth 20);
 ``DEFAULT`` is a smaller budget for routine runs and checks.
 """
 
