@@ -155,3 +155,19 @@ def test_similarity_matches_difflib(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = [r[0] for r in df.select(title_ratio(F.col("a"), F.col("b"))).collect()]
     assert got == [SequenceMatcher(None, a, b).ratio() for a, b in pairs]
+
+
+def test_matches_on_stored_master_equal_all_pairs(spark, sf001):
+    import datetime as dt
+    from lotwise.plans import master_file
+    raw = master_file.raw_master(spark, sf001)
+    cands = reposts.repost_candidates(raw)
+    rows = []
+    for r in cands.collect():
+        rows.append({"seq": r.ingest_seq, "title": r.listing_title, "km": r.kilometres, "price": r.price_cad,
+                     "colour": r.colour, "status": r.status, "scrape_date": r.scrape_dt, "sold_date": r.sold_dt})
+    today = max(r["scrape_date"] for r in rows if r["scrape_date"] is not None)
+    assert isinstance(today, dt.date)
+    expected = brute_force(rows, today)
+    got = {(r.new_seq, r.sold_seq, r.score) for r in reposts.repost_matches(cands).collect()}
+    assert expected and got == expected
