@@ -107,3 +107,30 @@ def test_weather_parse_matches_python(spark, sf001):
     got = [(r.city_name, r.weather_date, r.fetched_at, float(r.temperature_c), r.weather_code)
            for r in enrichment.parse_weather_responses(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_profiles_match_python(spark, sf001):
+    import collections
+
+    import numpy as np
+    train = analytics.price_training_set(spark, sf001).collect()
+    labelled = analytics.fast_sale_label(spark, sf001).collect()
+    desc = {r.target: r for r in analytics.describe_target(spark, sf001).collect()}
+    for name, vals in [("price", [r.price for r in train]), ("days_to_sell", [r.days_to_sell for r in labelled])]:
+        d = desc[name]
+        assert d["count"] == len(vals)
+        for q, p in [("q25", 0.25), ("q50", 0.5), ("q75", 0.75)]:
+            assert abs(d[q] - float(np.quantile(vals, p))) < 1e-6, (name, q)
+        assert abs(d["std"] - float(np.std(vals, ddof=1))) < 1e-6
+    sweep = {r.threshold_days: (r.fast_rows, r.slow_rows) for r in analytics.threshold_sweep(spark, sf001).collect()}
+    for t in (5, 7, 10, 14):
+        fast = sum(1 for r in labelled if r.days_to_sell <= t)
+        assert sweep[t] == (fast, len(labelled) - fast)
+    feats = analytics.listing_features(spark, sf001).collect()
+    top = {(r.column_name, r.rank): (r.value, r.rows) for r in analytics.top_values(spark, sf001).collect()}
+    counts = collections.Counter(r.city_name for r in feats if r.city_name is not None)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+    assert [top[("city_name", i + 1)] for i in range(len(ranked))] == ranked
+    sales = [r.days_to_sell for r in analytics.days_to_sell(spark, sf001).collect() if r.days_to_sell is not None]
+    ecdf = {r.days_to_sell: r.rows_at_or_below for r in analytics.days_to_sell_ecdf(spark, sf001).collect()}
+    assert ecdf == {v: sum(1 for x in sales if x <= v) for v in set(sales)}
