@@ -134,3 +134,24 @@ def test_profiles_match_python(spark, sf001):
     sales = [r.days_to_sell for r in analytics.days_to_sell(spark, sf001).collect() if r.days_to_sell is not None]
     ecdf = {r.days_to_sell: r.rows_at_or_below for r in analytics.days_to_sell_ecdf(spark, sf001).collect()}
     assert ecdf == {v: sum(1 for x in sales if x <= v) for v in set(sales)}
+
+
+def test_stand_in_metrics_match_python(spark, sf001):
+    import collections
+    rows = analytics.fast_sale_label(spark, sf001).collect()
+    by_model = collections.defaultdict(list)
+    for r in rows:
+        by_model[r.base_model].append(r.fast_sale)
+    share = {m: sum(v) / len(v) for m, v in by_model.items()}
+    scored = [(r.fast_sale, share[r.base_model]) for r in rows]
+    pos = sorted(p for y, p in scored if y == 1)
+    neg = sorted(p for y, p in scored if y == 0)
+    import bisect
+    u = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+    auc = analytics.roc_auc(spark, sf001).first()
+    assert (auc.positives, auc.negatives) == (len(pos), len(neg))
+    assert abs(auc.auc - u / (len(pos) * len(neg))) < 1e-9
+    tp = sum(1 for y, p in scored if y == 1 and p > 0.5)
+    fp = sum(1 for y, p in scored if y == 0 and p > 0.5)
+    m = analytics.classification_metrics(spark, sf001).first()
+    assert abs(m.precision - tp / (tp + fp)) < 1e-12 and abs(m.recall - tp / len(pos)) < 1e-12
