@@ -155,3 +155,32 @@ def test_stand_in_metrics_match_python(spark, sf001):
     fp = sum(1 for y, p in scored if y == 0 and p > 0.5)
     m = analytics.classification_metrics(spark, sf001).first()
     assert abs(m.precision - tp / (tp + fp)) < 1e-12 and abs(m.recall - tp / len(pos)) < 1e-12
+
+
+def test_quote_errors_match_python(spark, sf001):
+    from lotwise.plans import modelling
+    geo = {r.query.strip().lower(): _pick(r.body)
+           for r in spark.read.parquet(f"{sf001}/geocode_responses.parquet").collect()}
+    routes = {}
+    for r in sorted(spark.read.parquet(f"{sf001}/route_responses.parquet").collect(), key=lambda r: r.fetched_at):
+        if r.provider == "ors":
+            try:
+                routes[(r.hub.strip().lower(), r.place.strip().lower())] = \
+                    json.loads(r.body)["routes"][0]["summary"]["distance"]
+            except (ValueError, KeyError, IndexError, TypeError):
+                routes[(r.hub.strip().lower(), r.place.strip().lower())] = None
+    expected = {}
+    for q in spark.read.parquet(f"{sf001}/quote_requests.parquet").collect():
+        if q.city_name is None:
+            expected[q.request_id] = "city required"
+            continue
+        query = CITY_ALIASES.get(q.city_name.strip().upper(), q.city_name.strip()).strip().lower()
+        if geo.get(query) is None:
+            expected[q.request_id] = "city not found"
+        elif routes.get(("edmonton", query)) is None or routes.get(("calgary", query)) is None:
+            expected[q.request_id] = "distance unavailable"
+        else:
+            expected[q.request_id] = None
+    quotes = modelling.quote_prices(spark, sf001).collect()
+    assert {r.request_id: r.error for r in quotes} == expected
+    assert all((r.error is None) == (r.predicted_price is not None) for r in quotes)
