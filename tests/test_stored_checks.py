@@ -184,3 +184,19 @@ def test_quote_errors_match_python(spark, sf001):
     quotes = modelling.quote_prices(spark, sf001).collect()
     assert {r.request_id: r.error for r in quotes} == expected
     assert all((r.error is None) == (r.predicted_price is not None) for r in quotes)
+
+
+def test_vehicle_filter_matches_python(spark, sf001):
+    import re
+    from lotwise.operators.collection import ALLOW_TERMS, DENY_TERMS
+    snap = collection.daily_snapshot(spark, sf001).collect()
+    expected = set()
+    for r in snap:
+        title = (r.listing_title or "").strip()
+        low = title.lower()
+        if any(t in low for t in DENY_TERMS) or r.price_cad < 500:
+            continue
+        if re.search(r"\b(19|20)\d{2}\b", title) or any(t in low for t in ALLOW_TERMS):
+            expected.add((r.snapshot_date, r.link))
+    got = {(r.snapshot_date, r.link) for r in collection.filter_vehicle_ads(spark, sf001).collect()}
+    assert got == expected and len(got) < len(snap)
