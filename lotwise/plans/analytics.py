@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import enrichment, metrics, profiling, quality, warehouse
+from lotwise.operators import metrics, profiling, quality, warehouse
 from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_sale_label as label_view,
                                         price_training_set as training_view, sale_speed_cohort as cohort_view,
                                         segment_labels as segments_view, unknown_flags as flags_view,
                                         CATEGORICAL_FEATURES, FEATURE_COLUMNS)
 from lotwise.plans import master_file
 from lotwise.plans.warehouse_load import (feature_view, fresh_warehouse, load_warehouse, warehouse_for)
-from lotwise.session import broadcast_if_small, read_table
+from lotwise.session import broadcast_if_small
 
 
 # ---- warehouse load -------------------------------------------------------

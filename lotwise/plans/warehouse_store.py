@@ -10,7 +10,6 @@ then read back, which keeps a failed write from leaving half a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 class WarehouseStore:
@@ -91,7 +90,7 @@ def read_view(spark: SparkSession, name: str, predicate: str | None = None) -> D
     return df.where(predicate) if predicate else df
 
 
-__all__ = ["WarehouseStore", "AnalysisException"]
+__all__ = ["WarehouseStore", "read_view", "create_warehouse"]
 
 
 # Column declarations of the warehouse tables, for catalogs that want them declared up front.
