@@ -59,18 +59,23 @@ def bin_rare_categories(df: DataFrame, columns: list[str] = RARE_COLUMNS,
                         min_count: int = RARE_MIN_COUNT) -> DataFrame:
     """Collapse values seen fewer than ``min_count`` times (and nulls) into 'OTHER'.
 
-    Counting is a partial aggregation per column. The set of frequent values
-    (at most rows / min_count long, in practice the vocabulary) is broadcast
+    The values of all binned columns are counted in one pass (an unpivot
+    and a partial aggregation). The frequent values (at most rows /
+    min_count, in practice the vocabulary) are kept in memory and broadcast
     after a size check, so the rows are not shuffled by a skewed key such as
     a model that holds a tenth of all ads.
     """
     from lotwise.session import broadcast_if_small
+    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_value"))
+                      for c in columns])
+    frequent = (df.select(F.inline(pairs)).where(F.col("_value").isNotNull())
+                .groupBy("_col", "_value").count().where(F.col("count") >= min_count)
+                .select("_col", "_value").persist())
     out = df
     for c in columns:
         flag = f"_keep_{c}"
-        frequent = (df.groupBy(c).count().where(F.col("count") >= min_count)
-                    .select(c, F.lit(True).alias(flag)))
-        out = out.join(broadcast_if_small(frequent), on=c, how="left")
+        keep = frequent.where(F.col("_col") == c).select(F.col("_value").alias(c), F.lit(True).alias(flag))
+        out = out.join(broadcast_if_small(keep), on=c, how="left")
         out = out.withColumn(c, F.when(F.col(flag), F.col(c)).otherwise(F.lit("OTHER"))).drop(flag)
     return out
 
