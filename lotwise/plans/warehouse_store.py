@@ -119,7 +119,7 @@ def create_warehouse(spark: SparkSession, root: str, database: str = "listings_w
     Returns the qualified table names. Existing tables of that database are
     dropped first, so the warehouse starts from a clean state.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
     names = []
     for table, columns in WAREHOUSE_DDL.items():
         name = f"{database}.{table}"
