@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,12 @@ from lotwise.llm.scatter import gather, scatter
 from lotwise.llm.texts import bytes_column
 from lotwise.session import broadcast_if_small, materialize, run_folder
 
-VOCABULARY_WORDS = 2_000
+VOCABULARY_WORDS = 1_000
 LEAST_USES = 5
 # The most used corrections that every task holds.
-FREQUENT_NGRAMS = 131_072
+FREQUENT_NGRAMS = 262_144
 SHARDS = 63
+DOCUMENTS_AT_ONCE = 1_000
 # A word outside the vocabulary is one of about this many of its shape.
 RARE_WORDS = 100_000
 # Trusted documents, one in so many, that set the thresholds instead of training the model.
@@ -149,59 +151,66 @@ def log_probabilities(docs: DataFrame, words: list[bytes], by_word: np.ndarray,
     """``docs`` without their texts, with ``words`` and ``log_probability`` (of the words and the end)."""
     frequent = values.orderBy(F.desc("n"), "gram").limit(FREQUENT_NGRAMS).select("gram", "value").toArrow().sort_by("gram")
     keep = [c for c in docs.columns if c != "text"]
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((words, by_word, frequent.column("gram").to_numpy(), frequent.column("value").to_numpy()))
-    kinds = {"grams": np.dtype(np.int64), "rows": np.dtype(np.int64)}
+    shared = docs.sparkSession.sparkContext.broadcast((words, by_word, frequent.column("gram").to_numpy(), frequent.column("value").to_numpy()))
+    kinds = {"grams": np.dtype(np.int64), "offsets": np.dtype(np.int32)}
+    shape = "bucket int, first long, grams binary, offsets binary, row long, words long, part double"
+    names = [field.split()[0] for field in shape.split(", ")]
 
     def score(batches) -> Iterator[pa.RecordBatch]:
+        """A row per document with what the task knows, and rows of n-grams for the shards."""
         words, by_word, known, value = shared.value
         ids = WordIds(words)
-        for batch in batches:
+        for batch in (whole.slice(at, DOCUMENTS_AT_ONCE) for whole in batches for at in range(0, len(whole), DOCUMENTS_AT_ONCE)):
             rows = batch.column(0).to_numpy()
             found = [ids.sequence(text) for text in bytes_column(batch, "text")]
             sums, rest, owners = np.zeros(len(found)), [], []
             for i, sequence in enumerate(found):
                 grams = np.concatenate(ngrams(sequence))
-                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-                hit = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                at, hit = _look_up(known, grams)
                 sums[i] = by_word[sequence[1:]].sum() + value[at[hit]].sum()
                 rest.append(grams[~hit])
-                owners.append(np.full(len(rest[-1]), rows[i]))
+                owners.append(np.full(len(rest[-1]), rows[i] - rows[0], np.int32))
             empty = pa.nulls(len(found), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(found), pa.int32()), empty, empty, batch.column(0),
-                 pa.array([len(s) - 3 for s in found], pa.int64()), pa.array(sums)],
-                ["bucket", "grams", "rows", "row", "words", "part"])
+                [pa.array((rows % SHARDS).astype(np.int32)), pa.nulls(len(found), pa.int64()), empty, empty,
+                 batch.column(0), pa.array([len(s) - 3 for s in found], pa.int64()), pa.array(sums)], names)
             if len(known) == FREQUENT_NGRAMS:
                 rest, owners = np.concatenate(rest), np.concatenate(owners)
-                for sent in scatter(rest % SHARDS, {"grams": rest, "rows": owners}):
+                for sent in scatter(rest % SHARDS, {"grams": rest, "offsets": owners}):
                     none = pa.nulls(len(sent), pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [*sent.columns, none, none, pa.nulls(len(sent), pa.float64())],
-                        ["bucket", "grams", "rows", "row", "words", "part"])
+                        [sent.column(0), pa.array(np.full(len(sent), rows[0])), sent.column(1), sent.column(2),
+                         none, none, pa.nulls(len(sent), pa.float64())], names)
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        got, held = gather(asked, kinds), held.sort_by("gram")
-        known, value = held.column("gram").to_numpy(), held.column("value").to_numpy()
-        at = np.minimum(np.searchsorted(known, got["grams"]), max(len(known) - 1, 0))
-        hit = known[at] == got["grams"] if len(known) else np.zeros(len(got["grams"]), bool)
-        rows, where = np.unique(got["rows"][hit], return_inverse=True)
-        return pa.table({"row": rows, "part": np.bincount(where, value[at[hit]], len(rows)).astype(np.float64)})
+        """What a shard adds to each document, next to what the documents bring along."""
+        asks = pc.is_valid(asked.column("grams"))
+        brought, asked, held = asked.filter(pc.invert(asks)), asked.filter(asks), held.sort_by("gram")
+        got = gather(asked, kinds)
+        sizes = [len(x) // 8 for x in asked.column("grams").to_pylist()]
+        rows = np.repeat(asked.column("first").to_numpy(), sizes) + got["offsets"]
+        at, hit = _look_up(held.column("gram").to_numpy(), got["grams"])
+        rows, where = np.unique(rows[hit], return_inverse=True)
+        parts = np.bincount(where, held.column("value").to_numpy()[at[hit]], len(rows)).astype(np.float64)
+        return pa.concat_tables([brought.select(["row", "words", "part"]), pa.table(
+            {"row": pa.array(rows, pa.int64()), "words": pa.nulls(len(rows), pa.int64()), "part": parts})])
 
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    folder = run_folder(spark, "perplexity")
-    # Numbers belong to this reading of the table, so they are stored with the rows.
-    first = materialize(numbered.select("_row", *keep), f"{folder}/rows") if keep else None
-    scored = materialize(numbered.select("_row", F.col("text").cast("binary").alias("text")).mapInArrow(
-        score, "bucket int, grams binary, rows binary, row long, words long, part double"), f"{folder}/parts")
-    held = values.withColumn("bucket", (F.col("gram") % SHARDS).cast("int"))
-    asked = scored.where("bucket is not null").select("bucket", "grams", "rows")
-    answers = asked.groupBy("bucket").cogroup(held.select("bucket", "gram", "value").groupBy("bucket")).applyInArrow(
-        look_up, "row long, part double")
-    totals = (scored.where("bucket is null").select("row", "words", "part")
-              .unionByName(answers.withColumn("words", F.lit(None).cast("long")))
+    # Numbers belong to this reading of the table, so the rows are stored with them.
+    rows = materialize(numbered.select("_row", *keep), run_folder(docs.sparkSession, "rows"))
+    scored = numbered.select("_row", F.col("text").cast("binary").alias("text")).mapInArrow(score, shape)
+    held = values.withColumn("bucket", (F.col("gram") % SHARDS).cast("int")).select("bucket", "gram", "value")
+    totals = (scored.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(look_up, "row long, words long, part double")
               .groupBy("row").agg(F.max("words").alias("words"), F.sum("part").alias("log_probability")))
-    return first.join(totals, F.col("_row") == F.col("row")).drop("_row", "row")
+    return rows.join(totals, F.col("_row") == F.col("row")).drop("_row", "row")
+
+
+def _look_up(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram stands among the sorted known ones, and whether it does."""
+    if not len(known):
+        return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return at, known[at] == grams
 
 
 # A short text's score leans on its language's median as if it had so many more words.

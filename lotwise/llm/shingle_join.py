@@ -182,22 +182,52 @@ def _index(docs: DataFrame, words: int, percent: int, buckets: int, rows: int) -
             .groupBy("bucket").applyInArrow(meet, "list long, a long, b long"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, compared shingle by shingle."""
+def parity_sketch(items: np.ndarray) -> bytes:
+    """One bit per hash slot, set where an odd number of items falls; about as many slots as items.
+
+    Two sketches differ in no more slots than their sets differ in items. Slots
+    are a power of two, so a longer sketch folds to a shorter one's length.
+    """
+    slots = 1 << max(8, (len(items) - 1).bit_length())
+    odd = np.bincount((mix(items) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """Items that two sets differ in at least, from their sketches."""
+    x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs whose sets are similar enough: by sketch first, then shingle by shingle."""
+    def screen(batches):
+        for batch in batches:
+            columns = (batch.column(i).to_pylist() for i in range(2, 6))
+            keep = [least_difference(x, y) * (100 + percent) <= (n + m) * (100 - percent) for n, m, x, y in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def compare(batches):
         for batch in batches:
-            left, right = bytes_column(batch, "left"), bytes_column(batch, "right")
             keep = []
-            for x, y in zip(left, right):
+            for x, y in zip(bytes_column(batch, "left"), bytes_column(batch, "right")):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    fits = F.least("n_left", "n_right") * 100 >= F.greatest("n_left", "n_right") * percent
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("n").alias("n_left"), F.col("items").alias("left")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("n").alias("n_right"), F.col("items").alias("right")), "b")
-            .where(fits).select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
+    def both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs
+
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    near = materialize(both(pairs, sets, "n", "sketch").where(fits).select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+                       .mapInArrow(screen, "a long, b long"), f"{folder}-near")
+    wanted = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
+    return (both(near, sets.join(broadcast_if_small(wanted), "key", "left_semi"), "items")
+            .select("a", "b", F.col("items_a").alias("left"), F.col("items_b").alias("right"))
+            .mapInArrow(compare, "a long, b long"))
 
 
 def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -242,14 +272,15 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             sets = [shingles(t, words) for t in bytes_column(batch, "text")]
             table = pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets])],
-                ["key", "n", "items"])
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["key", "n", "sketch", "items"])
             yield table.filter(pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(sets, batch.column(0).to_pylist())],
                                         pa.bool_()))
 
     sets = materialize(docs.join(broadcast_if_small(lenders), "doc_id").select("key", F.col("text").cast("binary").alias("text"))
-                       .mapInArrow(collect, "key long, n long, items binary").dropDuplicates(["key"]), f"{folder}/sets")
-    links = materialize(_similar(pairs, sets, percent), f"{folder}/links")
+                       .mapInArrow(collect, "key long, n long, sketch binary, items binary"), f"{folder}/sets")
+    links = materialize(_similar(pairs, sets, percent, f"{folder}/pairs"), f"{folder}/links")
     groups = connected_components(links)
 
     # Long lists whose members aren't all connected yet: the few against the rest.
@@ -263,7 +294,7 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
     missed = (few.join(open_lists, "list").where("own != component")
               .select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
               .join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(_similar(missed, sets, percent), f"{folder}/more-links")
+    more = materialize(_similar(missed, sets, percent, f"{folder}/missed"), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lotwise.llm import shingle_join
-from lotwise.llm.shingle_join import index_entries, join_similar, size_bands
+from lotwise.llm.shingle_join import index_entries, join_similar, least_difference, parity_sketch, size_bands
 
 
 def sets_of(text, words):
@@ -66,5 +66,15 @@ def test_similar_sets_always_meet_in_the_index():
                 assert len(np.intersect1d(index_entries(x, bands, 85), index_entries(y, bands, 85)))
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(6)
+    for size in (1, 3, 200, 256, 257, 5000):
+        x = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for other in (x, x[size // 10:], np.append(x, x[:size // 2] + np.uint64(1)), x + np.uint64(7)):
+            found = least_difference(parity_sketch(x), parity_sketch(other))
+            assert found <= len(np.setxor1d(x, other))
+            assert found >= len(np.setxor1d(x, other)) // 4
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
