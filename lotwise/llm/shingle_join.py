@@ -28,6 +28,9 @@ BUCKET_BYTES = 16_000_000
 DOCUMENTS_AT_ONCE = 2_000
 # Index lists up to this size are compared pair by pair right away.
 SHORT_LIST = 8
+# Members of longer lists are compared in blocks of so many, spread over so many tasks.
+BLOCK_SETS = 1_000
+BLOCK_BUCKETS = 200
 
 
 class Band(NamedTuple):
@@ -230,6 +233,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> Da
             .mapInArrow(compare, "a long, b long"))
 
 
+def _unconnected(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of long lists that the links so far leave in different components.
+
+    Each list has a main component, its most frequent. Lists with the same one
+    are taken together; every member outside it is compared with all members, in
+    blocks of bounded size. Only similar pairs become rows, one for each member
+    and component.
+    """
+    labelled = (lists.join(groups, lists.key == groups.node, "left")
+                .select("list", "key", F.coalesce("component", "key").alias("component")))
+    mains = (labelled.groupBy("list", "component").count().groupBy("list")
+             .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
+             .where("parts > 1").select("list", F.col("top.component").alias("main")))
+    members = labelled.join(mains, "list").select("main", "key", "component").distinct()
+    blocks = members.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = members.join(blocks, "main").join(sets.select("key", "n", "items"), "key")
+    held = placed.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).withColumn("asks", F.lit(False))
+    asked = (placed.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("asks", F.lit(True)))
+
+    def compare(table):
+        table = table.sort_by([("main", "ascending"), ("block", "ascending"), ("asks", "ascending"), ("key", "ascending")])
+        main, block, asks, keys, sizes, own = (table.column(c).to_numpy() for c in ("main", "block", "asks", "key", "n", "component"))
+        items, found = table.column("items").to_pylist(), []
+        starts = np.flatnonzero(np.append(True, (main[1:] != main[:-1]) | (block[1:] != block[:-1])))
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            middle = start + int((~asks[start:end]).sum())
+            if middle == start:
+                continue
+            held = np.frombuffer(b"".join(items[start:middle]), np.uint64)
+            order = np.argsort(held)
+            ranked, owner = held[order], np.repeat(np.arange(middle - start), sizes[start:middle])[order]
+            for row in range(middle, end):
+                mine = np.frombuffer(items[row], np.uint64)
+                low, high = np.searchsorted(ranked, mine, "left"), np.searchsorted(ranked, mine, "right")
+                spans = high - low
+                at = np.repeat(low - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
+                shared = np.bincount(owner[at], minlength=middle - start)
+                similar = ((100 * shared >= percent * (len(mine) + sizes[start:middle] - shared))
+                           & (own[start:middle] != own[row]))
+                _, first = np.unique(own[start:middle][similar], return_index=True)
+                found += [(keys[row], other) for other in keys[start:middle][similar][first]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    shape = ["main", "block", "asks", "key", "n", "component", "items"]
+    return (held.select(*shape).union(asked.select(*shape))
+            .groupBy(F.pmod(F.xxhash64("main", "block"), F.lit(BLOCK_BUCKETS)).alias("bucket"))
+            .applyInArrow(compare, "a long, b long"))
+
+
 def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -243,7 +297,7 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets count as one throughout, however many documents have them. Index
     lists of many different sets are first compared with their first member;
-    what these links leave unconnected is then compared pair by pair.
+    what these links leave unconnected is then compared block by block.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "shingle-join")
@@ -283,18 +337,7 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
     links = materialize(_similar(pairs, sets, percent, f"{folder}/pairs"), f"{folder}/links")
     groups = connected_components(links)
 
-    # Long lists whose members aren't all connected yet: the few against the rest.
-    labelled = (lists.join(groups, lists.key == groups.node, "left")
-                .select("list", "key", F.coalesce("component", "key").alias("component")))
-    shares = labelled.groupBy("list", "component").count()
-    largest = (shares.groupBy("list").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("list", F.col("top.component").alias("main")))
-    open_lists = labelled.join(largest, "list")
-    few = open_lists.where("component != main").select("list", F.col("key").alias("x"), F.col("component").alias("own"))
-    missed = (few.join(open_lists, "list").where("own != component")
-              .select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(_similar(missed, sets, percent, f"{folder}/missed"), f"{folder}/more-links")
+    more = materialize(_unconnected(lists, groups, sets, percent), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

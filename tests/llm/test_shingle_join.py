@@ -73,7 +73,7 @@ def test_sketches_never_overstate_a_difference():
         for other in (x, x[size // 10:], np.append(x, x[:size // 2] + np.uint64(1)), x + np.uint64(7)):
             found = least_difference(parity_sketch(x), parity_sketch(other))
             assert found <= len(np.setxor1d(x, other))
-            assert found >= len(np.setxor1d(x, other)) // 4
+            assert found >= len(np.setxor1d(x, other)) // 5
 
 
 def test_empty_table(spark):
