@@ -171,8 +171,9 @@ def repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFra
     copies = (sizes.join(copied, "content")
               .select("doc_id", "first_doc_id", F.lit(0).cast("long").alias("start"), "end").distinct())
 
-    # Overlapping spans become one.
-    marked = spans.union(copies).withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
+    # A document that many others repeat has the same span from each of them. Overlapping spans become one.
+    marked = (spans.union(copies.select(*spans.columns)).withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
+              .groupBy("doc_id", "kept", "start", "end").agg(F.min("first_doc_id").alias("first_doc_id")))
     inside = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
     reach = F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     return (marked.withColumn("_new", (F.col("start") > F.coalesce(reach, F.lit(-1))).cast("int"))
