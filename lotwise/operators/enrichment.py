@@ -257,6 +257,21 @@ def sale_days(status_facts: DataFrame) -> DataFrame:
             .select("location_id", F.col("sold_date").alias("weather_date")).distinct())
 
 
+def weather_to_look_up(pairs: DataFrame, locations: DataFrame, history: DataFrame) -> DataFrame:
+    """The sale days of ``pairs`` for which ``history`` has no row of that location label and date.
+
+    Labels match ignoring case and surrounding white space. What the stored row
+    says doesn't matter, so a day without a measurement isn't asked for again.
+    """
+    def label(name: str):
+        return F.upper(strip(F.col(name)))
+
+    held = history.select(label("city_name").alias("_label"), "weather_date").distinct()
+    named = pairs.join(locations.select("location_id", "city_name"), "location_id").withColumn("_label", label("city_name"))
+    return (named.join(held, ["_label", "weather_date"], "left_anti")
+            .select("location_id", "weather_date", "city_name", alias_city_weather(F.col("city_name")).alias("query")))
+
+
 def weather_for_sales(pairs: DataFrame, locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Observation of each (location, sale day) pair through the weather aliases."""
     named = (pairs.join(locations.select("location_id", "city_name"), "location_id")

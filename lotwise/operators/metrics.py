@@ -20,8 +20,8 @@ def regression_metrics(scored: DataFrame, actual: str, predicted: str,
     grouped = scored.groupBy(*(by or []))
     agg = grouped.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("_sse"),
-        F.sum(F.abs(err)).alias("_sae"), F.sum(y).alias("_sy"), F.sum(y * y).alias("_syy"))
-    ss_tot = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("rows")
+        F.sum(F.abs(err)).alias("_sae"), F.var_pop(y).alias("_var"))
+    ss_tot = F.col("_var") * F.col("rows")
     r2 = F.when(ss_tot > 0, 1 - F.col("_sse") / ss_tot)
     return agg.select(*(by or []), "rows", r2.alias("r2"),
                       (F.col("_sae") / F.col("rows")).alias("mae"),

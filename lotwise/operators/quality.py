@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.text import strip
+
 from lotwise.operators.cleaning import TRANSFORMED_COLUMNS
 
 
@@ -116,10 +118,10 @@ def check_constraints(valid: DataFrame) -> DataFrame:
     """One row per (ingest_seq, check) that would break a warehouse constraint."""
     blank_label = F.lit(False)
     for c in LABEL_COLUMNS:
-        blank_label = blank_label | F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        blank_label = blank_label | F.col(c).isNull() | (strip(F.col(c)) == "")
     blank_label = blank_label | F.col("year").isNull()
     checks = [
-        ("title_blank", F.col("listing_title").isNull() | (F.trim(F.col("listing_title")) == "")),
+        ("title_blank", F.col("listing_title").isNull() | (strip(F.col("listing_title")) == "")),
         ("scrape_date_missing", F.col("scrape_date").isNull()),
         ("scrape_date_before_2020", F.col("scrape_date") < F.lit("2020-01-01").cast("date")),
         ("sold_before_scrape", F.col("sold_date") < F.col("scrape_date")),

@@ -35,7 +35,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined fact rows of the load: linked ids, dimension ids and values."""
-    return warehouse_for(spark, data_dir).read("facts_batch").select(*warehouse.FACT_COLUMNS)
+    return warehouse_for(spark, data_dir).read("listing_facts").select(*warehouse.FACT_COLUMNS)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def alias_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale-day weather per (location, date), upserted into the warehouse weather table."""
     store = warehouse_for(spark, data_dir)
-    pairs = enr.sale_days(store.read("facts_batch"))
+    pairs = enr.sale_days(store.read("listing_facts"))
     obs = enr.parse_weather_responses(read_table(spark, data_dir, "weather_responses"))
     found = (enr.weather_for_sales(pairs, store.read("locations"), obs)
              .where(F.col("temperature_c").isNotNull()))
@@ -63,9 +63,16 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location and sale-date pairs still without weather after enrichment."""
     store = warehouse_for(spark, data_dir)
     weather = enrich_weather(spark, data_dir)
-    pairs = enr.sale_days(store.read("facts_batch"))
+    pairs = enr.sale_days(store.read("listing_facts"))
     missing = pairs.join(weather.select("location_id", "weather_date"),
                          ["location_id", "weather_date"], "left_anti")
     return (missing.join(store.read("locations").select("location_id", "city_name"), "location_id")
             .select("location_id", "weather_date", "city_name",
                     enr.alias_city_weather(F.col("city_name")).alias("query")))
+
+
+def weather_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location and sale-date pairs that no earlier weather run has stored yet."""
+    store = warehouse_for(spark, data_dir)
+    return enr.weather_to_look_up(enr.sale_days(store.read("listing_facts")), store.read("locations"),
+                                  read_table(spark, data_dir, "weather_history"))

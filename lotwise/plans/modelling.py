@@ -284,10 +284,11 @@ def validate_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recent_split(spark, data_dir):
     sales = analytics.days_to_sell(spark, data_dir)
     last = sales.agg(F.max("sold_date")).first()[0]
-    recent_ids = sales.where(F.col("sold_date") >= F.date_sub(F.lit(last), RECENT_DAYS)).select("listing_id")
+    is_recent = F.col("sold_date") >= F.date_sub(F.lit(last), RECENT_DAYS)
     train = _training(spark, data_dir)
-    recent = train.join(recent_ids, "listing_id", "left_semi")
-    older = train.join(recent_ids, "listing_id", "left_anti")
+    # Sales without a date are neither recent nor older.
+    recent = train.join(sales.where(is_recent).select("listing_id"), "listing_id", "left_semi")
+    older = train.join(sales.where(~is_recent).select("listing_id"), "listing_id", "left_semi")
     return older, recent
 
 

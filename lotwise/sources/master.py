@@ -128,8 +128,9 @@ def scan_listings_csv(spark: SparkSession, path: str, columns: list[str],
 
 
 def write_listings_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed, UTF-8, double-quote-escaped CSV folder."""
+    """Overwrite a headed, UTF-8, double-quote-escaped CSV folder; padded fields keep their padding."""
     (df.write.mode("overwrite")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("encoding", "UTF-8").option("emptyValue", '""')
      .csv(path))

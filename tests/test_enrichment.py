@@ -110,3 +110,17 @@ def test_apply_details(spark):
     assert (out[3].status, out[3].body_style) == ("Active", "")
     assert (out[4].status, out[4].body_style) == ("Sold", "Pending")   # sold rows are not refreshed
     assert (out[5].status, out[5].body_style) == ("Active", "SUV")     # details known: not on the worklist
+
+
+def test_weather_worklist_leaves_out_stored_days(spark):
+    from datetime import date
+    first, second = date(2024, 1, 5), date(2024, 1, 6)
+    pairs = spark.createDataFrame([(1, first), (1, second), (2, first), (3, first)], "location_id int, weather_date date")
+    places = spark.createDataFrame([(1, "CALGARY"), (2, "EDMONTON"), (3, "RED DEER")], "location_id int, city_name string")
+    stored = spark.createDataFrame([(" Calgary\t", first, None), ("EDMONTON", second, 1.0), ("RED DEER", first, 2.0),
+                                    ("RED DEER", first, 2.0), (None, first, 0.0), ("EDMONTON", None, 0.0)],
+                                   "city_name string, weather_date date, temperature_c double")
+    from lotwise.operators.enrichment import weather_to_look_up
+    found = weather_to_look_up(pairs, places, stored).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, second, "CALGARY"), (2, first, "EDMONTON")]
+    assert weather_to_look_up(pairs, places, stored.limit(0)).count() == 4

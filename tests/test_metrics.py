@@ -101,3 +101,9 @@ def test_residual_summary(spark):
     assert abs(summary.spread - math.sqrt(sum((x - mean) ** 2 for x in res) / 4)) < 1e-9
     bins = {r.bin: (r.rows, r.value) for r in out if r.kind == "bin"}
     assert bins == {1: (1, -50.0), 2: (1, 0.0), 3: (1, 50.0)}
+
+
+def test_r2_of_a_constant_target_is_null(spark):
+    from lotwise.operators.metrics import regression_metrics
+    rows = spark.createDataFrame([(0.1 + 1e8, 1.0)] * 7, "y double, p double")
+    assert regression_metrics(rows, "y", "p").first().r2 is None

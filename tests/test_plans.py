@@ -36,3 +36,10 @@ def test_detail_worklist_pushes_filters(spark, sf001):
     plan = _plan(collection.detail_worklist(spark, sf001))
     assert "PushedFilters: [IsNotNull(link)" in plan or "PushedFilters" in plan
     assert "ReadSchema: struct<ingest_seq:bigint,link:string,status:string,body_style:string>" in plan
+
+
+def test_csv_keeps_padding(spark, tmp_path):
+    from lotwise.sources.master import scan_listings_csv, write_listings_csv
+    rows = [(" padded ", "a,b"), ("\tx", 'say "y" ')]
+    write_listings_csv(spark.createDataFrame(rows, "title string, link string"), str(tmp_path / "out"))
+    assert sorted(map(tuple, scan_listings_csv(spark, str(tmp_path / "out"), ["title", "link"]).collect())) == sorted(rows)
