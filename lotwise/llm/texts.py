@@ -96,11 +96,12 @@ class WordTokens(dict):
 
     def learn(self, texts: Iterable[list[bytes]]) -> None:
         """Encode the words of these split texts that aren't known yet."""
-        new = set(chain.from_iterable(texts)).difference(self)
+        # Asked word by word: set.difference would walk through all of this cache.
+        new = {w for w in set(chain.from_iterable(texts)) if w not in self}
         if len(self) + len(new) > self.limit:
             self.clear()
             self.update(self.frequent)
-            new = set(chain.from_iterable(texts)).difference(self)
+            new = {w for w in set(chain.from_iterable(texts)) if w not in self}
         plain = [w for w in new if _SEPARATOR not in w]
         # One call for many words: a zero byte between them is a token of its own.
         mark = self._encode("\x00")
@@ -114,7 +115,7 @@ class WordTokens(dict):
             starts, data, size = [0, *(cuts + 1).tolist()], ids.tobytes(), self.type.itemsize
             ends = [*cuts.tolist(), len(ids)]
             self.update(zip(some, [data[a * size:b * size] for a, b in zip(starts, ends)]))
-        for word in new.difference(self):
+        for word in [w for w in new if w not in self]:
             self[word] = np.array(self._encode(word.decode("utf-8", "replace")), self.type).tobytes()
 
     def encode(self, texts: list[bytes | None], at_once: int = 64) -> Iterator[bytes]:
