@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 _STEP = np.uint64(0x9E3779B97F4A7C17)
-_SEPARATOR = b"\x00"
+# Punctuation that a word may end with and that is no part of a contraction or a special token.
+_PUNCTUATION = b".,;:!?#$%&*"
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
@@ -74,57 +74,62 @@ def bytes_column(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
 
 
 class WordTokens(dict):
-    """Token ids of words, as bytes, remembered per worker process.
+    """Token ids of words, as bytes, looked up once per worker process.
 
     It serves tokenizers that never join text across white space and drop the
-    white space itself, so that a text's ids are its words' ids in a row. The
-    words seen so far are kept up to ``limit``; then it starts anew from
-    ``frequent``, the words given at the start.
+    white space itself, so that a text's ids are its words' ids in a row. Up to
+    ``limit`` words are remembered; then it starts anew from ``frequent``, the
+    words given at the start.
     """
 
     def __init__(self, vocabulary: str, frequent: dict[bytes, bytes] | None = None, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(vocabulary)
         if self._encode("a b, a") != self._encode("a") + self._encode("b,") + self._encode("a"):
             raise ValueError("this tokenizer's ids depend on white space; words can't be counted one by one")
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.frequent, self.limit = frequent or {}, limit
+        self.model = self.tokenizer.model
+        self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Plain words may skip the tokenizer's normalizer and splitter where those only lower-case and part punctuation.
+        self.direct = all(self._encode(word + end) == self._letters(word.lower()) + self._encode(end)
+                          for word in ("Word", "caf\u00e9s", "unquestionably") for end in (",", "...", "!?"))
         self.update(self.frequent)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def learn(self, texts: Iterable[list[bytes]]) -> None:
-        """Encode the words of these split texts that aren't known yet."""
-        # Asked word by word: set.difference would walk through all of this cache.
-        new = {w for w in set(chain.from_iterable(texts)) if w not in self}
-        if len(self) + len(new) > self.limit:
+    def _letters(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = self.byte_letters.pre_tokenize_str(word)[0][0]
+        return [token.id for token in self.model.tokenize(word)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.limit:
             self.clear()
             self.update(self.frequent)
-            new = {w for w in set(chain.from_iterable(texts)) if w not in self}
-        plain = [w for w in new if _SEPARATOR not in w]
-        # One call for many words: a zero byte between them is a token of its own.
-        mark = self._encode("\x00")
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = np.array(self._encode(b" \x00 ".join(some).decode("utf-8", "replace")), self.type)
-            cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ids
-            if len(cuts) != len(some) - 1:
-                plain[at:at + 2000] = [b""] * len(some)
-                continue
-            starts, data, size = [0, *(cuts + 1).tolist()], ids.tobytes(), self.type.itemsize
-            ends = [*cuts.tolist(), len(ids)]
-            self.update(zip(some, [data[a * size:b * size] for a, b in zip(starts, ends)]))
-        for word in [w for w in new if w not in self]:
-            self[word] = np.array(self._encode(word.decode("utf-8", "replace")), self.type).tobytes()
-
-    def encode(self, texts: list[bytes | None], at_once: int = 64) -> Iterator[bytes]:
+        stem = word.rstrip(_PUNCTUATION).lower() if self.direct else word
+        if self.direct and stem and stem != word:
+            # "Word," has the ids of "word" and of ",".
+            text = stem.decode("utf-8", "replace")
+            if _plain(text):
+                end = word[len(stem):]
+                found = self[word] = self[stem] + self[end] if end else self[stem]
+                return found
+        text = word.decode("utf-8", "replace")
+        ids = self._letters(text) if self.direct and _plain(text) else self._encode(text)
+        found = self[word] = np.array(ids, self.type).tobytes()
+        return found
+
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The token ids of each text, as little-endian unsigned integers of ``type``."""
-        for at in range(0, len(texts), at_once):
-            split = [(text or b"").split() for text in texts[at:at + at_once]]
-            self.learn(split)
-            for words in split:
-                yield b"".join(map(self.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(self.__getitem__, (text or b"").split()))
+
+
+def _plain(text: str) -> bool:
+    """Whether ``text`` is lower-case Latin letters only, which every Unicode version treats alike."""
+    return text.isalpha() and text == text.lower() and max(text) < "\u0250"
 
 
 _workers: dict[int, WordTokens] = {}

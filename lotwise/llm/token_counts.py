@@ -26,10 +26,8 @@ def frequent_words(docs: DataFrame, vocabulary: str, *, words: int = FREQUENT_WO
     sample = docs.sample(min(1.0, documents / max(rows, 1)), seed=7)
     counts = (sample.select(F.explode(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")).alias("word"))
               .where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(words))
-    found = [row.word.encode() for row in counts.collect()]
     tokens = WordTokens(vocabulary)
-    tokens.learn([found])
-    return dict(tokens)
+    return {word: tokens[word] for word in (row.word.encode() for row in counts.collect())}
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, *, limit: int = 2048) -> DataFrame:
