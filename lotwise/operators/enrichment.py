@@ -243,6 +243,17 @@ def enrich_distances(locations: DataFrame, geocodes: DataFrame, routes: DataFram
         .alias("distance_from_calgary_km"))
 
 
+def distance_gaps(locations: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Locations without both hub distances, and whether geocoding or routing failed."""
+    found = (pick_geocode(geocodes).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+             .select(place_key(F.col("query")).alias("_key")).distinct().withColumn("_found", F.lit(True)))
+    lacking = F.col("distance_from_edmonton_km").isNull() | F.col("distance_from_calgary_km").isNull()
+    reason = F.when(F.col("_found"), F.lit("routing failed")).otherwise(F.lit("could not geocode"))
+    return (locations.where(lacking).withColumn("query", alias_city(F.col("city_name")))
+            .join(found, place_key(F.col("query")) == F.col("_key"), "left")
+            .select("location_id", "city_name", "query", reason.alias("reason")))
+
+
 def latest_observations(observations: DataFrame) -> DataFrame:
     """One observation per (place key, date): the latest fetch."""
     return (observations.groupBy(place_key(F.col("city_name")).alias("_qkey"), "weather_date")

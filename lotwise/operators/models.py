@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -143,13 +143,18 @@ def boosted_pipeline(s: Settings, numeric: list[str], categorical: list[str], la
 
 @dataclass
 class FittedPrice:
+    """A fitted pipeline, imputation included, so the saved pipeline scores raw features on its own."""
     model: PipelineModel
-    medians: dict
     kind: str
 
 
-def _prepared(medians: dict, df: DataFrame, numeric, categorical) -> DataFrame:
-    return impute_with(df, medians, numeric, categorical)
+def imputation(medians: dict, numeric: list[str], categorical: list[str]) -> SQLTransformer:
+    """The same filling as ``impute_with``, as a pipeline stage that is saved with the model."""
+    filled = [f"coalesce(cast(`{c}` AS double), cast({'NULL' if medians[c] is None else float(medians[c])!r} AS double))"
+              f" AS `{c}`" for c in numeric]
+    filled += [f"coalesce(cast(`{c}` AS string), '{UNKNOWN}') AS `{c}`" for c in categorical]
+    names = ", ".join(f"`{c}`" for c in [*numeric, *categorical])
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({names}), {', '.join(filled)} FROM __THIS__")
 
 
 def fit_price_model(train: DataFrame, kind: str, s: Settings = DEFAULT,
@@ -157,21 +162,19 @@ def fit_price_model(train: DataFrame, kind: str, s: Settings = DEFAULT,
                     categorical: list[str] = CATEGORICAL_FEATURES,
                     rounds: int | None = None) -> FittedPrice:
     """Fit 'forest' (log price) or 'boosted' (raw price) on training rows."""
-    medians = training_medians(train, numeric)
-    prepared = _prepared(medians, train, numeric, categorical).withColumn("log_price", F.log1p("price"))
+    fill = imputation(training_medians(train, numeric), numeric, categorical)
+    prepared = fill.transform(train).withColumn("log_price", F.log1p("price"))
     if kind == "forest":
         pipe = forest_pipeline(s, numeric, categorical)
     else:
         pipe = boosted_pipeline(s, numeric, categorical, "price", _max_categories(prepared, categorical),
                                 rounds=rounds)
-    return FittedPrice(pipe.fit(prepared), medians, kind)
+    return FittedPrice(PipelineModel([fill, *pipe.fit(prepared).stages]), kind)
 
 
-def predict_price(fitted: FittedPrice, df: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
-                  categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Adds ``predicted_price`` on the original price scale."""
-    prepared = _prepared(fitted.medians, df, numeric, categorical)
-    out = fitted.model.transform(prepared)
+def predict_price(fitted: FittedPrice, df: DataFrame) -> DataFrame:
+    """Adds ``predicted_price`` on the original price scale; features come back imputed."""
+    out = fitted.model.transform(df)
     pred = F.expm1("prediction") if fitted.kind == "forest" else F.col("prediction")
     keep = [c for c in df.columns]
     return out.select(*[out[c] for c in keep], pred.alias("predicted_price"))
@@ -184,27 +187,22 @@ def mean_predictions(train: DataFrame, df: DataFrame) -> DataFrame:
 
 def fit_days_model(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
     numeric = NUMERIC_FEATURES + ["price"]
-    medians = training_medians(train, numeric)
-    prepared = _prepared(medians, train, numeric, CATEGORICAL_FEATURES)
+    fill = imputation(training_medians(train, numeric), numeric, CATEGORICAL_FEATURES)
+    prepared = fill.transform(train)
     pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "days_to_sell",
                             _max_categories(prepared, CATEGORICAL_FEATURES))
-    return FittedPrice(pipe.fit(prepared.withColumn("days_to_sell", F.col("days_to_sell").cast("double"))),
-                       medians, "days")
+    fitted = pipe.fit(prepared.withColumn("days_to_sell", F.col("days_to_sell").cast("double")))
+    return FittedPrice(PipelineModel([fill, *fitted.stages]), "days")
 
 
 def fit_fast_sale(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
     numeric = NUMERIC_FEATURES + ["price"]
-    medians = training_medians(train, numeric)
-    prepared = _prepared(medians, train, numeric, CATEGORICAL_FEATURES)
+    fill = imputation(training_medians(train, numeric), numeric, CATEGORICAL_FEATURES)
+    prepared = fill.transform(train)
     pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "fast_sale",
                             _max_categories(prepared, CATEGORICAL_FEATURES), classify=True)
-    return FittedPrice(pipe.fit(prepared.withColumn("fast_sale", F.col("fast_sale").cast("double"))),
-                       medians, "fast")
-
-
-def score_with(fitted: FittedPrice, df: DataFrame, numeric: list[str]) -> DataFrame:
-    prepared = _prepared(fitted.medians, df, numeric, CATEGORICAL_FEATURES)
-    return fitted.model.transform(prepared)
+    fitted = pipe.fit(prepared.withColumn("fast_sale", F.col("fast_sale").cast("double")))
+    return FittedPrice(PipelineModel([fill, *fitted.stages]), "fast")
 
 
 # ---- cross-validation ------------------------------------------------------------
@@ -238,11 +236,11 @@ def cross_validate(folded: DataFrame | dict, models: list[str], s: Settings = DE
             fitted = None
         else:
             fitted = fit_price_model(train, model, s, numeric, categorical, rounds)
-            scored = predict_price(fitted, test, numeric, categorical)
+            scored = predict_price(fitted, test)
         rows = [(group,) + tuple(r) for r in _fold_metrics(scored, model, f).collect()]
         if train_metrics:
             tr = (mean_predictions(train, train) if fitted is None
-                  else predict_price(fitted, train, numeric, categorical))
+                  else predict_price(fitted, train))
             train_r2 = regression_metrics(tr, "price", "predicted_price").first()["r2"]
             return [r + (train_r2,) for r in rows]
         return rows
@@ -264,7 +262,7 @@ def feature_importance(fitted: FittedPrice, numeric: list[str] = NUMERIC_FEATURE
     imp = learner.featureImportances.toArray()
     names = list(numeric) + list(categorical)
     if fitted.kind == "forest":
-        enc_model = fitted.model.stages[len(categorical)]
+        enc_model = fitted.model.stages[1 + len(categorical)]
         sizes = enc_model.categorySizes
         slots = list(numeric)
         for c, n in zip(categorical, sizes):

@@ -12,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.session import broadcast_if_small
+
 YEAR_RANGE = (1990, 2025)
 KM_RANGE = (0, 500_000)
+# Colours are offered with or without the word EXTERIOR.
+COLOURS = ["WHITE", "BLACK", "SILVER", "GREY", "BLUE", "RED", "BROWN", "BEIGE", "BURGUNDY", "GOLD", "GREEN", "OFF-WHITE",
+           "ORANGE", "OTHER", "PURPLE", "TAN", "TEAL", "YELLOW", "UNKNOWN"]
 # The fixed choices the quote form offers for each category.
 FORM_CHOICES = {
     "condition": ["USED", "DAMAGED", "LEASE TAKEOVER", "SALVAGE"],
     "transmission": ["AUTOMATIC", "MANUAL", "SEMI-AUTOMATIC", "OTHER", "UNKNOWN"],
-    "drivetrain": ["ALL-WHEEL DRIVE (AWD)", "4 X 4", "FRONT-WHEEL DRIVE (FWD)",
+    "drivetrain": ["ALL-WHEEL DRIVE (AWD)", "FOUR-WHEEL DRIVE (4WD)", "4 X 4", "FRONT-WHEEL DRIVE (FWD)",
                    "REAR-WHEEL DRIVE (RWD)", "OTHER", "UNKNOWN"],
     "body_style": ["SUV, CROSSOVER", "SEDAN", "PICKUP TRUCK", "HATCHBACK",
                    "MINIVAN, VAN", "COUPE (2 DOOR)", "WAGON", "CONVERTIBLE", "OTHER"],
-    "colour": ["WHITE EXTERIOR", "BLACK EXTERIOR", "SILVER EXTERIOR", "GREY EXTERIOR",
-               "BLUE EXTERIOR", "RED EXTERIOR", "BROWN EXTERIOR", "BEIGE EXTERIOR",
-               "BURGUNDY EXTERIOR", "GOLD EXTERIOR", "GREEN EXTERIOR", "OFF-WHITE EXTERIOR",
-               "ORANGE EXTERIOR", "OTHER EXTERIOR", "PURPLE EXTERIOR", "TAN EXTERIOR",
-               "TEAL EXTERIOR", "YELLOW EXTERIOR", "UNKNOWN"],
+    "colour": COLOURS + [f"{colour} EXTERIOR" for colour in COLOURS],
     "seats": ["5 SEATS", "7 SEATS", "4 SEATS", "6 SEATS", "8 SEATS",
               "2 SEATS", "3 SEATS", "OTHER SEATS", "UNKNOWN"],
 }
@@ -44,8 +45,8 @@ def validate_quote_requests(requests: DataFrame, vocabulary: DataFrame | None =
     if vocabulary is not None:
         models = vocabulary.select(F.col("base_model").alias("_m")).distinct().withColumn("_mk", F.lit(True))
         trims = vocabulary.select(F.col("trim").alias("_t")).distinct().withColumn("_tk", F.lit(True))
-        rows = (rows.join(models, F.col("base_model") == F.col("_m"), "left")
-                .join(trims, F.col("trim") == F.col("_t"), "left"))
+        rows = (rows.join(broadcast_if_small(models), F.col("base_model") == F.col("_m"), "left")
+                .join(broadcast_if_small(trims), F.col("trim") == F.col("_t"), "left"))
         known_model = F.coalesce(F.col("_mk"), F.lit(False))
         known_trim = F.coalesce(F.col("_tk"), F.lit(False))
     checks = [

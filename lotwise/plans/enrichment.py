@@ -34,6 +34,11 @@ def decode_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
                     "observations"))
 
 
+def distance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse locations that enrichment left without road distances, with the reason."""
+    return enr.distance_gaps(_locations(spark, data_dir), read_table(spark, data_dir, "geocode_responses"))
+
+
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_for(spark, data_dir).read("locations")
 

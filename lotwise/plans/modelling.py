@@ -12,7 +12,8 @@ from lotwise.operators import metrics, models, profiling
 from lotwise.operators import enrichment as enr
 from lotwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, unknown_flags
 from lotwise.plans import analytics
-from lotwise.session import materialize, read_table, run_folder
+from lotwise.plans.warehouse_store import WarehouseStore
+from lotwise.session import broadcast_if_small, materialize, read_table, run_folder, stable_folder
 
 SETTINGS = models.DEFAULT
 RECENT_DAYS = 30
@@ -66,8 +67,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     long = req.select("request_id", F.inline(F.array(*[
         F.struct(F.lit(r).alias("feature"), F.lit(t).alias("train_col"), F.col(r).cast("string").alias("value"))
         for r, t in REQUEST_FEATURES.items()])))
-    return (long.join(widths, "train_col", "left")
-            .join(numbered.drop("width"), ["train_col", "value"], "left")
+    return (long.join(broadcast_if_small(widths), "train_col", "left")
+            .join(broadcast_if_small(numbered.drop("width")), ["train_col", "value"], "left")
             .select("request_id", "feature", "slot", F.coalesce("width", F.lit(0)).cast("int").alias("width")))
 
 
@@ -90,7 +91,6 @@ def target_encode(spark: SparkSession, data_dir: str, smoothing: float = 20.0) -
                      (F.col("ts") - F.col("s")).alias("os"), (F.col("tn") - F.col("n")).alias("on"),
                      ((F.lit(all_s) - F.col("fs")) / (F.lit(all_n) - F.col("fn"))).alias("prior")))
     enc = (F.col("os") + F.lit(smoothing) * F.col("prior")) / (F.col("on") + F.lit(smoothing))
-    from lotwise.session import broadcast_if_small
     return (long.join(broadcast_if_small(stats), ["feature", "value", "fold"], "left")
             .select("listing_id", "fold", "feature", "value", enc.alias("encoded")))
 
@@ -111,21 +111,47 @@ def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_price(fitted, test).select("listing_id", "price", "predicted_price")
 
 
-def _saved_boosted(spark, data_dir):
-    """Boosted price model fitted on the holdout training rows, saved and reloaded."""
-    train, test = _holdout(spark, data_dir)
-    fitted = models.fit_price_model(train, "boosted", SETTINGS)
+def _saved_models(spark, data_dir) -> WarehouseStore:
+    return WarehouseStore(spark, stable_folder(spark, "models", data_dir))
+
+
+def _fit_and_save(spark, data_dir) -> None:
+    """Fit the boosted price model on the holdout training rows and save it.
+
+    Quotes use the new model once it is written whole; a run that fails before
+    leaves the old one in place.
+    """
+    train, _ = _holdout(spark, data_dir)
     folder = run_folder(spark, "price_model")
-    fitted.model.write().overwrite().save(folder)
-    reloaded = models.FittedPrice(PipelineModel.load(folder), fitted.medians, "boosted")
-    return reloaded, train, test, folder
+    models.fit_price_model(train, "boosted", SETTINGS).model.save(folder)
+    _saved_models(spark, data_dir).replace("price_model", spark.createDataFrame([(folder,)], "folder string"))
+
+
+def saved_price_model(spark: SparkSession, data_dir: str) -> models.FittedPrice:
+    """The saved boosted price model; trained first if there is none yet."""
+    if not _saved_models(spark, data_dir).exists("price_model"):
+        _fit_and_save(spark, data_dir)
+    folder = _saved_models(spark, data_dir).read("price_model").first().folder
+    return models.FittedPrice(PipelineModel.load(folder), "boosted")
 
 
 def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted, _, test, _ = _saved_boosted(spark, data_dir)
+    fitted = saved_price_model(spark, data_dir)
+    _, test = _holdout(spark, data_dir)
     return models.predict_price(fitted, test).select("listing_id", "price", "predicted_price")
 
 
+def value_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking price of every listing on the market against the saved model's market price."""
+    active = (analytics.features(spark, data_dir).where(F.col("status_label").isin("ACTIVE", "ACTIVE_REPOST"))
+              .withColumn("_model", F.col("base_model")).withColumn("_year", F.col("year")))
+    asking, market = F.col("price_cad").cast("double"), F.round("predicted_price", 2)
+    valued = models.predict_price(saved_price_model(spark, data_dir), active).select(
+        "listing_id", F.col("_model").alias("base_model"), F.col("_year").alias("year"), asking.alias("asking_price"),
+        market.alias("market_price"), (asking - market).alias("difference"))
+    return materialize(valued, run_folder(spark, "valuations"))
+
+
 def _labelled_split(spark, data_dir, stratified: bool):
     labelled = materialize(analytics.fast_sale_label(spark, data_dir), run_folder(spark, "sale_rows"))
     if stratified:
@@ -138,14 +164,14 @@ def _labelled_split(spark, data_dir, stratified: bool):
 def boosted_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _labelled_split(spark, data_dir, stratified=False)
     fitted = models.fit_days_model(train, SETTINGS)
-    scored = models.score_with(fitted, test, NUMERIC_FEATURES + ["price"])
+    scored = fitted.model.transform(test)
     return scored.select("listing_id", "days_to_sell", F.col("prediction").alias("predicted_days"))
 
 
 def _fast_sale_scores(spark, data_dir) -> DataFrame:
     train, test = _labelled_split(spark, data_dir, stratified=True)
     fitted = models.fit_fast_sale(train, SETTINGS)
-    scored = models.score_with(fitted, test, NUMERIC_FEATURES + ["price"])
+    scored = fitted.model.transform(test)
     prob = models.probability_of_one()
     return scored.select("listing_id", "fast_sale", (prob > 0.5).cast("int").alias("predicted_class"),
                          prob.alias("probability"))
@@ -201,8 +227,7 @@ def learning_curve(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFr
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = _holdout(spark, data_dir)
-    fitted = models.fit_price_model(train, "boosted", SETTINGS)
+    fitted = saved_price_model(spark, data_dir)
     imp = sorted(models.feature_importance(fitted), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(imp)],
                                  "feature string, importance double, rank int")
@@ -215,8 +240,9 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "training_report")
     cv.write.mode("overwrite").parquet(f"{folder}/fold_metrics")
     summary = metrics.fold_summary(spark.read.parquet(f"{folder}/fold_metrics")).where(F.col("model") == "boosted")
-    fitted, _, test, _ = _saved_boosted(spark, data_dir)
-    scored = models.predict_price(fitted, test)
+    _fit_and_save(spark, data_dir)
+    _, test = _holdout(spark, data_dir)
+    scored = models.predict_price(saved_price_model(spark, data_dir), test)
     hold = metrics.regression_metrics(scored, "price", "predicted_price")
     hold_long = hold.select(F.inline(F.array(*[
         F.struct(F.lit("holdout").alias("scope"), F.lit(m).alias("metric"), F.col(m).alias("value"))
@@ -246,14 +272,15 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market price and hub distances for every quote request, or an error."""
-    fitted, _, _, folder = _saved_boosted(spark, data_dir)
-    model = PipelineModel.load(folder)
     requests = read_table(spark, data_dir, "quote_requests")
     located = requests.withColumn("query", enr.alias_city(F.col("city_name")))
-    dist = enr.hub_distances(located, read_table(spark, data_dir, "geocode_responses"),
-                             read_table(spark, data_dir, "route_responses"), same_point_is_zero=False)
+    # Distances are worked out once per place: a third of all requests may name the same city.
+    places = enr.hub_distances(located.select("query").distinct(), read_table(spark, data_dir, "geocode_responses"),
+                               read_table(spark, data_dir, "route_responses"), same_point_is_zero=False)
+    places = materialize(places, run_folder(spark, "quoted_places"))
+    dist = located.join(broadcast_if_small(places), "query", "left")
     err = (F.when(F.col("city_name").isNull(), F.lit("city required"))
-           .when(~F.col("_place_found"), F.lit("city not found"))
+           .when(~F.coalesce("_place_found", F.lit(False)), F.lit("city not found"))
            .when(F.col("distance_from_edmonton_km").isNull() | F.col("distance_from_calgary_km").isNull(),
                  F.lit("distance unavailable")))
     rows = dist.withColumn("error", err)
@@ -261,7 +288,7 @@ def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
                         "distance_from_calgary_km",
                         *[F.col(r).alias(t) for r, t in REQUEST_FEATURES.items() if r != t],
                         "base_model", "trim", "city_name", "body_style", "colour")
-    scored = models.predict_price(models.FittedPrice(model, fitted.medians, "boosted"), feats)
+    scored = models.predict_price(saved_price_model(spark, data_dir), feats)
     quotes = scored.select(
         "request_id", F.when(F.col("error").isNull(), F.round("predicted_price", 2)).alias("predicted_price"),
         "distance_from_edmonton_km", "distance_from_calgary_km", "error")
@@ -315,7 +342,6 @@ def drift_unseen_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = analytics.features(spark, data_dir)
     active = feats.where(F.col("status_label").isin("ACTIVE", "ACTIVE_REPOST"))
     seen = _training(spark, data_dir).select("base_model").distinct()
-    from lotwise.session import broadcast_if_small
     return active.join(broadcast_if_small(seen), "base_model", "left_anti").select("listing_id", "base_model")
 
 
@@ -344,3 +370,20 @@ def drift_year_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n, m, d, p, p is not None and p < 0.05)],
                                  "older_rows bigint, recent_rows bigint, statistic double, "
                                  "p_value double, retrain boolean")
+
+
+def monitor_price_model(spark: SparkSession, data_dir: str, residual_limit: float = 2000.0,
+                        r2_floor: float = 0.70, p_floor: float = 0.05) -> DataFrame:
+    """The four drift signals of the price model; it is trained anew when one of them fires."""
+    scored = materialize(_recent_scored(spark, data_dir), run_folder(spark, "recent_scores"))
+    residual = scored.agg(F.avg(F.col("price") - F.col("predicted_price"))).first()[0]
+    r2 = metrics.regression_metrics(scored, "price", "predicted_price").first()["r2"]
+    unseen = float(drift_unseen_models(spark, data_dir).select("base_model").distinct().count())
+    p_value = drift_year_ks(spark, data_dir).first()["p_value"]
+    signals = [("mean_residual", residual, residual_limit, residual is not None and abs(residual) > residual_limit),
+               ("recent_r2", r2, r2_floor, r2 is not None and r2 < r2_floor),
+               ("unseen_models", unseen, 0.0, unseen > 0),
+               ("year_shift", p_value, p_floor, p_value is not None and p_value < p_floor)]
+    if any(fired for *_, fired in signals):
+        train_price_model(spark, data_dir)
+    return spark.createDataFrame(signals, "signal string, value double, threshold double, fired boolean")

@@ -53,6 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a storage that can't be asked raises instead of answering no."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)

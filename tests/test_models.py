@@ -56,7 +56,7 @@ def test_boosted_beats_baseline_and_reloads(spark, tmp_path):
     base = metrics.regression_metrics(models.mean_predictions(train, test), "price", "predicted_price").first().r2
     assert r2 > 0.8 and r2 > base
     fitted.model.write().overwrite().save(str(tmp_path / "m"))
-    reloaded = models.FittedPrice(PipelineModel.load(str(tmp_path / "m")), fitted.medians, "boosted")
+    reloaded = models.FittedPrice(PipelineModel.load(str(tmp_path / "m")), "boosted")
     a = {r.listing_id: r.predicted_price for r in scored.collect()}
     b = {r.listing_id: r.predicted_price for r in models.predict_price(reloaded, test).collect()}
     assert a == b
