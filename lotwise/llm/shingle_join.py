@@ -31,6 +31,8 @@ SHORT_LIST = 8
 # Members of longer lists are compared in blocks of so many, spread over so many tasks.
 BLOCK_SETS = 1_000
 BLOCK_BUCKETS = 200
+# 64-bit parts of sketches that are compared in one step.
+SLOTS_AT_ONCE = 1_000_000
 
 
 class Band(NamedTuple):
@@ -202,86 +204,143 @@ def least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The pairs whose sets are similar enough: by sketch first, then shingle by shingle."""
+def near_sketches(asked: list[bytes], held: list[bytes], limits: np.ndarray) -> np.ndarray:
+    """Which sketch of ``asked`` differs from which of ``held`` in no more slots than ``limits`` says."""
+    near = np.zeros(limits.shape, bool)
+    rows, columns = np.array([len(x) for x in asked]), np.array([len(x) for x in held])
+    for length in np.unique(rows):
+        a = np.flatnonzero(rows == length)
+        mine = np.frombuffer(b"".join(asked[i] for i in a), np.uint64).reshape(len(a), -1)
+        for other in np.unique(columns):
+            h = np.flatnonzero(columns == other)
+            if not (limits[np.ix_(a, h)] >= 0).any():
+                continue
+            theirs = np.frombuffer(b"".join(held[i] for i in h), np.uint64).reshape(len(h), -1)
+            width = min(length, other) // 8
+            x = np.bitwise_xor.reduce(mine.reshape(len(a), -1, width), axis=1)
+            y = np.bitwise_xor.reduce(theirs.reshape(len(h), -1, width), axis=1)
+            step = max(1, SLOTS_AT_ONCE // y.size)
+            for at in range(0, len(a), step):
+                differ = np.bitwise_count(x[at:at + step, None] ^ y[None]).sum(axis=2, dtype=np.int64)
+                near[np.ix_(a[at:at + step], h)] = differ <= limits[np.ix_(a[at:at + step], h)]
+    return near
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the given columns of both their sets."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar enough by size and sketch."""
     def screen(batches):
         for batch in batches:
             columns = (batch.column(i).to_pylist() for i in range(2, 6))
             keep = [least_difference(x, y) * (100 + percent) <= (n + m) * (100 - percent) for n, m, x, y in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return (_with_sets(pairs, sets, "n", "sketch").where(fits).select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+            .mapInArrow(screen, "a long, b long"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough, shingle by shingle."""
     def compare(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(bytes_column(batch, "left"), bytes_column(batch, "right")):
+            for x, y in zip(bytes_column(batch, "items_a"), bytes_column(batch, "items_b")):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-        return pairs
-
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    near = materialize(both(pairs, sets, "n", "sketch").where(fits).select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-                       .mapInArrow(screen, "a long, b long"), f"{folder}-near")
-    wanted = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
-    return (both(near, sets.join(broadcast_if_small(wanted), "key", "left_semi"), "items")
-            .select("a", "b", F.col("items_a").alias("left"), F.col("items_b").alias("right"))
-            .mapInArrow(compare, "a long, b long"))
+    return _with_sets(pairs, sets, "items").select("a", "b", "items_a", "items_b").mapInArrow(compare, "a long, b long")
 
 
-def _unconnected(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members of long lists that the links so far leave in different components.
+def _outsiders(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the long lists that the links so far leave in different components.
 
-    Each list has a main component, its most frequent. Lists with the same one
-    are taken together; every member outside it is compared with all members, in
-    blocks of bounded size. Only similar pairs become rows, one for each member
-    and component.
+    Each list has a ``main`` component, its most frequent. Lists with the same
+    one are taken together.
     """
     labelled = (lists.join(groups, lists.key == groups.node, "left")
                 .select("list", "key", F.coalesce("component", "key").alias("component")))
     mains = (labelled.groupBy("list", "component").count().groupBy("list")
              .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
              .where("parts > 1").select("list", F.col("top.component").alias("main")))
-    members = labelled.join(mains, "list").select("main", "key", "component").distinct()
+    return labelled.join(mains, "list").select("main", "key", "component").distinct()
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame, column: str, compare, shape: str) -> DataFrame:
+    """``compare`` every member outside its main component with all members, block by block.
+
+    It gets a block's columns ``main``, ``key``, ``n``, ``component`` and ``column``
+    as a dictionary of arrays, those that ask after the first ``middle`` rows,
+    and returns a list of rows.
+    """
     blocks = members.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    placed = members.join(blocks, "main").join(sets.select("key", "n", "items"), "key")
+    placed = members.join(blocks, "main").join(sets.select("key", "n", column), "key")
     held = placed.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).withColumn("asks", F.lit(False))
     asked = (placed.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("asks", F.lit(True)))
+    names = ["main", "key", "n", "component", column]
+    width = shape.count(",") + 1
 
-    def compare(table):
+    def meet(table):
         table = table.sort_by([("main", "ascending"), ("block", "ascending"), ("asks", "ascending"), ("key", "ascending")])
-        main, block, asks, keys, sizes, own = (table.column(c).to_numpy() for c in ("main", "block", "asks", "key", "n", "component"))
-        items, found = table.column("items").to_pylist(), []
+        main, block, asks = (table.column(c).to_numpy() for c in ("main", "block", "asks"))
         starts = np.flatnonzero(np.append(True, (main[1:] != main[:-1]) | (block[1:] != block[:-1])))
-        for start, end in zip(starts, [*starts[1:], len(keys)]):
-            middle = start + int((~asks[start:end]).sum())
-            if middle == start:
-                continue
-            held = np.frombuffer(b"".join(items[start:middle]), np.uint64)
-            order = np.argsort(held)
-            ranked, owner = held[order], np.repeat(np.arange(middle - start), sizes[start:middle])[order]
-            for row in range(middle, end):
-                mine = np.frombuffer(items[row], np.uint64)
-                low, high = np.searchsorted(ranked, mine, "left"), np.searchsorted(ranked, mine, "right")
-                spans = high - low
-                at = np.repeat(low - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-                shared = np.bincount(owner[at], minlength=middle - start)
-                similar = ((100 * shared >= percent * (len(mine) + sizes[start:middle] - shared))
-                           & (own[start:middle] != own[row]))
-                _, first = np.unique(own[start:middle][similar], return_index=True)
-                found += [(keys[row], other) for other in keys[start:middle][similar][first]]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    shape = ["main", "block", "asks", "key", "n", "component", "items"]
-    return (held.select(*shape).union(asked.select(*shape))
+        found = []
+        for start, end in zip(starts, [*starts[1:], len(main)]):
+            middle = int((~asks[start:end]).sum())
+            if 0 < middle < end - start:
+                part = table.slice(start, end - start)
+                rows = {c: part.column(c).to_pylist() if c == column else part.column(c).to_numpy() for c in names}
+                found += compare(rows, middle)
+        rows = np.array(found, np.int64).reshape(-1, width)
+        return pa.table({part.split()[0]: rows[:, i] for i, part in enumerate(shape.split(", "))})
+
+    return (held.select(*names, "block", "asks").union(asked.select(*names, "block", "asks"))
             .groupBy(F.pmod(F.xxhash64("main", "block"), F.lit(BLOCK_BUCKETS)).alias("bucket"))
-            .applyInArrow(compare, "a long, b long"))
+            .applyInArrow(meet, shape))
+
+
+def _near_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members whose sketches allow that they are similar to one of another component."""
+    def compare(rows, middle):
+        sizes, own, sketches = rows["n"], rows["component"], rows["sketch"]
+        n, m = sizes[middle:, None], sizes[None, :middle]
+        possible = (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent) & (own[middle:, None] != own[None, :middle])
+        near = near_sketches(sketches[middle:], sketches[:middle],
+                             np.where(possible, (n + m) * (100 - percent) // (100 + percent), -1))
+        kept = np.flatnonzero(np.append(near.any(axis=0), near.any(axis=1)))
+        return list(zip(rows["main"][kept], rows["key"][kept], own[kept]))
+
+    return _in_blocks(members, sets, "sketch", compare, "main long, key long, component long").distinct()
+
+
+def _unconnected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different components, one for each member and component in a block."""
+    def compare(rows, middle):
+        keys, sizes, own, items = rows["key"], rows["n"], rows["component"], rows["items"]
+        held, found = np.frombuffer(b"".join(items[:middle]), np.uint64), []
+        order = np.argsort(held)
+        ranked, owner = held[order], np.repeat(np.arange(middle), sizes[:middle])[order]
+        for row in range(middle, len(keys)):
+            mine = np.frombuffer(items[row], np.uint64)
+            low, high = np.searchsorted(ranked, mine, "left"), np.searchsorted(ranked, mine, "right")
+            spans = high - low
+            at = np.repeat(low - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
+            shared = np.bincount(owner[at], minlength=middle)
+            similar = (100 * shared >= percent * (len(mine) + sizes[:middle] - shared)) & (own[:middle] != own[row])
+            _, first = np.unique(own[:middle][similar], return_index=True)
+            found += [(keys[row], other) for other in keys[:middle][similar][first]]
+        return found
+
+    return _in_blocks(members, sets, "items", compare, "a long, b long")
 
 
 def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -297,7 +356,9 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets count as one throughout, however many documents have them. Index
     lists of many different sets are first compared with their first member;
-    what these links leave unconnected is then compared block by block.
+    what these links leave unconnected is then compared block by block. Small
+    sketches of the sets meet first, and only sets that may be similar follow
+    them with all their shingles.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "shingle-join")
@@ -308,10 +369,12 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
             sets = [shingles(t, words) for t in bytes_column(batch, "text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
+                 pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "key", "sketch"])
 
     measured = materialize(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                           .mapInArrow(measure, "doc_id long, n_shingles long, key long"), f"{folder}/documents")
+                           .mapInArrow(measure, "doc_id long, n_shingles long, key long, sketch binary"), f"{folder}/documents")
     buckets = max(16, round(text_bytes(docs) / BUCKET_BYTES))
     met = materialize(_index(docs, words, percent, buckets, measured.count()), f"{folder}/met")
     pairs = materialize(met.where("list is null").select("a", "b").distinct(), f"{folder}/pairs")
@@ -319,27 +382,36 @@ def join_similar(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataF
 
     # One document of each set that takes part lends its text.
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(lists.select("key")).distinct()
-    lenders = (measured.where("key is not null and doc_id is not null").join(wanted, "key", "left_semi")
-               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
+    sets = materialize(measured.where("key is not null and doc_id is not null")
+                       .join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key")
+                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
+                       f"{folder}/sets")
 
     def collect(batches):
         for batch in batches:
-            sets = [shingles(t, words) for t in bytes_column(batch, "text")]
+            found = [shingles(t, words) for t in bytes_column(batch, "text")]
             table = pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["key", "n", "sketch", "items"])
-            yield table.filter(pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(sets, batch.column(0).to_pylist())],
+                [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+                ["key", "n", "items"])
+            yield table.filter(pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(found, batch.column(0).to_pylist())],
                                         pa.bool_()))
 
-    sets = materialize(docs.join(broadcast_if_small(lenders), "doc_id").select("key", F.col("text").cast("binary").alias("text"))
-                       .mapInArrow(collect, "key long, n long, sketch binary, items binary"), f"{folder}/sets")
-    links = materialize(_similar(pairs, sets, percent, f"{folder}/pairs"), f"{folder}/links")
+    def whole_sets(keys: DataFrame, name: str) -> DataFrame:
+        lenders = sets.join(broadcast_if_small(keys.distinct()), "key", "left_semi").select("key", "doc_id")
+        return materialize(docs.join(broadcast_if_small(lenders), "doc_id").select("key", F.col("text").cast("binary").alias("text"))
+                           .mapInArrow(collect, "key long, n long, items binary"), f"{folder}/{name}")
+
+    near = materialize(_near(pairs, sets, percent), f"{folder}/near")
+    links = materialize(_similar(near, whole_sets(near.select(F.col("a").alias("key")).union(near.select("b")), "near-sets"),
+                                 percent), f"{folder}/links")
     groups = connected_components(links)
 
-    more = materialize(_unconnected(lists, groups, sets, percent), f"{folder}/more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    outsiders = materialize(_near_outsiders(_outsiders(lists, groups), sets, percent), f"{folder}/outsiders")
+    if not outsiders.isEmpty():
+        more = materialize(_unconnected(outsiders, whole_sets(outsiders.select("key"), "outsider-sets"), percent),
+                           f"{folder}/more-links")
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
 
     # Components are named by their smallest document.
     named = measured.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from lotwise.llm import shingle_join
-from lotwise.llm.shingle_join import index_entries, join_similar, least_difference, parity_sketch, size_bands
+from lotwise.llm.shingle_join import (index_entries, join_similar, least_difference, near_sketches, parity_sketch,
+                                      size_bands)
 
 
 def sets_of(text, words):
@@ -44,6 +45,7 @@ def variants(rng, count):
 @pytest.mark.parametrize("words,percent,short", [(4, 85, 8), (5, 80, 2)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, words, percent, short):
     monkeypatch.setattr(shingle_join, "SHORT_LIST", short)
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 5 * short)
     rng = random.Random(3)
     rows = list(enumerate(variants(rng, 250)))
     rows += [(900, None), (901, ""), (902, " \n\t"), (903, "One TWO three"), (904, "one two\nthree"), (905, "É b"),
@@ -76,5 +78,15 @@ def test_sketches_never_overstate_a_difference():
             assert found >= len(np.setxor1d(x, other)) // 5
 
 
+def test_sketches_compared_together_equal_one_by_one():
+    rng = np.random.default_rng(4)
+    items = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sketches = [parity_sketch(items[:size]) for size in (1, 250, 260, 300, 520, 1000, 3000)]
+    limits = rng.integers(-1, 400, (len(sketches), len(sketches)))
+    found = near_sketches(sketches, sketches, limits)
+    assert found.tolist() == [[least_difference(x, y) <= limits[i, j] for j, y in enumerate(sketches)]
+                              for i, x in enumerate(sketches)]
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
