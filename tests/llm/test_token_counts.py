@@ -17,5 +17,5 @@ def test_counts_equal_the_tokenizer(documents, vocabulary, odd_texts):
 def test_a_full_cache_starts_anew(vocabulary):
     tokens, tokenizer = WordTokens(vocabulary, limit=3), Tokenizer.from_str(vocabulary)
     texts = [b"one two three", b"four five one", b"six seven eight nine ten"]
-    found = [len(x) // 2 for x in tokens.encode(texts, at_once=1)]
+    found = [len(x) // 2 for x in tokens.encode(texts)]
     assert found == [len(tokenizer.encode(t.decode(), add_special_tokens=False).ids) for t in texts]
