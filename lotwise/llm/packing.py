@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.texts import WordTokens, bytes_column, text_bytes, worker_tokens
+from lotwise.llm.texts import WordTokens, bytes_column, release_tokens, text_bytes, worker_tokens
 
 WINDOW = 4096
 SHARD_BYTES = 8_000_000
@@ -138,6 +138,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, end_id: int = 2, window:
                 [batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["doc_id", "place", "ids"])
 
     def pack(key, group):
+        release_tokens()
         return pack_shard(key[0].as_py(), group, kind, window)
 
     encoded = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("place"),

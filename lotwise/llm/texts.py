@@ -144,6 +144,13 @@ def worker_tokens(vocabulary: str, frequent: dict[bytes, bytes] | None = None) -
     return _workers[key]
 
 
+def release_tokens() -> None:
+    """Give back the memory of this worker process's ``WordTokens``, before a task that needs none."""
+    if _workers:
+        _workers.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def read_vocabulary(path: str) -> str:
     """A tokenizer's JSON description, read on the driver and sent to the tasks."""
     with open(path, encoding="utf-8") as file:
