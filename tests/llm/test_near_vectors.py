@@ -38,6 +38,27 @@ def test_finds_the_links_of_comparing_all(spark, monkeypatch):
     assert sum(f == e for f, e in zip(found, expected)) >= 0.98 * len(rows)
 
 
+def test_tight_groups_that_fill_each_others_lists_are_linked(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 32))
+    one, other = np.eye(32)[0], 0.93 * np.eye(32)[0] + np.sqrt(1 - 0.93 ** 2) * np.eye(32)[1]
+    vectors[:20] = one + 0.005 * rng.normal(size=(20, 32))
+    vectors[20:40] = other + 0.005 * rng.normal(size=(20, 32))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == by_hand(rows)
+
+
+def test_audit_sees_a_missed_pair_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    units = np.vstack([np.eye(8)[0] + 0.001 * rng.normal(size=(200, 8)), np.eye(8)[[1, 1]]])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    rows = [(i, bytearray(v.tobytes()), 0 if i < 200 else i) for i, v in enumerate(units)]
+    recall, missed = near_vectors._audit(spark.createDataFrame(rows, "id long, unit binary, component long"), 202, 0.9, 0)
+    assert recall < 0.5
+    assert sorted(map(tuple, missed.collect())) == [(200, 201), (201, 200)]
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [1.0, 0.1])]
     found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
