@@ -1,8 +1,8 @@
 """Document quality as perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model. Frequent words
-count as themselves, all others by their shape (capitals, digits, symbols), so
-its tables stay small next to the text. Interpolation is stored as corrections
+The model is an interpolated modified Kneser-Ney trigram model. Every word that
+trusted text uses a few times counts as itself, all others by their shape
+(capitals, digits, symbols). Interpolation is stored as corrections
 that add up: a document's log-probability is the sum of one value for each of
 its words, word pairs and triples. The most used values travel to every task;
 the others stay in shards, which documents' remaining n-grams join.
@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.scatter import gather, scatter
-from lotwise.llm.texts import bytes_column
+from lotwise.llm.texts import bytes_column, mix
 from lotwise.session import broadcast_if_small, materialize, run_folder
 
-VOCABULARY_WORDS = 1_000
+# Words used less often in trusted text count by their shape.
 LEAST_USES = 5
 # The most used corrections that every task holds.
 FREQUENT_NGRAMS = 262_144
@@ -65,29 +65,36 @@ class WordIds(dict):
 
 
 def ngrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs and all triples of neighbours, each as one number."""
-    pairs = ids[:-1] << 16 | ids[1:]
-    return pairs, pairs[:-1] << 16 | ids[2:]
+    """All pairs and all triples of neighbours, each as one number: a pair as its two ids, a triple as a negative hash."""
+    pairs = ids[:-1] << 32 | ids[1:]
+    triples = mix(mix(pairs[:-1].astype(np.uint64)) ^ ids[2:].astype(np.uint64)) | np.uint64(1 << 63)
+    return pairs, triples.view(np.int64)
 
 
-def frequent_words(docs: DataFrame, words: int = VOCABULARY_WORDS) -> list[bytes]:
-    """The most frequent words of all texts."""
+def frequent_words(docs: DataFrame) -> list[bytes]:
+    """All words that the texts use at least ``LEAST_USES`` times, most frequent first."""
     counts = (docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-              .groupBy("word").count().where(F.col("count") >= LEAST_USES).orderBy(F.desc("count"), "word").limit(words))
-    return [row.word.encode() for row in counts.collect()]
+              .groupBy("word").count().where(F.col("count") >= LEAST_USES).orderBy(F.desc("count"), "word"))
+    return counts.select(F.col("word").cast("binary")).toArrow().column("word").to_pylist()
 
 
 def count_triples(docs: DataFrame, words: list[bytes]) -> DataFrame:
-    """``gram`` and ``n`` of every word triple; each batch sends a triple once."""
+    """``gram``, ``context`` (its first pair), ``last`` word and ``n`` of every word triple; each batch sends a triple once."""
     def count(batches):
         ids = WordIds(words)
         for batch in batches:
-            found = [ngrams(ids.sequence(text))[1] for text in bytes_column(batch, "text") if text and text.split()]
-            grams, times = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times, pa.int64())], ["gram", "n"])
+            found = [ids.sequence(text) for text in bytes_column(batch, "text") if text and text.split()]
+            if not found:
+                continue
+            pairs, triples = zip(*map(ngrams, found))
+            grams, first, times = np.unique(np.concatenate(triples), return_index=True, return_counts=True)
+            contexts, last = np.concatenate([p[:-1] for p in pairs]), np.concatenate([s[2:] for s in found])
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(contexts[first]), pa.array(last[first]),
+                                              pa.array(times, pa.int64())], ["gram", "context", "last", "n"])
 
-    return (docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col("text").cast("binary").alias("text"))
+            .mapInArrow(count, "gram long, context long, last long, n long")
+            .groupBy("gram").agg(F.min("context").alias("context"), F.min("last").alias("last"), F.sum("n").alias("n")))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -109,33 +116,32 @@ def _level(counts: DataFrame, d: list[float]) -> tuple[Column, DataFrame]:
 def train(docs: DataFrame, words: list[bytes]) -> tuple[np.ndarray, DataFrame]:
     """The model as corrections: an array by word id, and ``gram``, ``value``, ``n`` of pairs and triples."""
     folder = run_folder(docs.sparkSession, "ngram-model")
-    context, tail = F.shiftright("gram", 16), F.col("gram").bitwiseAND(0xFFFFFFFF)
-    triples = materialize(count_triples(docs, words), f"{folder}/triples").withColumn("context", context)
+    first, last = F.shiftright("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
+    tail = F.shiftleft(F.col("context").bitwiseAND(0xFFFFFFFF), 32).bitwiseOR(F.col("last"))
+    triples = materialize(count_triples(docs, words), f"{folder}/triples")
     pairs = materialize(triples.groupBy(tail.alias("gram")).agg(F.count("*").alias("n"), F.sum("n").alias("uses")),
-                        f"{folder}/pairs").withColumn("context", context)
+                        f"{folder}/pairs").withColumn("context", first)
     # Single words: at most as many rows as the vocabulary has ids.
     single = np.zeros(FIRST_WORD + len(words))
-    for gram, n in pairs.groupBy(F.col("gram").bitwiseAND(0xFFFF)).count().collect():
-        single[gram] = n
+    uses = pairs.groupBy(last.alias("id")).count().toArrow()
+    single[uses.column("id").to_numpy()] = uses.column("count").to_numpy()
     share = np.maximum(single - 0.75, 0) / max(single.sum(), 1)
     chance = share + (1 - share.sum()) / len(single)
     pair_cut, pair_contexts = _level(pairs, discounts(pairs))
     left = np.ones(len(single))
-    pair_contexts = pair_contexts.collect()
-    for row in pair_contexts:
-        left[row.context] = row.left
+    pair_contexts = pair_contexts.toArrow()
+    left[pair_contexts.column("context").to_numpy()] = pair_contexts.column("left").to_numpy()
     by_word = np.log(chance) + np.log(left)
     by_word[START] = np.log(left[START])
     by_word[SHAPES:FIRST_WORD] -= np.log(RARE_WORDS)
 
-    ids = docs.sparkSession.createDataFrame(
-        [(i, float(c), float(r)) for i, (c, r) in enumerate(zip(chance, left))], "id long, chance double, left double")
-    totals = docs.sparkSession.createDataFrame(
-        [(r.context, float(r.total)) for r in pair_contexts], "context long, total double")
+    totals = np.zeros(len(single))
+    totals[pair_contexts.column("context").to_numpy()] = pair_contexts.column("total").to_numpy()
+    ids = materialize(docs.sparkSession.createDataFrame(pa.table(
+        {"id": np.arange(len(single)), "chance": chance, "left": left, "total": totals})), f"{folder}/words")
     lower = F.col("left") * F.col("chance")
-    pair_chances = (pairs.join(F.broadcast(totals), "context")
-                    .join(F.broadcast(ids.select(F.col("id").alias("context"), "left")), "context")
-                    .join(F.broadcast(ids.select("id", "chance")), F.col("gram").bitwiseAND(0xFFFF) == F.col("id"))
+    pair_chances = (pairs.join(broadcast_if_small(ids.select(F.col("id").alias("context"), "left", "total")), "context")
+                    .join(broadcast_if_small(ids.select("id", "chance")), last == F.col("id"))
                     .select("gram", "uses", ((F.col("n") - pair_cut) / F.col("total") + lower).alias("p2"), lower.alias("p1")))
     triple_cut, triple_contexts = _level(triples, discounts(triples))
     full = (triples.join(triple_contexts, "context")
@@ -199,7 +205,7 @@ def log_probabilities(docs: DataFrame, words: list[bytes], by_word: np.ndarray,
     # Numbers belong to this reading of the table, so the rows are stored with them.
     rows = materialize(numbered.select("_row", *keep), run_folder(docs.sparkSession, "rows"))
     scored = numbered.select("_row", F.col("text").cast("binary").alias("text")).mapInArrow(score, shape)
-    held = values.withColumn("bucket", (F.col("gram") % SHARDS).cast("int")).select("bucket", "gram", "value")
+    held = values.withColumn("bucket", F.pmod("gram", F.lit(SHARDS)).cast("int")).select("bucket", "gram", "value")
     totals = (scored.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(look_up, "row long, words long, part double")
               .groupBy("row").agg(F.max("words").alias("words"), F.sum("part").alias("log_probability")))
     return rows.join(totals, F.col("_row") == F.col("row")).drop("_row", "row")

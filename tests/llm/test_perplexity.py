@@ -65,6 +65,12 @@ def test_sum_of_corrections_is_the_model(spark, monkeypatch, frequent):
     assert found[9] == found[4]
 
 
+def test_every_repeated_word_of_trusted_text_is_known(spark):
+    known = [f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(3_000)]
+    texts = [(" ".join(known),)] * perplexity.LEAST_USES + [("seldom",)]
+    assert sorted(perplexity.frequent_words(spark.createDataFrame(texts, "text string"))) == sorted(w.encode() for w in known)
+
+
 def test_junk_goes_and_clean_text_stays(documents, spark):
     rng = random.Random(2)
     common = ["the", "of", "and", "to", "in", "is", "that"]
