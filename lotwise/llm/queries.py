@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm import licenses, mixing, near_vectors, packing, perplexity, repeats, shingle_join, token_counts, topk
-from lotwise.llm import url_rules
+from lotwise.llm import centroids, licenses, mixing, near_vectors, packing, perplexity, repeats, shingle_join, token_counts, topk
+from lotwise.llm import url_rules, whitening
 from lotwise.llm.texts import read_vocabulary
 from lotwise.session import materialize, read_table, run_folder
 
@@ -82,3 +82,22 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
     return perplexity.classify_quality(read_table(spark, sf_dir, "documents").drop("n_chars"),
                                        read_table(spark, sf_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the eight directions of greatest variance, scaled to variance 1."""
+    vectors = whitening.integer_vectors(read_table(spark, sf_dir, "embeddings"))
+    return whitening.whiten(vectors, 8).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster of eight, its squared distance, and how tight the clusters are."""
+    vectors = centroids.integer_vectors(read_table(spark, sf_dir, "embeddings"))
+    found, centres = centroids.cluster_vectors(vectors, k=8, rounds=10)
+    written = [(c, ",".join(map(str, centre))) for c, centre in enumerate(centres)]
+    digests = spark.createDataFrame(written, "cluster int, centre string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy())
+    facts = (digests.join(sums, "cluster").withColumn("inertia", total)
+             .select("cluster", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256")))
+    return found.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
