@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm import centroids, licenses, mixing, near_vectors, packing, perplexity, repeats, shingle_join, token_counts, topk
+from lotwise.llm import centroids, languages, licenses, mixing, near_vectors, packing, perplexity, repeats, shingle_join, token_counts, topk
 from lotwise.llm import url_rules, whitening
 from lotwise.llm.texts import read_vocabulary
 from lotwise.session import materialize, read_table, run_folder
@@ -101,3 +101,11 @@ def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     facts = (digests.join(sums, "cluster").withColumn("inertia", total)
              .select("cluster", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256")))
     return found.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the four fifths whose labels aren't held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.identify(docs, docs.where(~held_out).select("text", "lang", "doc_id"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
