@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import broadcast_if_small
+
 UNKNOWN = "und"
 # The sample of a language: so many excerpts are drawn and used until there are so many bytes.
 EXCERPTS, EXCERPT_CHARS, SAMPLE_BYTES = 512, 1_024, 65_536
@@ -149,7 +151,10 @@ def learn(labelled: DataFrame) -> list[dict]:
     ``EXCERPTS`` rows are drawn by a hash, with up to ``EXCERPT_CHARS`` characters from a place drawn likewise, and
     equal excerpts count once. The result is about 2 MB a language.
     """
-    drawn = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).withColumn("draw", F.xxhash64(*labelled.columns))
+    rows = labelled.select("lang", "text", F.xxhash64(*labelled.columns).alias("draw")).where("lang is not null")
+    # Some more than needed are drawn by their share first, so that one task can rank them.
+    shares = rows.groupBy("lang").agg((4 * EXCERPTS / F.count("*")).alias("share"))
+    drawn = rows.join(broadcast_if_small(shares), "lang").where((F.length("text") > 0) & (F.col("draw") / 2.0 ** 64 + 0.5 <= F.col("share")))
     place = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     excerpts = (drawn.select("lang", "draw", F.lower(F.substring("text", place.cast("int"), F.lit(EXCERPT_CHARS))).alias("excerpt"))
