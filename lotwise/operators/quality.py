@@ -92,6 +92,15 @@ def reject_listings(transformed: DataFrame, source_file: str = "listing_master")
                 F.localtimestamp().alias("loaded_at")))
 
 
+def unrecorded_rejects(rejects: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    """``rejects`` without those that an earlier attempt of the same day has already recorded."""
+    if recorded is None:
+        return rejects
+    what = [c for c in rejects.columns if c != "loaded_at"]
+    return (rejects.select(*what).subtract(recorded.where(F.col("batch_date") == F.current_date()).select(*what))
+            .withColumn("loaded_at", F.localtimestamp()))
+
+
 def rule_failure_counts(transformed: DataFrame) -> DataFrame:
     """Rows failing each rule, plus rows passed and rejected overall."""
     rules = validation_rules()

@@ -44,8 +44,8 @@ def dimension_labels(valid: DataFrame) -> DataFrame:
             .groupBy("dimension", "label").agg(F.min("ingest_seq").alias("first_seq")))
 
 
-def load_dimensions(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """All dimension rows after loading ``valid``: existing rows plus new labels."""
+def new_dimension_rows(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Dimension rows for the labels of ``valid`` that ``existing`` lacks, numbered after its largest ids."""
     spark = valid.sparkSession
     if existing is None:
         existing = spark.createDataFrame([], DIMENSION_SCHEMA)
@@ -53,11 +53,16 @@ def load_dimensions(valid: DataFrame, existing: DataFrame | None = None) -> Data
     fresh = labels.join(existing.select("dimension", "label"), ["dimension", "label"], "left_anti")
     top = existing.groupBy("dimension").agg(F.max("id").alias("_top"))
     order = Window.partitionBy("dimension").orderBy("first_seq", "label")
-    added = (fresh.join(top, "dimension", "left")
-             .withColumn("id", (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(order))
-                         .cast("int"))
-             .select("dimension", "id", "label"))
-    return existing.select("dimension", "id", "label").unionByName(added)
+    return (fresh.join(top, "dimension", "left")
+            .withColumn("id", (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(order))
+                        .cast("int"))
+            .select("dimension", "id", "label"))
+
+
+def load_dimensions(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """All dimension rows after loading ``valid``: existing rows plus new labels."""
+    added = new_dimension_rows(valid, existing)
+    return added if existing is None else existing.select("dimension", "id", "label").unionByName(added)
 
 
 # Dimension tables up to this many rows are broadcast to the fact rows.

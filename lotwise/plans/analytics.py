@@ -8,6 +8,8 @@ warehouse instead of re-running its load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_
                                         segment_labels as segments_view, unknown_flags as flags_view,
                                         CATEGORICAL_FEATURES, FEATURE_COLUMNS)
 from lotwise.plans import master_file
+from lotwise.plans.warehouse_catalog import create_warehouse, object_counts
 from lotwise.plans.warehouse_load import (feature_view, fresh_warehouse, load_warehouse, warehouse_for)
-from lotwise.session import broadcast_if_small
+from lotwise.session import broadcast_if_small, read_table
 
 
 # ---- warehouse load -------------------------------------------------------
@@ -30,7 +33,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension rows (dimension, id, label) after loading the valid listings."""
-    return warehouse_for(spark, data_dir).read("dimensions")
+    return warehouse_for(spark, data_dir).read("dimensions").select("dimension", "id", "label")
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,17 @@ def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("audit_log")
 
 
+def build_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Declare a new warehouse database, load it with weather, and count what each table and view returns."""
+    from lotwise.plans.enrichment import merge_sale_weather
+    database = database or f"listings_{uuid.uuid4().hex}"
+    store = fresh_warehouse(spark)
+    create_warehouse(spark, store, database)
+    load_warehouse(spark, data_dir, store)
+    merge_sale_weather(store, read_table(spark, data_dir, "weather_responses"))
+    return object_counts(spark, database)
+
+
 def distance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations of a freshly loaded dimension table that lack a hub distance."""
     dims = warehouse_for(spark, data_dir).read("dimensions")

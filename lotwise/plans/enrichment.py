@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import enrichment as enr
 from lotwise.plans.warehouse_load import warehouse_for
+from lotwise.plans.warehouse_store import WarehouseStore
 from lotwise.session import read_table
 
 
@@ -51,17 +52,22 @@ def alias_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale-day weather per (location, date), upserted into the warehouse weather table."""
-    store = warehouse_for(spark, data_dir)
+    return merge_sale_weather(warehouse_for(spark, data_dir), read_table(spark, data_dir, "weather_responses"))
+
+
+def merge_sale_weather(store: WarehouseStore, responses: DataFrame) -> DataFrame:
+    """Upsert what the stored responses say about every sale day of the warehouse; returns the weather table."""
     pairs = enr.sale_days(store.read("listing_facts"))
-    obs = enr.parse_weather_responses(read_table(spark, data_dir, "weather_responses"))
+    obs = enr.parse_weather_responses(responses)
     found = (enr.weather_for_sales(pairs, store.read("locations"), obs)
              .where(F.col("temperature_c").isNotNull()))
-    labels = store.replace("weather_labels", enr.upsert_weather_labels(store.read("weather_labels"), found))
-    rows = (found.withColumn("condition_label", enr.decode_weather_code(F.col("weather_code")))
-            .join(labels, "condition_label", "left")
-            .select("location_id", "weather_date", "temperature_c", "weather_code", "condition_id",
-                    "condition_label"))
-    return store.replace("weather", enr.merge_weather(store.read("weather"), rows))
+    with store.batch():
+        labels = store.replace("weather_labels", enr.upsert_weather_labels(store.read("weather_labels"), found), key=["condition_id"])
+        rows = (found.withColumn("condition_label", enr.decode_weather_code(F.col("weather_code")))
+                .join(labels, "condition_label", "left")
+                .select("location_id", "weather_date", "temperature_c", "weather_code", "condition_id",
+                        "condition_label"))
+        return store.replace("weather", enr.merge_weather(store.read("weather"), rows), key=["location_id", "weather_date"])
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 ``load_warehouse`` runs the whole batch: repost marking and cleaning of the
 master file, typing, validation with quarantine, the constraint check,
 dimensions, facts, road distances and the audit log. Rejects are written
-first and survive a failed load; facts are written only when no valid row
-breaks a constraint. The typed listings are written once and re-read, so
+first and survive a failed load; everything else is one batch, which readers
+see when it has finished, so a failed load can simply be run again. The typed listings are written once and re-read, so
 the repost matching (the only Python step) runs once per batch.
 
 Analytics jobs read a loaded warehouse through ``warehouse_for``, which
@@ -58,6 +58,36 @@ def _audit_rows(store: WarehouseStore, changes: list[tuple[str, str, int]], user
             .withColumn("performed_at", F.localtimestamp()))
 
 
+def _load_valid(spark: SparkSession, data_dir: str, store: WarehouseStore, valid: DataFrame, valid_rows: int) -> None:
+    """Write the dimensions, facts, distances and audit records of one load."""
+    changes: list[tuple[str, str, int]] = []
+    if valid_rows:
+        store.append("dimensions", warehouse.new_dimension_rows(valid, store.read("dimensions")), by=("dimension",))
+        added = {r[0]: r[1] for r in store.added("dimensions").groupBy("dimension").count().collect()}
+        changes += [(f"dim_{d}", "INSERT", added.get(d, 0)) for d in warehouse.DIMENSIONS]
+        dims = store.read("dimensions")
+        facts_before = store.read("listing_facts")
+        keys = ["vehicle_id", "listing_id", "status_record_id"]
+        starts = [(top or 0) + 1 for top in facts_before.agg(*map(F.max, keys)).first()] if facts_before is not None else [1, 1, 1]
+        # One wide row per listing, which analytics read instead of joining the three fact tables.
+        store.append("listing_facts", warehouse.load_facts(valid, dims, *starts))
+        for name, rows in zip(["vehicles", "listings", "listing_status"], warehouse.split_facts(store.added("listing_facts"))):
+            store.append(name, rows)
+            changes.append((name, "INSERT", valid_rows))
+        # New location labels join the table without distances.
+        locs, before_known = _locations_of(dims), 0
+        if store.exists("locations"):
+            stored = store.read("locations")
+            before_known = stored.where(F.col("distance_from_edmonton_km").isNotNull()).count()
+            locs = stored.unionByName(locs.join(stored.select("location_id"), "location_id", "left_anti"))
+        enriched = enrichment.enrich_distances(
+            locs, read_table(spark, data_dir, "geocode_responses"), read_table(spark, data_dir, "route_responses"))
+        locs = store.replace("locations", enriched.select(*LOCATION_COLUMNS), key=["location_id"])
+        after_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
+        changes.append(("dim_location", "UPDATE", after_known - before_known))
+    store.append("audit_log", _audit_rows(store, changes, getpass.getuser()))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
                    on_violation: str = "log") -> LoadResult:
     """Run the warehouse batch over the input folder into ``store``.
@@ -65,61 +95,21 @@ def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
     Valid rows that break a warehouse constraint are written to the
     ``constraint_violations`` table. With ``on_violation="fail"`` the batch
     then stops before any dimension or fact is written (rejects are kept);
-    with ``"log"`` the load goes on and the violations stay on record.
+    with ``"log"`` the load goes on and the violations stay on record. A load
+    that stopped or broke off can be run again: it leaves no repeated rows.
     """
-    user = getpass.getuser()
     typed = store.replace("staging_listings", master_file.transformed(spark, data_dir))
     # Row counts of the batch in one pass over the staged rows.
     input_rows, valid_rows = typed.agg(F.count(F.lit(1)), F.count_if(quality.all_pass())).first()
     rejected_rows = input_rows - valid_rows
-    store.append("rejected_rows", quality.reject_listings(typed))
+    store.append("rejected_rows", quality.unrecorded_rejects(quality.reject_listings(typed), store.read("rejected_rows")))
     valid = quality.validate_listings(typed)
     violations = store.replace("constraint_violations", quality.check_constraints(valid))
     if on_violation == "fail" and violations.limit(1).count() > 0:
         raise ConstraintViolation("valid rows break warehouse constraints; facts not written")
 
-    existing_dims = store.read("dimensions")
-    changes: list[tuple[str, str, int]] = []
-    if valid_rows:
-        dims = store.replace("dimensions", warehouse.load_dimensions(valid, existing_dims))
-        before = (existing_dims.groupBy("dimension").count() if existing_dims is not None else None)
-        after = {r[0]: r[1] for r in dims.groupBy("dimension").count().collect()}
-        before = {r[0]: r[1] for r in before.collect()} if before is not None else {}
-        for d in warehouse.DIMENSIONS:
-            changes.append((f"dim_{d}", "INSERT", after.get(d, 0) - before.get(d, 0)))
-        starts = {}
-        for name, key in [("vehicles", "vehicle_id"), ("listings", "listing_id"),
-                          ("listing_status", "status_record_id")]:
-            cur = store.read(name)
-            starts[key] = ((cur.agg(F.max(key)).first()[0] or 0) + 1) if cur is not None else 1
-        facts = store.replace("facts_batch", warehouse.load_facts(
-            valid, dims, starts["vehicle_id"], starts["listing_id"], starts["status_record_id"]))
-        vehicles, listings, status = warehouse.split_facts(facts)
-        store.append("vehicles", vehicles)
-        store.append("listings", listings)
-        store.append("listing_status", status)
-        # The same rows, one wide row per listing: analytics read this instead of
-        # joining the three fact tables back together (two shuffles saved per view).
-        store.append("listing_facts", facts.select(*warehouse.FACT_COLUMNS))
-        for name in ["vehicles", "listings", "listing_status"]:
-            changes.append((name, "INSERT", valid_rows))
-        # Locations: new location labels join the table without distances.
-        locs = store.read("locations")
-        fresh = _locations_of(dims)
-        before_known = 0
-        if locs is not None:
-            before_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
-            fresh = fresh.join(locs.select("location_id"), "location_id", "left_anti")
-            locs = locs.unionByName(fresh)
-        else:
-            locs = fresh
-        enriched = enrichment.enrich_distances(
-            locs, read_table(spark, data_dir, "geocode_responses"),
-            read_table(spark, data_dir, "route_responses"))
-        locs = store.replace("locations", enriched.select(*LOCATION_COLUMNS))
-        after_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
-        changes.append(("dim_location", "UPDATE", after_known - before_known))
-    store.append("audit_log", _audit_rows(store, changes, user))
+    with store.batch():
+        _load_valid(spark, data_dir, store, valid, valid_rows)
 
     counts = {
         "input_rows": input_rows, "valid_rows": valid_rows, "rejected_rows": rejected_rows,

@@ -1,80 +1,144 @@
-"""The warehouse as a folder of Parquet tables.
+"""The warehouse as a folder of Parquet tables, written in batches.
 
 Tables: ``dimensions`` (dimension, id, label), ``locations`` (location id,
 city and hub distances), ``vehicles``, ``listings``, ``listing_status``,
-``rejected_rows``, ``audit_log`` and ``weather``. Writes go through this
-class so that every replaced table is first written next to the old one and
-then read back, which keeps a failed write from leaving half a table.
+``listing_facts``, ``rejected_rows``, ``audit_log``, ``weather`` and
+``weather_labels``. All writes of a load belong to one batch. Readers see a
+batch only when the whole load has finished, so a load that breaks off
+leaves nothing behind that a second attempt would repeat.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+STAMPS = ["created_at", "batch_id"]
 
 
 class WarehouseStore:
-    """Versioned Parquet tables below ``root``.
+    """Parquet tables below ``root``, made of the batches that have finished.
 
-    Each table is a folder of versions ``v00001``, ``v00002``, ...; the
-    highest complete version (one with a ``_SUCCESS`` marker) is current.
-    Existing tables are found when the store is opened, so a later run, in
-    this process or another, continues from the warehouse it finds.
+    A table lies in ``<table>/base=<batch>/batch_id=<batch>``: ``replace``
+    starts a new base, ``append`` adds a batch to the latest one. Every row
+    carries its creation time and batch. A file in ``_finished`` marks a
+    complete batch. Only one process may write to a warehouse at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = self._discover()
-
-    def _discover(self) -> dict[str, int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        found: dict[str, int] = {}
-        if not fs.exists(root):
-            return found
-        for table in fs.listStatus(root):
-            if not table.isDirectory():
-                continue
-            name = table.getPath().getName()
-            for version in fs.listStatus(table.getPath()):
-                v = version.getPath().getName()
-                if (version.isDirectory() and v.startswith("v") and v[1:].isdigit()
-                        and fs.exists(jvm.org.apache.hadoop.fs.Path(version.getPath(), "_SUCCESS"))):
-                    found[name] = max(found.get(name, 0), int(v[1:]))
+        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_type(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._open: int | None = None
+        self._finished_hooks: list = []
+        self._tables = self._discover()
+
+    def _children(self, path: str) -> list[str]:
+        folder = self._path_type(path)
+        return [f.getPath().getName() for f in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+
+    def _discover(self) -> dict[str, dict[int, list[int]]]:
+        """Finished batches by table and base."""
+        self._finished = {int(name) for name in self._children(f"{self.root}/_finished")}
+        found: dict[str, dict[int, list[int]]] = {}
+        for table in self._children(self.root):
+            for base in self._children(f"{self.root}/{table}") if not table.startswith("_") else []:
+                number = int(base.removeprefix("base="))
+                batches = [int(b.removeprefix("batch_id=")) for b in self._children(f"{self.root}/{table}/{base}")
+                           if b.startswith("batch_id=")]
+                kept = sorted(b for b in batches if b in self._finished)
+                if number in self._finished and kept:
+                    found.setdefault(table, {})[number] = kept
         return found
 
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:05d}"
+    @contextmanager
+    def batch(self) -> Iterator[int]:
+        """Group writes: readers see all of them once the block ends, or none if it fails."""
+        if self._open is not None:
+            yield self._open
+            return
+        batch = self._open = max(time.time_ns() // 1000, max(self._finished, default=0) + 1)
+        try:
+            yield batch
+            self._fs.mkdirs(self._path_type(f"{self.root}/_finished"))
+            self._fs.create(self._path_type(f"{self.root}/_finished/{batch}"), False).close()
+            self._finished.add(batch)
+        finally:
+            self._open = None
+            if batch not in self._finished:
+                self._forget(batch)
+        for hook in self._finished_hooks:
+            hook()
+
+    def _forget(self, batch: int) -> None:
+        for name, bases in list(self._tables.items()):
+            kept = {base: [b for b in batches if b != batch] for base, batches in bases.items() if base != batch}
+            if kept:
+                self._tables[name] = kept
+            else:
+                del self._tables[name]
+
+    def on_finished(self, hook) -> None:
+        """Call ``hook`` after every finished batch."""
+        self._finished_hooks.append(hook)
 
     def exists(self, name: str) -> bool:
-        return name in self._versions
+        return name in self._tables
 
-    def read(self, name: str) -> DataFrame | None:
-        if name not in self._versions:
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
+    def folders(self, name: str, part: str = "") -> dict[int, str]:
+        """The folder of every batch that the table now consists of, or of the ``part`` of it in each that has one."""
+        if name not in self._tables:
+            return {}
+        base = max(self._tables[name])
+        found = {b: f"{self.root}/{name}/base={base}/batch_id={b}" for b in self._tables[name][base]}
+        return {b: f"{path}/{part}" for b, path in found.items() if self._fs.exists(self._path_type(f"{path}/{part}"))} if part else found
+
+    def read(self, name: str, stamps: bool = False) -> DataFrame | None:
+        """The table, or None if there is none; with ``stamps`` also creation time and batch of each row."""
+        if name not in self._tables:
             return None
-        return self.spark.read.parquet(self._path(name, self._versions[name]))
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version of a table and make it the current one."""
-        version = self._versions.get(name, 0) + 1
-        df.write.mode("overwrite").parquet(self._path(name, version))
-        self._versions[name] = version
+        base = f"{self.root}/{name}/base={max(self._tables[name])}"
+        rows = self.spark.read.option("basePath", base).parquet(*self.folders(name).values())
+        return rows if stamps else rows.drop(*STAMPS)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that the open batch has written to a table."""
+        return self.read(name, stamps=True).where(F.col("batch_id") == self._open).drop(*STAMPS)
+
+    def _write(self, name: str, base: int, df: DataFrame, by: list[str]) -> None:
+        stamped = df if "created_at" in df.columns else df.withColumn("created_at", F.current_timestamp())
+        stamped.write.mode("overwrite").partitionBy(*by).parquet(f"{self.root}/{name}/base={base}/batch_id={self._open}")
+        batches = self._tables.setdefault(name, {}).setdefault(base, [])
+        if self._open not in batches:
+            batches.append(self._open)
+
+    def replace(self, name: str, df: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Give a table new content. Rows whose ``key`` was there before keep their creation time."""
+        with self.batch() as batch:
+            if key and self.exists(name):
+                before = self.read(name, stamps=True).select(*key, F.col("created_at").alias("_since"))
+                df = (df.join(before, key, "left").withColumn("created_at", F.coalesce("_since", F.current_timestamp()))
+                      .select(*df.columns, "created_at"))
+            self._write(name, batch, df, [])
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it when absent."""
-        current = self.read(name)
-        if current is None:
-            return self.replace(name, df)
-        version = self._versions[name]
-        df.select(*current.columns).write.mode("append").parquet(self._path(name, version))
+    def append(self, name: str, df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        """Add rows to a table, creating it when absent. A batch may append to a table once."""
+        with self.batch() as batch:
+            base = max(self._tables[name]) if self.exists(name) else batch
+            if batch in self._tables.get(name, {}).get(base, []):
+                raise ValueError(f"this batch has already written to {name}")
+            self._write(name, base, df, list(by))
         return self.read(name)
 
-    def tables(self) -> list[str]:
-        return sorted(self._versions)
-
     def register(self, prefix: str = "") -> list[str]:
         """Register every current table as a temporary SQL view; returns the view names."""
         names = []
@@ -90,40 +154,4 @@ def read_view(spark: SparkSession, name: str, predicate: str | None = None) -> D
     return df.where(predicate) if predicate else df
 
 
-__all__ = ["WarehouseStore", "read_view", "create_warehouse"]
-
-
-# Column declarations of the warehouse tables, for catalogs that want them declared up front.
-WAREHOUSE_DDL = {
-    "dimensions": "dimension STRING NOT NULL, id INT NOT NULL, label STRING NOT NULL",
-    "locations": ("location_id INT NOT NULL, city_name STRING NOT NULL, distance_from_edmonton_km DOUBLE, "
-                  "distance_from_calgary_km DOUBLE"),
-    "vehicles": ("vehicle_id BIGINT NOT NULL, ingest_seq BIGINT, model_id INT, year_id INT, trim_id INT, "
-                 "condition_id INT, transmission_id INT, drivetrain_id INT, body_style_id INT, colour_id INT, "
-                 "seats_id INT, kilometres BIGINT"),
-    "listings": ("listing_id BIGINT NOT NULL, vehicle_id BIGINT NOT NULL, location_id INT, ingest_seq BIGINT, "
-                 "listing_title STRING, link_url_hash STRING, price_cad DECIMAL(15,2)"),
-    "listing_status": ("status_record_id BIGINT NOT NULL, listing_id BIGINT NOT NULL, status_id INT, "
-                       "scrape_date DATE, sold_date DATE"),
-    "audit_log": ("audit_id BIGINT NOT NULL, table_name STRING, operation STRING, row_count BIGINT, "
-                  "performed_by STRING, performed_at TIMESTAMP_NTZ"),
-    "weather": ("location_id INT NOT NULL, weather_date DATE NOT NULL, temperature_c DECIMAL(5,2), "
-                "weather_code INT, condition_id INT, condition_label STRING"),
-    "weather_labels": "condition_id INT NOT NULL, condition_label STRING NOT NULL",
-}
-
-
-def create_warehouse(spark: SparkSession, root: str, database: str = "listings_warehouse") -> list[str]:
-    """Declare the warehouse tables as Parquet tables under ``root`` in a fresh database.
-
-    Returns the qualified table names. Existing tables of that database are
-    dropped first, so the warehouse starts from a clean state.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_database'")
-    names = []
-    for table, columns in WAREHOUSE_DDL.items():
-        name = f"{database}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{root.rstrip('/')}/{table}'")
-        names.append(name)
-    return names
+__all__ = ["WarehouseStore", "read_view"]

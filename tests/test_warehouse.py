@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions.ordering import dense_sequence
@@ -119,11 +120,97 @@ def test_load_twice_keeps_dimensions_and_views_agree(spark, data_root):
     assert audit[("vehicles", "INSERT")] == first["valid_rows"]
 
 
-def test_declared_tables_and_views(spark, tmp_path):
-    from lotwise.plans.warehouse_store import WarehouseStore, create_warehouse, read_view
-    names = create_warehouse(spark, str(tmp_path / "declared"), database="lotwise_test_wh")
-    assert "lotwise_test_wh.listings" in names
-    assert spark.table("lotwise_test_wh.listings").columns[:2] == ["listing_id", "vehicle_id"]
+def _load_counts(store):
+    tables = ["vehicles", "listings", "listing_status", "listing_facts", "rejected_rows", "audit_log", "dimensions", "locations"]
+    return {t: store.read(t).count() if store.exists(t) else 0 for t in tables}
+
+
+def test_load_that_breaks_off_and_is_retried_leaves_no_duplicates(spark, data_root, monkeypatch):
+    from lotwise.plans import warehouse_load as load
+    from lotwise.plans.warehouse_store import WarehouseStore
+    d = f"{data_root}/sf0.001"
+    clean, store = load.fresh_warehouse(spark), load.fresh_warehouse(spark)
+    load.load_warehouse(spark, d, clean)
+    with monkeypatch.context() as broken:
+        # Facts are written by then; distances aren't.
+        broken.setattr(load.enrichment, "enrich_distances", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load.load_warehouse(spark, d, store)
+    for seen in (store, WarehouseStore(spark, store.root)):
+        assert {t for t, n in _load_counts(seen).items() if n} == {"rejected_rows"}
+    retried = WarehouseStore(spark, store.root)
+    load.load_warehouse(spark, d, retried)
+    assert _load_counts(retried) == _load_counts(clean)
+    ids = lambda s: sorted((r.vehicle_id, r.listing_id, r.ingest_seq) for r in s.read("listing_facts").collect())
+    assert ids(retried) == ids(clean)
+
+
+def test_violations_stop_the_load_when_asked_to(spark, data_root):
+    from lotwise.plans import warehouse_load as load
+    store = load.fresh_warehouse(spark)
+    with pytest.raises(load.ConstraintViolation):
+        load.load_warehouse(spark, f"{data_root}/sf0.001", store, on_violation="fail")
+    counts = _load_counts(store)
+    assert {t for t, n in counts.items() if n} == {"rejected_rows"} and store.read("constraint_violations").count() > 0
+    load.load_warehouse(spark, f"{data_root}/sf0.001", store)
+    assert store.read("rejected_rows").count() == counts["rejected_rows"]
+
+
+def test_rows_keep_their_creation_time(spark, tmp_path):
+    from lotwise.plans.warehouse_store import WarehouseStore
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.replace("locations", spark.createDataFrame([(1, "a"), (2, "b")], "id int, city string"))
+    first = {r.id: r.created_at for r in store.read("locations", stamps=True).collect()}
+    store.replace("locations", spark.createDataFrame([(2, "B"), (3, "c")], "id int, city string"), key=["id"])
+    rows = {r.id: r for r in store.read("locations", stamps=True).collect()}
+    assert set(rows) == {2, 3} and rows[2].city == "B"
+    assert rows[2].created_at == first[2] < rows[3].created_at
+
+
+def test_declared_tables_show_what_is_stored(spark, data_root):
+    from lotwise.plans import analytics, warehouse_load as load
+    from lotwise.plans.warehouse_catalog import create_warehouse, object_counts
+    from lotwise.plans.warehouse_store import read_view
+    d, db = f"{data_root}/sf0.001", "lotwise_test_wh"
+    store = load.fresh_warehouse(spark)
+    assert len(create_warehouse(spark, store, db)) == 21
+    assert {r.rows for r in object_counts(spark, db).collect()} == {0}
+    with store.batch():
+        load.load_warehouse(spark, d, store)
+        assert spark.table(f"{db}.vehicles").count() == 0
+    # The same rows as the queries give, by name.
+    for view, query in [("listing_features", analytics.listing_features), ("days_to_sell", analytics.days_to_sell),
+                        ("unknown_flags", analytics.unknown_flags)]:
+        wanted = query(spark, d)
+        found = read_view(spark, f"{db}.{view}").select(*wanted.columns)
+        assert found.count() == wanted.count() > 0
+        assert found.exceptAll(wanted).isEmpty()
+    # Rows that a later load appends, and rows inserted by hand.
+    once = spark.table(f"{db}.vehicles").count()
+    load.load_warehouse(spark, d, store)
+    assert spark.table(f"{db}.vehicles").count() == 2 * once
+    assert spark.table(f"{db}.locations").count() == store.read("locations").count()
+    for table in ["models", "trims", "conditions", "transmissions", "drivetrains", "body_styles", "colours", "seats"]:
+        spark.sql(f"INSERT INTO {db}.{table} (id) VALUES (9999)")
+        row = read_view(spark, f"{db}.{table}", "id = 9999").first()
+        assert row.label == "UNKNOWN" and row.created_at is not None
+
+
+def test_built_warehouse_returns_its_rows_by_name(spark, data_root):
+    from lotwise.plans import analytics, enrichment
+    d = f"{data_root}/sf0.001"
+    found = {r.object_name: (r.kind, r.rows) for r in analytics.build_warehouse(spark, d).collect()}
+    assert len(found) == 21 and sum(kind == "view" for kind, _ in found.values()) == 3
+    facts = analytics.load_facts(spark, d).count()
+    assert found["vehicles"][1] == found["listings"][1] == found["listing_status"][1] == found["listing_features"][1] == facts
+    assert found["weather"][1] == enrichment.enrich_weather(spark, d).count()
+    assert found["audit_log"][1] == analytics.audit_changes(spark, d).count()
+    labels = {r.dimension: r["count"] for r in analytics.load_dimensions(spark, d).groupBy("dimension").count().collect()}
+    assert (found["models"][1], found["locations"][1], found["seats"][1]) == (labels["model"], labels["location"], labels["seats"])
+
+
+def test_store_registers_views(spark, tmp_path):
+    from lotwise.plans.warehouse_store import WarehouseStore, read_view
     store = WarehouseStore(spark, str(tmp_path / "wh2"))
     store.replace("dimensions", spark.createDataFrame([("model", 1, "A"), ("trim", 1, "B")],
                                                       "dimension string, id int, label string"))
