@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import metrics, profiling, quality, warehouse
+from lotwise.operators import comparables, metrics, profiling, quality, warehouse
 from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_sale_label as label_view,
                                         price_training_set as training_view, sale_speed_cohort as cohort_view,
                                         segment_labels as segments_view, unknown_flags as flags_view,
@@ -159,6 +159,12 @@ def fast_sale_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_view(cohort_view(days_to_sell_view(feature_view(store)), store.read("listing_status")))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five similar sold cars for every quote request, with their prices and days to sell."""
+    listings = quality.validate_listings(warehouse_for(spark, data_dir).read("staging_listings"))
+    return comparables.comparable_sales(read_table(spark, data_dir, "quote_requests"), comparables.latest_sales(listings))
+
+
 # ---- profiles -------------------------------------------------------------
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
