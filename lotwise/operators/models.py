@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.ordering import dense_sequence
 from lotwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from lotwise.operators.metrics import regression_metrics
+from lotwise.operators.metrics import classification_metrics, regression_metrics, roc_auc
 
 SEED = 42
 UNKNOWN = "UNKNOWN"
@@ -105,11 +105,6 @@ def impute(train: DataFrame, df: DataFrame, numeric: list[str] = NUMERIC_FEATURE
     return impute_with(df, training_medians(train, numeric), numeric, categorical)
 
 
-def _max_categories(train: DataFrame, categorical: list[str]) -> int:
-    counts = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
-    return max([counts[c] for c in categorical] + [1])
-
-
 def _indexers(categorical: list[str]) -> list[StringIndexer]:
     return [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
                           stringOrderType="alphabetAsc") for c in categorical]
@@ -128,17 +123,31 @@ def forest_pipeline(s: Settings, numeric: list[str], categorical: list[str],
     return Pipeline(stages=_indexers(categorical) + [enc, asm, rf])
 
 
+# A category's mean target leans on the overall mean as if it had so many more rows.
+SMOOTHING = 20.0
+SPLIT_BINS = 64
+
+
 def boosted_pipeline(s: Settings, numeric: list[str], categorical: list[str], label: str,
-                     max_bins: int, classify: bool = False, seed: int = SEED,
-                     rounds: int | None = None) -> Pipeline:
-    """Indexed categories split natively by boosted trees (squared error or log-loss)."""
-    asm = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in categorical], outputCol="features",
+                     classify: bool = False, seed: int = SEED, rounds: int | None = None) -> Pipeline:
+    """Boosted trees (squared error or log-loss) over numbers and each category's smoothed mean target.
+
+    The encoding is fitted with the model, on the training rows alone, and
+    saved with it. A label unseen in training counts as the overall mean. Trees see one number per
+    category, so their size doesn't grow with the number of labels.
+    """
+    encoder = TargetEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_mean" for c in categorical],
+                            labelCol=label, targetType="binary" if classify else "continuous", smoothing=SMOOTHING,
+                            handleInvalid="keep")
+    # The encoder's outputs are still marked as categories; a sum is a plain number.
+    plain = SQLTransformer(statement=f"SELECT *, {', '.join(f'`{c}_mean` + 0.0D AS `{c}_number`' for c in categorical)} FROM __THIS__")
+    asm = VectorAssembler(inputCols=numeric + [f"{c}_number" for c in categorical], outputCol="features",
                           handleInvalid="keep")
     kwargs = dict(labelCol=label, featuresCol="features", maxIter=rounds or s.boosted_rounds,
                   maxDepth=s.boosted_depth, stepSize=s.boosted_rate, subsamplingRate=s.boosted_subsample,
-                  maxBins=max(32, max_bins + 2), seed=seed, maxMemoryInMB=1024)
+                  maxBins=SPLIT_BINS, seed=seed, maxMemoryInMB=1024)
     learner = GBTClassifier(**kwargs) if classify else GBTRegressor(**kwargs)
-    return Pipeline(stages=_indexers(categorical) + [asm, learner])
+    return Pipeline(stages=_indexers(categorical) + [encoder, plain, asm, learner])
 
 
 @dataclass
@@ -167,8 +176,7 @@ def fit_price_model(train: DataFrame, kind: str, s: Settings = DEFAULT,
     if kind == "forest":
         pipe = forest_pipeline(s, numeric, categorical)
     else:
-        pipe = boosted_pipeline(s, numeric, categorical, "price", _max_categories(prepared, categorical),
-                                rounds=rounds)
+        pipe = boosted_pipeline(s, numeric, categorical, "price", rounds=rounds)
     return FittedPrice(PipelineModel([fill, *pipe.fit(prepared).stages]), kind)
 
 
@@ -189,22 +197,30 @@ def fit_days_model(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
     numeric = NUMERIC_FEATURES + ["price"]
     fill = imputation(training_medians(train, numeric), numeric, CATEGORICAL_FEATURES)
     prepared = fill.transform(train)
-    pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "days_to_sell",
-                            _max_categories(prepared, CATEGORICAL_FEATURES))
+    pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "days_to_sell")
     fitted = pipe.fit(prepared.withColumn("days_to_sell", F.col("days_to_sell").cast("double")))
     return FittedPrice(PipelineModel([fill, *fitted.stages]), "days")
 
 
+SALE_NUMBERS = [*NUMERIC_FEATURES, "price"]
+
+
 def fit_fast_sale(train: DataFrame, s: Settings = DEFAULT) -> FittedPrice:
-    numeric = NUMERIC_FEATURES + ["price"]
+    numeric = SALE_NUMBERS
     fill = imputation(training_medians(train, numeric), numeric, CATEGORICAL_FEATURES)
     prepared = fill.transform(train)
-    pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "fast_sale",
-                            _max_categories(prepared, CATEGORICAL_FEATURES), classify=True)
+    pipe = boosted_pipeline(s, numeric, CATEGORICAL_FEATURES, "fast_sale", classify=True)
     fitted = pipe.fit(prepared.withColumn("fast_sale", F.col("fast_sale").cast("double")))
     return FittedPrice(PipelineModel([fill, *fitted.stages]), "fast")
 
 
+def score_fast_sale(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``listing_id``, ``fast_sale``, the predicted class (1 above a probability of one half) and the probability."""
+    probability = probability_of_one()
+    return model.transform(df).select("listing_id", "fast_sale", (probability > 0.5).cast("int").alias("predicted_class"),
+                                      probability.alias("probability"))
+
+
 # ---- cross-validation ------------------------------------------------------------
 
 def _fold_metrics(scored: DataFrame, model: str, fold: int) -> DataFrame:
@@ -255,6 +271,21 @@ def cross_validate(folded: DataFrame | dict, models: list[str], s: Settings = DE
     return out if isinstance(folded, dict) else out.drop("group")
 
 
+def cross_validate_fast_sale(folded: DataFrame, s: Settings = DEFAULT, k: int = 5, parallelism: int = 5) -> list[dict]:
+    """Accuracy, F1 of class 1 and AUC of every fold, by models fitted on the other folds."""
+    def one(fold: int) -> dict:
+        fitted = fit_fast_sale(folded.where(F.col("fold") != fold), s)
+        scored = score_fast_sale(fitted.model, folded.where(F.col("fold") == fold)).persist()
+        try:
+            counted = classification_metrics(scored).first()
+            return {"accuracy": counted.accuracy, "f1": counted.f1, "auc": roc_auc(scored).first().auc}
+        finally:
+            scored.unpersist()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(one, range(k)))
+
+
 def feature_importance(fitted: FittedPrice, numeric: list[str] = NUMERIC_FEATURES,
                        categorical: list[str] = CATEGORICAL_FEATURES) -> list[tuple[str, float]]:
     """Importance share of each source feature, slots summed back to their column."""

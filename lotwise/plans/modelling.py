@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import fmean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from lotwise.operators import enrichment as enr
 from lotwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, unknown_flags
 from lotwise.plans import analytics
 from lotwise.plans.warehouse_store import WarehouseStore
-from lotwise.session import broadcast_if_small, materialize, read_table, run_folder, stable_folder
+from lotwise.session import broadcast_if_small, kept_folder, materialize, read_table, run_folder
 
 SETTINGS = models.DEFAULT
 RECENT_DAYS = 30
@@ -112,7 +113,8 @@ def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_models(spark, data_dir) -> WarehouseStore:
-    return WarehouseStore(spark, stable_folder(spark, "models", data_dir))
+    """Where the input folder's models are recorded, for later applications too."""
+    return WarehouseStore(spark, kept_folder(spark, "models", data_dir))
 
 
 def _fit_and_save(spark, data_dir) -> None:
@@ -170,17 +172,43 @@ def boosted_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fast_sale_scores(spark, data_dir) -> DataFrame:
     train, test = _labelled_split(spark, data_dir, stratified=True)
-    fitted = models.fit_fast_sale(train, SETTINGS)
-    scored = fitted.model.transform(test)
-    prob = models.probability_of_one()
-    return scored.select("listing_id", "fast_sale", (prob > 0.5).cast("int").alias("predicted_class"),
-                         prob.alias("probability"))
+    return models.score_fast_sale(models.fit_fast_sale(train, SETTINGS).model, test)
 
 
 def fast_sale_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fast_sale_scores(spark, data_dir)
 
 
+def train_fast_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the fast-sale classifier, then fit it on all sales and save it.
+
+    The importance of all features and the per-class report on the training
+    rows are written beside the model, as ``fast_sale_importance`` and ``fast_sale_report``.
+    """
+    labelled = analytics.fast_sale_label(spark, data_dir)
+    folded = materialize(models.kfold_assign(labelled, by=["fast_sale"]), run_folder(spark, "sale_folds"))
+    folds = models.cross_validate_fast_sale(folded, SETTINGS)
+    rows = [(f"fold_{i}", metric, value) for i, fold in enumerate(folds) for metric, value in fold.items()]
+    for metric in folds[0]:
+        values = [fold[metric] for fold in folds if fold[metric] is not None]
+        rows += [("cv_mean", metric, fmean(values) if values else None), ("cv_std", metric, pstdev(values) if values else None)]
+
+    fitted, folder = models.fit_fast_sale(folded, SETTINGS), run_folder(spark, "fast_sale_model")
+    fitted.model.save(folder)
+    importance = models.feature_importance(fitted, models.SALE_NUMBERS)
+    saved = _saved_models(spark, data_dir)
+    with saved.batch():
+        saved.replace("fast_sale_importance", spark.createDataFrame(importance, "feature string, importance double"))
+        saved.replace("fast_sale_report", metrics.classification_report(models.score_fast_sale(fitted.model, folded)))
+        saved.replace("fast_sale_model", spark.createDataFrame([(folder,)], "folder string"))
+    return spark.createDataFrame(rows, "scope string, metric string, value double")
+
+
+def saved_fast_sale_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The classifier that ``train_fast_sale_model`` saved last."""
+    return PipelineModel.load(_saved_models(spark, data_dir).read("fast_sale_model").first().folder)
+
+
 def cross_validate_price(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = materialize(models.kfold_assign(_training(spark, data_dir)), run_folder(spark, "folds"))
     return models.cross_validate(folded, ["baseline", "forest", "boosted"], SETTINGS)

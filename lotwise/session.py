@@ -48,6 +48,11 @@ def stable_folder(spark: SparkSession, name: str, key: str) -> str:
     return f"{scratch_root(spark)}/lotwise/{app}/{name}-{digest}"
 
 
+def kept_folder(spark: SparkSession, name: str, key: str) -> str:
+    """A folder that is the same for the same key in every application with the same ``spark.checkpoint.dir``."""
+    return f"{scratch_root(spark)}/lotwise/kept/{name}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:16]}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

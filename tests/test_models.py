@@ -1,6 +1,11 @@
 """Models on planted signal: splits, folds, fit, save and reload."""
 
+import json
+import os
 import random
+import subprocess
+import sys
+from statistics import fmean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -64,3 +69,61 @@ def test_boosted_beats_baseline_and_reloads(spark, tmp_path):
     assert set(imp) == set(NUMERIC_FEATURES + CATEGORICAL_FEATURES)
     assert abs(sum(imp.values()) - 1.0) < 1e-9
     assert max(imp, key=imp.get) in ("year", "base_model", "kilometres")
+
+
+def test_categories_are_encoded_by_training_prices_alone(spark):
+    rows = _rows(spark, 400)
+    fitted = models.fit_price_model(rows, "boosted")
+    known = rows.collect()
+    overall = fmean(r.price for r in known)
+    expected = {}
+    for model in {r.base_model for r in known}:
+        own = [r.price for r in known if r.base_model == model]
+        expected[model] = (sum(own) + models.SMOOTHING * overall) / (len(own) + models.SMOOTHING)
+    # Rows to score have other prices, and one an unseen model.
+    held_out = rows.limit(50).withColumn("price", F.lit(1e9)).withColumn(
+        "base_model", F.when(F.col("listing_id") == 1, "NEVER SEEN").otherwise(F.col("base_model")))
+    for r in fitted.model.transform(held_out).select("base_model", "base_model_number").collect():
+        assert abs(r.base_model_number - expected.get(r.base_model, overall)) < 1e-6
+    # One number per feature, however many labels there are.
+    assert fitted.model.stages[-1].numFeatures == len(NUMERIC_FEATURES) + len(CATEGORICAL_FEATURES)
+
+
+NEW_PROCESS = """
+import json, sys
+from pyspark.sql import SparkSession
+from lotwise.operators import models
+from lotwise.plans import modelling
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+modelling._fit_and_save = None
+rows = spark.read.parquet(sys.argv[3])
+sales = models.score_fast_sale(modelling.saved_fast_sale_model(spark, sys.argv[2]), rows)
+prices = models.predict_price(modelling.saved_price_model(spark, sys.argv[2]), rows)
+print("\\n" + json.dumps([{r.listing_id: r.probability for r in sales.collect()}, {r.listing_id: r.predicted_price for r in prices.collect()}]))
+"""
+
+
+def test_another_application_uses_the_saved_models(spark, data_root, tmp_path):
+    from lotwise.plans import analytics, modelling
+    from lotwise.session import scratch_root
+    d = f"{data_root}/sf0.001"
+    found = {(r.scope, r.metric): r.value for r in modelling.train_fast_sale_model(spark, d).collect()}
+    assert len(found) == 21
+    for metric in ("accuracy", "f1", "auc"):
+        folds = [v for f in range(5) if (v := found[f"fold_{f}", metric]) is not None]
+        assert all(0 <= v <= 1 for v in folds)
+        assert found["cv_mean", metric] == fmean(folds) and found["cv_std", metric] == pstdev(folds)
+    saved = modelling._saved_models(spark, d)
+    assert {r.feature for r in saved.read("fast_sale_importance").collect()} == {*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "price"}
+    assert saved.read("fast_sale_report").count() == 4
+
+    analytics.fast_sale_label(spark, d).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    here = [{str(r.listing_id): r.probability for r in models.score_fast_sale(modelling.saved_fast_sale_model(spark, d), rows).collect()},
+            {str(r.listing_id): r.predicted_price for r in models.predict_price(modelling.saved_price_model(spark, d), rows).collect()}]
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    answer = subprocess.run([sys.executable, "-c", NEW_PROCESS, scratch_root(spark), d, f"{tmp_path}/rows"], capture_output=True, text=True,
+                            env=os.environ | {"PYTHONPATH": root}, timeout=300)
+    assert answer.returncode == 0, answer.stderr[-2000:]
+    assert json.loads(answer.stdout.strip().splitlines()[-1]) == here
