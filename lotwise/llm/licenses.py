@@ -3,8 +3,8 @@
 A notice's neighbourhood compresses much better when the compressor knows the
 right template. Every candidate block is compressed once alone and once with
 each template as raw zstandard dictionary; the templates rank by the bytes they
-save, and the best must then agree with the block word for word, but for words
-that don't matter.
+save. In that order, each that saves anything must agree with the block word for word,
+but for words that don't matter; a block may hold several notices.
 """
 
 from __future__ import annotations
@@ -38,14 +38,34 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "non-commercial", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "public domain", "Dedicated to the public domain under CC0 1.0."),
     ("All rights reserved", "proprietary", "All rights reserved."),
+    ("BSD", "permissive", "Released under the BSD 2-Clause License."),
+    ("BSD", "permissive", "Released under the BSD 3-Clause License."),
+    ("GPL-2.0", "copyleft", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"),
+    ("GPL-3.0", "copyleft", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
+    ("LGPL-3.0", "copyleft", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                             "either version 3"),
+    ("AGPL-3.0", "copyleft", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                             "either version 3"),
+    ("CC-BY-4.0", "attribution", "Licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "copyleft", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "non-commercial", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+# Identifiers that stand in "SPDX-License-Identifier" lines, by license name.
+IDENTIFIERS = {
+    "MIT": ["MIT"], "Apache-2.0": ["Apache-2.0"], "BSD": ["BSD-2-Clause", "BSD-3-Clause"], "ISC": ["ISC"],
+    "GPL-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"], "GPL-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "LGPL-3.0": ["LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"], "AGPL-3.0": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "MPL-2.0": ["MPL-2.0"], "CC-BY-4.0": ["CC-BY-4.0"], "CC-BY-SA-4.0": ["CC-BY-SA-4.0"], "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+    "CC0-1.0": ["CC0-1.0"],
+}
+_KINDS = {name: kind for name, kind, _ in TEMPLATES}
+TEMPLATES += [(name, _KINDS[name], f"SPDX-License-Identifier: {written}") for name, forms in IDENTIFIERS.items() for written in forms]
 # Words of a notice that may differ without changing the license.
 FILLERS = frozenset("a an and are by dedicated distributed is it library licensed of program project provided "
                     "published released software terms the this to under use v version work".split())
 CUE = (r"(?i)licen[sc]e|all rights reserved|public domain|permission is hereby granted|"
        r"redistribution and use|\bCC0\b|\bCC BY")
 BLOCK_WORDS = 14
-RANKED = 3
 
 
 class Notice(NamedTuple):
@@ -84,17 +104,20 @@ class NoticeFinder:
             yield start, text[start:end]
 
     def judge(self, start: int, block: str) -> list[Notice]:
-        """The notices of a block: the best-ranked templates whose telling words all stand in it, in order."""
+        """The notices of a block: the templates, best first, whose telling words all stand in it in order, each word for one."""
         data, words = block.encode(), _words(block)
+        present = FILLERS.union(words)
         alone = len(self.alone.compress(data))
         ranked = sorted(((alone - len(c.compress(data)), -i) for i, (*_, c) in enumerate(self.templates)), reverse=True)
         found, places = [], set()
-        for saved, i in ranked[:RANKED]:
+        for saved, i in ranked:
             name, kind, expected, _ = self.templates[-i]
+            if saved <= 0 or not present.issuperset(expected):
+                continue
             match = [m for m in SequenceMatcher(None, expected, words, autojunk=False).get_matching_blocks() if m.size]
             agreed = {m.a + j for m in match for j in range(m.size)}
             changed = [w for j, w in enumerate(expected) if j not in agreed]
-            if not match or saved <= 0 or not FILLERS.issuperset(changed):
+            if not match or not FILLERS.issuperset(changed):
                 continue
             telling = [m.b + j for m in match for j in range(m.size) if expected[m.a + j] not in FILLERS]
             between = words[telling[0]:telling[-1] + 1]

@@ -3,8 +3,8 @@
 Only suffixes at content-selected positions are kept: of every window of word
 runs, the one with the smallest hash (its minimiser). Equal passages select equal
 positions, so each long repeat keeps a suffix in all its documents. Sorting the
-suffixes puts equal beginnings side by side, where neighbours are compared; from
-there a match is extended left and right on the documents' words.
+suffixes by their beginnings, and those by the words around them, puts equal passages
+side by side, where neighbours are compared; from there a match is extended left and right on the documents' words.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def selected_positions(runs: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(views)) + views.argmin(axis=1))
 
 
-def _suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start and beginning (as a hash) of the suffixes kept for a document.
+def _suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start, beginning (as a hash) and surroundings of the suffixes kept for a document.
 
     An anchor is a minimiser of runs of ``k`` words. A repeat of ``min_words``
     words holds one and, whatever lies before or after it, one of the starts
     ``STEP`` words apart from which ``min_words - STEP + 1`` words are inside.
+    The surroundings are hashes of the ``STEP`` runs of ``min_words`` words around
+    that beginning, 0 where the text is too short for one.
     """
     k, compared = min_words * 2 // 5, min_words - STEP + 1
     hashes = word_hashes(words)
@@ -50,12 +52,26 @@ def _suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarra
     starts = at[:, None] - back
     begins = run_hashes(hashes, compared)
     inside = (starts >= 0) & (starts < len(begins))
-    return np.repeat(runs[at], inside.sum(axis=1)), starts[inside], begins[starts[inside]]
+    anchors, starts = np.repeat(runs[at], inside.sum(axis=1)), starts[inside]
+    whole = (mix(run_hashes(hashes, min_words)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    first = starts[:, None] - np.arange(STEP)
+    around = np.where((first >= 0) & (first < len(whole)), whole[np.clip(first, 0, len(whole) - 1)], np.uint32(0))
+    return anchors, starts, begins[starts], around
+
+
+def _neighbours(doc: np.ndarray, starts: np.ndarray, begins: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Every other document of each group with the same run of words beside the smallest: both and their shift."""
+    order = np.lexsort((starts, doc, run, begins))
+    doc, starts, begins, run = (x[order] for x in (doc, starts, begins, run))
+    new = np.append(True, (begins[1:] != begins[:-1]) | (run[1:] != run[:-1])) if len(doc) else np.empty(0, bool)
+    head = np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
+    found = np.flatnonzero(doc != doc[head])
+    return np.stack([doc[head][found], doc[found], (starts[found] - starts[head][found]).astype(np.int64)])
 
 
 def _matches(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
     """Document pairs ``a`` < ``b`` and ``shift`` (position in b minus position in a) whose suffixes begin alike."""
-    kinds = {"begins": np.dtype(np.uint64), "starts": np.dtype(np.int32), "owners": np.dtype(np.int32)}
+    kinds = {"begins": np.dtype(np.uint64), "starts": np.dtype(np.int32), "around": np.dtype(np.uint32), "owners": np.dtype(np.int32)}
 
     def enter(batches):
         for batch in batches:
@@ -69,14 +85,15 @@ def _matches(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
                 anchors = np.concatenate([x[1] for x in kept])
                 arrays = {"begins": np.concatenate([x[3] for x in kept]),
                           "starts": np.concatenate([x[2] for x in kept]).astype(np.int32),
+                          "around": np.concatenate([x[4] for x in kept]),
                           "owners": np.repeat([x[0] for x in kept], [len(x[1]) for x in kept]).astype(np.int32)}
                 part = slice(at, at + DOCUMENTS_AT_ONCE)
                 for rows in scatter((anchors % np.uint64(buckets)).astype(np.int64), arrays):
                     # Each row brings along the documents it mentions.
                     mentioned = [np.unique(np.frombuffer(o, np.int32), return_inverse=True)
-                                 for o in rows.column(3).to_pylist()]
+                                 for o in rows.column(4).to_pylist()]
                     yield pa.RecordBatch.from_arrays([
-                        rows.column(0), rows.column(1), rows.column(2),
+                        rows.column(0), rows.column(1), rows.column(2), rows.column(3),
                         pa.array([m[1].astype(np.int32).tobytes() for m in mentioned], pa.binary()),
                         pa.array([ids[part][m[0]].tobytes() for m in mentioned], pa.binary()),
                         pa.array([contents[part][m[0]].tobytes() for m in mentioned], pa.binary())],
@@ -94,16 +111,18 @@ def _matches(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
         smallest = np.empty(len(ids), np.int64)
         smallest[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
         doc, starts, begins = smallest[owner], got["starts"], got["begins"]
-        order = np.lexsort((starts, doc, begins))
-        doc, starts, begins = doc[order], starts[order], begins[order]
-        new = np.flatnonzero(np.append(True, begins[1:] != begins[:-1])) if len(doc) else np.empty(0, np.int64)
-        head = np.repeat(new, np.diff(np.append(new, len(doc))))
-        found = np.flatnonzero(doc != doc[head])
-        pairs = np.unique(np.stack([doc[head][found], doc[found], starts[found] - starts[head][found]]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1], "shift": pairs[2]})
+        around = got["around"].reshape(-1, STEP)
+        order = np.argsort(begins, kind="stable")
+        same = begins[order][1:] == begins[order][:-1]
+        shared = order[np.append(False, same) | np.append(same, False)] if len(order) else order
+        # What two documents have in common before and after the beginning decides which are neighbours.
+        pairs = [_neighbours(doc[rows], starts[rows], begins[rows], around[rows, i])
+                 for i in range(STEP) for rows in [shared[around[shared, i] > 0]]]
+        found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        return pa.table({"a": found[0], "b": found[1], "shift": found[2]})
 
     return (docs.select("doc_id", "content", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(enter, "bucket int, begins binary, starts binary, owners binary, ids binary, contents binary")
+            .mapInArrow(enter, "bucket int, begins binary, starts binary, around binary, owners binary, ids binary, contents binary")
             .groupBy("bucket").applyInArrow(compare, "a long, b long, shift long"))
 
 
@@ -215,5 +234,5 @@ def drop_repeats(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
     joined = docs.join(broadcast_if_small(spans), docs.doc_id == F.col("_doc"), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
         cut(F.when(F.col("_spans").isNotNull(), F.col("text").cast("binary")), "_spans").cast("string"))
-    return (joined.withColumn("text", text).where(F.col("_spans").isNull() | (F.trim("text") != ""))
+    return (joined.withColumn("text", text).where(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .select(*docs.columns))

@@ -59,6 +59,29 @@ def test_finds_all_repeats_and_nothing_else(spark):
     assert before == after
 
 
+def test_shorter_match_in_the_first_document_hides_nothing(spark):
+    # Invented passages of two documents each; a third with a smaller id has only their first or last 48 words.
+    rng = random.Random(9)
+    word = lambda: str(rng.randrange(10 ** 9))
+    rows, passages = [], {}
+    for trial in range(80):
+        size = 50 + trial % 4
+        passage = [word() for _ in range(size)]
+        part = passage[:48] if trial % 3 else passage[-48:]
+        for i, middle in enumerate((part, passage, passage)):
+            text = [word() for _ in range(rng.randrange(60))] + middle + [word() for _ in range(rng.randrange(60))]
+            rows.append((10 * trial + i, " ".join(text)))
+        passages[10 * trial + 2] = size
+    found = {r.doc_id: r.end - r.start for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() if not r.kept}
+    assert found == passages
+
+
+def test_blank_leftovers_are_dropped(spark):
+    passage = " ".join(map(str, range(60)))
+    left = drop_repeats(spark.createDataFrame([(1, passage), (2, f"\n{passage}\n\t"), (3, "")], "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_common_runs_at_a_shift():
     left, right = np.array([9, 1, 2, 3, 8, 4, 5]), np.array([0, 0, 1, 2, 3, 7, 4, 5])
     assert common_runs(left, right, 1, 2) == [(1, 3), (5, 2)]
