@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import materialize
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -38,3 +40,18 @@ def dense_sequence(df: DataFrame, key: str, out: str, start: int = 1,
             .withColumn(out, (F.lit(start) + F.col("_offset") + F.row_number().over(inner) - 1)
                         .cast("bigint"))
             .drop("_bucket", "_offset"))
+
+
+def dense_sequence_by_text(df: DataFrame, key: str, out: str, path: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... in ascending order of the text column ``key``.
+
+    Rows are written to ``path`` by ranges of the key; each range is then
+    numbered on its own, after the rows of the ranges before it.
+    """
+    ranged = materialize(df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()), path)
+    counts = ranged.groupBy("_range").count()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy("_range").orderBy(key)
+    return (ranged.join(F.broadcast(offsets), "_range").withColumn(out, F.col("_offset") + F.row_number().over(inner))
+            .drop("_range", "_offset"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.text import (digits_only_long, iso_date, money, strict_int_or_zero,
                                     strip, upper_or_unknown)
+from lotwise.session import broadcast_if_small, materialize, run_folder
 
 # Detail attributes whose missing values get the 'Unknown' placeholder.
 FILL_COLUMNS = ["condition", "transmission", "drivetrain", "seats", "body_style", "colour", "model"]
@@ -61,16 +62,16 @@ def bin_rare_categories(df: DataFrame, columns: list[str] = RARE_COLUMNS,
 
     The values of all binned columns are counted in one pass (an unpivot
     and a partial aggregation). The frequent values (at most rows /
-    min_count, in practice the vocabulary) are kept in memory and broadcast
+    min_count, in practice the vocabulary) are written once and broadcast
     after a size check, so the rows are not shuffled by a skewed key such as
     a model that holds a tenth of all ads.
     """
-    from lotwise.session import broadcast_if_small
     pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_value"))
                       for c in columns])
     frequent = (df.select(F.inline(pairs)).where(F.col("_value").isNotNull())
                 .groupBy("_col", "_value").count().where(F.col("count") >= min_count)
-                .select("_col", "_value").persist())
+                .select("_col", "_value"))
+    frequent = materialize(frequent, run_folder(df.sparkSession, "frequent_values"))
     out = df
     for c in columns:
         flag = f"_keep_{c}"

@@ -217,14 +217,19 @@ def hub_distances(locations: DataFrame, geocodes: DataFrame, routes: DataFrame,
     return out.drop("_pkey", "_lon", "_lat")
 
 
+def distance_worklist(locations: DataFrame) -> DataFrame:
+    """The locations that lack a road distance to either hub."""
+    lacking = F.col("distance_from_edmonton_km").isNull() | F.col("distance_from_calgary_km").isNull()
+    return locations.where(lacking).select("location_id", "city_name")
+
+
 def enrich_distances(locations: DataFrame, geocodes: DataFrame, routes: DataFrame) -> DataFrame:
     """Locations with both hub distances, set only when both are known.
 
     ``locations`` has location_id, city_name and the two distance columns;
     rows that already have both distances keep them.
     """
-    todo = locations.select("location_id", "city_name",
-                            alias_city(F.col("city_name")).alias("query"))
+    todo = distance_worklist(locations).withColumn("query", alias_city(F.col("city_name")))
     found = hub_distances(todo, geocodes, routes)
     both = (F.col("distance_from_edmonton_km").isNotNull()
             & F.col("distance_from_calgary_km").isNotNull())

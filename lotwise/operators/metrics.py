@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import materialize, run_folder
+
 
 def regression_metrics(scored: DataFrame, actual: str, predicted: str,
                        by: list[str] | None = None) -> DataFrame:
@@ -92,7 +94,8 @@ def roc_auc(scored: DataFrame, label: str = "fast_sale", score: str = "probabili
     bucket = F.least(F.floor((F.col("s") - F.lit(lo)) / F.lit(span) * buckets), F.lit(buckets - 1))
     per_score = (rows.groupBy(s.alias("s")).agg(F.count_if(y == 1).alias("pos"),
                                                  F.count_if(y == 0).alias("neg"))
-                 .withColumn("b", bucket.cast("int")).persist())
+                 .withColumn("b", bucket.cast("int")))
+    per_score = materialize(per_score, run_folder(spark, "scores"))
     totals = {r["b"]: r["neg"] for r in per_score.groupBy("b").agg(F.sum("neg").alias("neg")).collect()}
     offsets, run = [], 0
     for b in sorted(totals):

@@ -74,7 +74,7 @@ def small_enough(dims: DataFrame, limit: int = BROADCAST_MAX_LABELS) -> bool:
     return dims.limit(limit + 1).count() <= limit
 
 
-def _with_ids(valid: DataFrame, dims: DataFrame) -> DataFrame:
+def with_label_ids(valid: DataFrame, dims: DataFrame) -> DataFrame:
     """Replace each label by its dimension id.
 
     Dimensions are label vocabularies; when the whole dimension table is
@@ -96,7 +96,7 @@ def _with_ids(valid: DataFrame, dims: DataFrame) -> DataFrame:
 def load_facts(valid: DataFrame, dims: DataFrame, vehicle_start: int = 1,
                listing_start: int = 1, status_start: int = 1) -> DataFrame:
     """One combined fact row per valid listing, with dimension ids and new keys."""
-    with_ids = _with_ids(valid, dims)
+    with_ids = with_label_ids(valid, dims)
     numbered = dense_sequence(with_ids, "ingest_seq", "_n", start=0)
     return numbered.select(
         (F.col("_n") + vehicle_start).alias("vehicle_id"),
@@ -161,13 +161,18 @@ def upsert_facts(current: DataFrame | None, valid: DataFrame, dims: DataFrame) -
 
     For a hash seen several times the row with the largest ingest_seq sets
     the values; ids belong to the hash and are assigned once, in order of
-    the first row of each new hash, after the current maximum.
+    the first row of each new hash, after the current maximum. A stored row
+    from a later ingest_seq than the batch's stays.
     """
     latest = (valid.groupBy("link_url_hash")
               .agg(F.max_by(F.struct(*valid.columns), F.col("ingest_seq")).alias("r"),
                    F.min("ingest_seq").alias("_first_seq"))
               .select("r.*", "_first_seq"))
-    with_ids = _with_ids(latest, dims)
+    if current is not None:
+        stored = current.select("link_url_hash", F.col("ingest_seq").alias("_stored_seq"))
+        latest = (latest.join(stored, "link_url_hash", "left")
+                  .where(F.col("ingest_seq") >= F.coalesce("_stored_seq", "ingest_seq")).drop("_stored_seq"))
+    with_ids = with_label_ids(latest, dims)
     if current is None:
         fresh = dense_sequence(with_ids.select("link_url_hash", "_first_seq"), "_first_seq", "_n", start=1)
         keyed = fresh.select("link_url_hash", F.col("_n").alias("vehicle_id"),
@@ -187,3 +192,20 @@ def upsert_facts(current: DataFrame | None, valid: DataFrame, dims: DataFrame) -
         untouched = current.join(with_ids.select("link_url_hash"), "link_url_hash", "left_anti")
         merged = merged.select(*current.columns).unionByName(untouched)
     return merged
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """How ``after`` differs from ``before``: ``key``, ``operation`` and ``changed_columns`` (alphabetical).
+
+    ``key`` is unique in both. Two nulls are equal, a null and a value differ.
+    Rows that are the same have no row; inserted and deleted ones name no columns.
+    """
+    left = before.select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
+    both = left.join(after.select(key, F.struct(*columns).alias("_new")), F.col("_key") == F.col(key), "full")
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in sorted(columns)]))
+    operation = (F.when(F.col("_key").isNull(), "INSERT").when(F.col(key).isNull(), "DELETE")
+                 .when(F.size(differs) > 0, "UPDATE"))
+    return (both.select(F.coalesce(key, "_key").alias(key), operation.alias("operation"),
+                        F.when(operation == "UPDATE", differs).alias("changed_columns"))
+            .where(F.col("operation").isNotNull()))

@@ -13,15 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import comparables, metrics, profiling, quality, warehouse
+from lotwise.functions.ordering import dense_sequence_by_text
+from lotwise.operators import comparables, enrichment, metrics, profiling, quality, warehouse
 from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_sale_label as label_view,
                                         price_training_set as training_view, sale_speed_cohort as cohort_view,
                                         segment_labels as segments_view, unknown_flags as flags_view,
                                         CATEGORICAL_FEATURES, FEATURE_COLUMNS)
 from lotwise.plans import master_file
+from lotwise.plans.collection import collection_run
 from lotwise.plans.warehouse_catalog import create_warehouse, object_counts
-from lotwise.plans.warehouse_load import (feature_view, fresh_warehouse, load_warehouse, warehouse_for)
-from lotwise.session import broadcast_if_small, read_table
+from lotwise.plans.warehouse_load import (feature_view, fresh_warehouse, locations_of, load_warehouse, warehouse_for)
+from lotwise.plans.warehouse_store import WarehouseStore
+from lotwise.session import broadcast_if_small, kept_folder, read_table, run_folder
 
 
 # ---- warehouse load -------------------------------------------------------
@@ -66,15 +69,28 @@ def build_warehouse(spark: SparkSession, data_dir: str, database: str | None = N
     return object_counts(spark, database)
 
 
+def crawl_to_warehouse(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """From the stored crawl to the loaded warehouse: every loaded listing with its features and dates.
+
+    A run with a name can be started again after a failure, in any application: it
+    goes on after the last stage that finished. Without a name every run is new.
+    """
+    store = WarehouseStore(spark, kept_folder(spark, "crawl", f"{data_dir} {run}")) if run else fresh_warehouse(spark)
+    if not store.exists("tracked_master"):
+        store.replace("tracked_master", collection_run(spark, data_dir))
+    if not store.exists("listing_facts"):
+        tracked = store.read("tracked_master").withColumn("price_cad", F.col("price_cad").cast("decimal(15,2)"))
+        as_text = tracked.select(*[F.col(c).cast("string").alias(c) for c in tracked.columns])
+        numbered = dense_sequence_by_text(as_text, "link", "ingest_seq", run_folder(spark, "links"))
+        load_warehouse(spark, data_dir, store, master=numbered)
+    columns = [c for c in FEATURE_COLUMNS if c != "listing_id"]
+    return feature_view(store).select("link_url_hash", *columns, "scrape_date", "sold_date")
+
+
 def distance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations of a freshly loaded dimension table that lack a hub distance."""
+    """The distance lookups that a new warehouse needs: its locations before any distance is known."""
     dims = warehouse_for(spark, data_dir).read("dimensions")
-    locations = dims.where(F.col("dimension") == "location").select(
-        F.col("id").alias("location_id"), F.col("label").alias("city_name"),
-        F.lit(None).cast("double").alias("distance_from_edmonton_km"),
-        F.lit(None).cast("double").alias("distance_from_calgary_km"))
-    todo = (F.col("distance_from_edmonton_km").isNull() | F.col("distance_from_calgary_km").isNull())
-    return locations.where(todo).select("location_id", "city_name")
+    return enrichment.distance_worklist(locations_of(dims))
 
 
 def enrich_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +100,6 @@ def enrich_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts after loading the valid listings twice, merged on the link hash."""
-    from lotwise.plans.warehouse_store import WarehouseStore
-    from lotwise.session import run_folder
     store = WarehouseStore(spark, run_folder(spark, "upsert"))
     typed = store.replace("staging", master_file.transformed(spark, data_dir))
     valid = quality.validate_listings(typed)
@@ -130,7 +144,8 @@ def days_to_sell_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = weather_table(spark, data_dir).select(
         "location_id", F.col("weather_date").alias("sold_date"), "temperature_c", "weather_code",
         F.col("condition_label").alias("_weather_label"))
-    joined = sales.join(weather, ["location_id", "sold_date"], "left")
+    # A day's sales of one large city share a key; a broadcast leaves them where they are.
+    joined = sales.join(broadcast_if_small(weather), ["location_id", "sold_date"], "left")
     return joined.select("listing_id", "days_to_sell", "sold_date", "city_name", "temperature_c",
                          "weather_code", F.col("_weather_label").alias("condition_label"))
 

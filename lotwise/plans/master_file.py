@@ -51,9 +51,18 @@ def repost_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marked_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = raw_master(spark, data_dir)
-    matches = reposts.repost_matches(reposts.repost_candidates(m))
-    return reposts.mark_reposts(m, matches)
+    return with_reposts(raw_master(spark, data_dir))
+
+
+def with_reposts(master: DataFrame) -> DataFrame:
+    """A master file with the statuses of reposted and reshelved ads."""
+    return reposts.mark_reposts(master, reposts.repost_matches(reposts.repost_candidates(master)))
+
+
+def typed_listings(master: DataFrame) -> DataFrame:
+    """Any table laid out as the master file, taken through repost marking, cleaning and typing."""
+    marked = materialize(with_reposts(master_io.normalise_master(master)), run_folder(master.sparkSession, "marked_master"))
+    return cleaning.transform_listings(cleaning.clean_listings(marked))
 
 
 def mark_reposts(spark: SparkSession, data_dir: str) -> DataFrame:

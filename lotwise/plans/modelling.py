@@ -106,9 +106,9 @@ def _holdout(spark, data_dir):
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
 
 
-def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_price_model(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     train, test = _holdout(spark, data_dir)
-    fitted = models.fit_price_model(train, "forest", SETTINGS)
+    fitted = models.fit_price_model(train, "forest", settings)
     return models.predict_price(fitted, test).select("listing_id", "price", "predicted_price")
 
 
@@ -117,7 +117,7 @@ def _saved_models(spark, data_dir) -> WarehouseStore:
     return WarehouseStore(spark, kept_folder(spark, "models", data_dir))
 
 
-def _fit_and_save(spark, data_dir) -> None:
+def _fit_and_save(spark, data_dir, settings: models.Settings = SETTINGS) -> None:
     """Fit the boosted price model on the holdout training rows and save it.
 
     Quotes use the new model once it is written whole; a run that fails before
@@ -125,7 +125,7 @@ def _fit_and_save(spark, data_dir) -> None:
     """
     train, _ = _holdout(spark, data_dir)
     folder = run_folder(spark, "price_model")
-    models.fit_price_model(train, "boosted", SETTINGS).model.save(folder)
+    models.fit_price_model(train, "boosted", settings).model.save(folder)
     _saved_models(spark, data_dir).replace("price_model", spark.createDataFrame([(folder,)], "folder string"))
 
 
@@ -163,23 +163,23 @@ def _labelled_split(spark, data_dir, stratified: bool):
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
 
 
-def boosted_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_days_model(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     train, test = _labelled_split(spark, data_dir, stratified=False)
-    fitted = models.fit_days_model(train, SETTINGS)
+    fitted = models.fit_days_model(train, settings)
     scored = fitted.model.transform(test)
     return scored.select("listing_id", "days_to_sell", F.col("prediction").alias("predicted_days"))
 
 
-def _fast_sale_scores(spark, data_dir) -> DataFrame:
+def _fast_sale_scores(spark, data_dir, settings: models.Settings = SETTINGS) -> DataFrame:
     train, test = _labelled_split(spark, data_dir, stratified=True)
-    return models.score_fast_sale(models.fit_fast_sale(train, SETTINGS).model, test)
+    return models.score_fast_sale(models.fit_fast_sale(train, settings).model, test)
 
 
-def fast_sale_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fast_sale_scores(spark, data_dir)
+def fast_sale_classifier(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
+    return _fast_sale_scores(spark, data_dir, settings)
 
 
-def train_fast_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_fast_sale_model(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     """Cross-validate the fast-sale classifier, then fit it on all sales and save it.
 
     The importance of all features and the per-class report on the training
@@ -187,13 +187,13 @@ def train_fast_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = analytics.fast_sale_label(spark, data_dir)
     folded = materialize(models.kfold_assign(labelled, by=["fast_sale"]), run_folder(spark, "sale_folds"))
-    folds = models.cross_validate_fast_sale(folded, SETTINGS)
+    folds = models.cross_validate_fast_sale(folded, settings)
     rows = [(f"fold_{i}", metric, value) for i, fold in enumerate(folds) for metric, value in fold.items()]
     for metric in folds[0]:
         values = [fold[metric] for fold in folds if fold[metric] is not None]
         rows += [("cv_mean", metric, fmean(values) if values else None), ("cv_std", metric, pstdev(values) if values else None)]
 
-    fitted, folder = models.fit_fast_sale(folded, SETTINGS), run_folder(spark, "fast_sale_model")
+    fitted, folder = models.fit_fast_sale(folded, settings), run_folder(spark, "fast_sale_model")
     fitted.model.save(folder)
     importance = models.feature_importance(fitted, models.SALE_NUMBERS)
     saved = _saved_models(spark, data_dir)
@@ -209,9 +209,9 @@ def saved_fast_sale_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return PipelineModel.load(_saved_models(spark, data_dir).read("fast_sale_model").first().folder)
 
 
-def cross_validate_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_price(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     folded = materialize(models.kfold_assign(_training(spark, data_dir)), run_folder(spark, "folds"))
-    return models.cross_validate(folded, ["baseline", "forest", "boosted"], SETTINGS)
+    return models.cross_validate(folded, ["baseline", "forest", "boosted"], settings)
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.compare_models(fold_summary(spark, data_dir))
 
 
-def learning_curve(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, steps: int = 8, settings: models.Settings = SETTINGS) -> DataFrame:
     """Boosted-model train and validation r2 at growing training shares.
 
     Subsets are nested (a row in a smaller share is in every larger one);
@@ -233,7 +233,7 @@ def learning_curve(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFr
     u = F.pmod(F.xxhash64(F.col("listing_id"), F.lit(models.SEED + 1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     base = materialize(train.withColumn("_u", u), run_folder(spark, "curve_rows"))
     groups = {str(share): models.kfold_assign(base.where(F.col("_u") < share).drop("_u")) for share in shares}
-    res = models.cross_validate(groups, ["boosted"], SETTINGS, rounds=SETTINGS.curve_rounds,
+    res = models.cross_validate(groups, ["boosted"], settings, rounds=settings.curve_rounds,
                                 train_metrics=True)
     agg = (res.groupBy("group").agg(F.avg("train_r2").alias("train_r2_mean"),
                                     F.stddev_pop("train_r2").alias("train_r2_std"),
@@ -261,14 +261,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
-def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_price_model(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     """Cross-validation report, final boosted fit on the holdout training rows, saved model."""
     folded = materialize(models.kfold_assign(_training(spark, data_dir)), run_folder(spark, "folds"))
-    cv = models.cross_validate(folded, ["baseline", "forest", "boosted"], SETTINGS)
+    cv = models.cross_validate(folded, ["baseline", "forest", "boosted"], settings)
     folder = run_folder(spark, "training_report")
     cv.write.mode("overwrite").parquet(f"{folder}/fold_metrics")
     summary = metrics.fold_summary(spark.read.parquet(f"{folder}/fold_metrics")).where(F.col("model") == "boosted")
-    _fit_and_save(spark, data_dir)
+    _fit_and_save(spark, data_dir, settings)
     _, test = _holdout(spark, data_dir)
     scored = models.predict_price(saved_price_model(spark, data_dir), test)
     hold = metrics.regression_metrics(scored, "price", "predicted_price")
@@ -281,13 +281,13 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_long.unionByName(hold_long)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, settings: models.Settings = SETTINGS) -> DataFrame:
     """Boosted cross-validation with and without the completeness score, same folds."""
     train = _training(spark, data_dir)
     flags = unknown_flags(analytics.features(spark, data_dir)).select("listing_id", "unknown_score")
     folded = materialize(models.kfold_assign(train.join(flags, "listing_id", "left")), run_folder(spark, "folds"))
-    without = models.cross_validate(folded, ["boosted"], SETTINGS).withColumn("variant", F.lit("without"))
-    with_ = models.cross_validate(folded, ["boosted"], SETTINGS,
+    without = models.cross_validate(folded, ["boosted"], settings).withColumn("variant", F.lit("without"))
+    with_ = models.cross_validate(folded, ["boosted"], settings,
                                   numeric=NUMERIC_FEATURES + ["unknown_score"]).withColumn("variant", F.lit("with"))
     summary = metrics.fold_summary(without.unionByName(with_), by="variant")
     base = summary.where(F.col("variant") == "without").select("metric", F.col("mean").alias("_base"))

@@ -41,14 +41,14 @@ class LoadResult:
     summary: DataFrame
 
 
-def _locations_of(dims: DataFrame) -> DataFrame:
+def locations_of(dims: DataFrame) -> DataFrame:
     return dims.where(F.col("dimension") == "location").select(
         F.col("id").alias("location_id"), F.col("label").alias("city_name"),
         F.lit(None).cast("double").alias("distance_from_edmonton_km"),
         F.lit(None).cast("double").alias("distance_from_calgary_km"))
 
 
-def _audit_rows(store: WarehouseStore, changes: list[tuple[str, str, int]], user: str) -> DataFrame:
+def audit_rows(store: WarehouseStore, changes: list[tuple[str, str, int]], user: str) -> DataFrame:
     spark = store.spark
     current = store.read("audit_log")
     top = (current.agg(F.max("audit_id")).first()[0] or 0) if current is not None else 0
@@ -75,7 +75,7 @@ def _load_valid(spark: SparkSession, data_dir: str, store: WarehouseStore, valid
             store.append(name, rows)
             changes.append((name, "INSERT", valid_rows))
         # New location labels join the table without distances.
-        locs, before_known = _locations_of(dims), 0
+        locs, before_known = locations_of(dims), 0
         if store.exists("locations"):
             stored = store.read("locations")
             before_known = stored.where(F.col("distance_from_edmonton_km").isNotNull()).count()
@@ -85,20 +85,23 @@ def _load_valid(spark: SparkSession, data_dir: str, store: WarehouseStore, valid
         locs = store.replace("locations", enriched.select(*LOCATION_COLUMNS), key=["location_id"])
         after_known = locs.where(F.col("distance_from_edmonton_km").isNotNull()).count()
         changes.append(("dim_location", "UPDATE", after_known - before_known))
-    store.append("audit_log", _audit_rows(store, changes, getpass.getuser()))
+    store.append("audit_log", audit_rows(store, changes, getpass.getuser()))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, store: WarehouseStore,
-                   on_violation: str = "log") -> LoadResult:
+                   on_violation: str = "log", master: DataFrame | None = None) -> LoadResult:
     """Run the warehouse batch over the input folder into ``store``.
 
+    ``master`` takes the place of the folder's ``listing_master`` table.
+
     Valid rows that break a warehouse constraint are written to the
     ``constraint_violations`` table. With ``on_violation="fail"`` the batch
     then stops before any dimension or fact is written (rejects are kept);
     with ``"log"`` the load goes on and the violations stay on record. A load
     that stopped or broke off can be run again: it leaves no repeated rows.
     """
-    typed = store.replace("staging_listings", master_file.transformed(spark, data_dir))
+    listings = master_file.transformed(spark, data_dir) if master is None else master_file.typed_listings(master)
+    typed = store.replace("staging_listings", listings)
     # Row counts of the batch in one pass over the staged rows.
     input_rows, valid_rows = typed.agg(F.count(F.lit(1)), F.count_if(quality.all_pass())).first()
     rejected_rows = input_rows - valid_rows
@@ -175,7 +178,7 @@ def feature_view(store: WarehouseStore) -> DataFrame:
         "kilometres", "price_cad", "city_name", "distance_from_edmonton_km",
         "distance_from_calgary_km", "condition_label", "status_label", "transmission_type",
         "drivetrain_type", "body_style", "colour", "seats_count",
-        "scrape_date", "sold_date", "location_id")
+        "scrape_date", "sold_date", "location_id", "link_url_hash")
 
 
 FEATURE_COLUMNS = ["listing_id", "base_model", "year", "trim", "kilometres", "price_cad", "city_name",
