@@ -20,9 +20,9 @@ from lotwise.llm.scatter import gather, scatter
 from lotwise.llm.texts import bytes_column, mix, run_hashes, text_bytes, word_hashes
 from lotwise.session import broadcast_if_small, materialize, run_folder
 
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 MIN_WORDS = 50
-DOCUMENTS_AT_ONCE = 2_000
+DOCUMENTS_AT_ONCE = 1_000
 # Suffixes start this many words apart around a selected position.
 STEP = 5
 
