@@ -23,8 +23,6 @@ from lotwise.session import broadcast_if_small, materialize, run_folder
 BUCKET_BYTES = 8_000_000
 MIN_WORDS = 50
 DOCUMENTS_AT_ONCE = 1_000
-# Suffixes start this many words apart around a selected position.
-STEP = 5
 
 
 def selected_positions(runs: np.ndarray, window: int) -> np.ndarray:
@@ -35,28 +33,25 @@ def selected_positions(runs: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.arange(len(views)) + views.argmin(axis=1))
 
 
-def _suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start, beginning (as a hash) and surroundings of the suffixes kept for a document.
+def _anchor_words(min_words: int) -> int:
+    return min_words * 2 // 5
 
-    An anchor is a minimiser of runs of ``k`` words. A repeat of ``min_words``
-    words holds one and, whatever lies before or after it, one of the starts
-    ``STEP`` words apart from which ``min_words - STEP + 1`` words are inside.
-    The surroundings are hashes of the ``STEP`` runs of ``min_words`` words around
-    that beginning, 0 where the text is too short for one.
+
+def _suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Beginning (as a hash), start and surroundings of the suffixes kept for a document.
+
+    Suffixes start at the minimisers of runs of ``_anchor_words``. Every run of
+    ``min_words`` words holds one, wherever it stands. The surroundings are hashes of all the runs of
+    ``min_words`` words that hold this one, by how far before it they start; 0 where the text is too short.
     """
-    k, compared = min_words * 2 // 5, min_words - STEP + 1
+    k = _anchor_words(min_words)
     hashes = word_hashes(words)
     runs = mix(run_hashes(hashes, k))
-    at = selected_positions(runs, min_words - k + 1)
-    back = np.unique(np.append(np.arange(0, compared - k, STEP), compared - k))
-    starts = at[:, None] - back
-    begins = run_hashes(hashes, compared)
-    inside = (starts >= 0) & (starts < len(begins))
-    anchors, starts = np.repeat(runs[at], inside.sum(axis=1)), starts[inside]
+    starts = selected_positions(runs, min_words - k + 1)
     whole = (mix(run_hashes(hashes, min_words)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    first = starts[:, None] - np.arange(STEP)
+    first = starts[:, None] - np.arange(min_words - k + 1)
     around = np.where((first >= 0) & (first < len(whole)), whole[np.clip(first, 0, len(whole) - 1)], np.uint32(0))
-    return anchors, starts, begins[starts], around
+    return runs[starts], starts, around
 
 
 def _neighbours(doc: np.ndarray, starts: np.ndarray, begins: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -82,13 +77,12 @@ def _matches(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
                 kept = [(i, *_suffixes(words, min_words)) for i, words in enumerate(some) if len(words) >= min_words]
                 if not kept:
                     continue
-                anchors = np.concatenate([x[1] for x in kept])
-                arrays = {"begins": np.concatenate([x[3] for x in kept]),
-                          "starts": np.concatenate([x[2] for x in kept]).astype(np.int32),
-                          "around": np.concatenate([x[4] for x in kept]),
+                begins = np.concatenate([x[1] for x in kept])
+                arrays = {"begins": begins, "starts": np.concatenate([x[2] for x in kept]).astype(np.int32),
+                          "around": np.concatenate([x[3] for x in kept]),
                           "owners": np.repeat([x[0] for x in kept], [len(x[1]) for x in kept]).astype(np.int32)}
                 part = slice(at, at + DOCUMENTS_AT_ONCE)
-                for rows in scatter((anchors % np.uint64(buckets)).astype(np.int64), arrays):
+                for rows in scatter((begins % np.uint64(buckets)).astype(np.int64), arrays):
                     # Each row brings along the documents it mentions.
                     mentioned = [np.unique(np.frombuffer(o, np.int32), return_inverse=True)
                                  for o in rows.column(4).to_pylist()]
@@ -111,13 +105,13 @@ def _matches(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
         smallest = np.empty(len(ids), np.int64)
         smallest[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
         doc, starts, begins = smallest[owner], got["starts"], got["begins"]
-        around = got["around"].reshape(-1, STEP)
+        around = got["around"].reshape(len(doc), -1) if len(doc) else np.empty((0, 1), np.uint32)
         order = np.argsort(begins, kind="stable")
         same = begins[order][1:] == begins[order][:-1]
         shared = order[np.append(False, same) | np.append(same, False)] if len(order) else order
         # What two documents have in common before and after the beginning decides which are neighbours.
         pairs = [_neighbours(doc[rows], starts[rows], begins[rows], around[rows, i])
-                 for i in range(STEP) for rows in [shared[around[shared, i] > 0]]]
+                 for i in range(around.shape[1]) for rows in [shared[around[shared, i] > 0]]]
         found = np.unique(np.concatenate(pairs, axis=1), axis=1)
         return pa.table({"a": found[0], "b": found[1], "shift": found[2]})
 
