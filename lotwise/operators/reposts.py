@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.similarity import title_ratio
-from lotwise.functions.text import digits_only_long, iso_date, number_or_zero, strip
+from lotwise.functions.text import digits_only_long, iso_date, number_or_null, number_or_zero, strip
+from lotwise.session import materialize, run_folder
 
 # Brands recognised in titles, tested as substrings in this order.
 REPOST_BRANDS = [
@@ -154,7 +155,10 @@ def repost_matches(candidates: DataFrame, threshold: int = MATCH_THRESHOLD,
     Pairs below 40 points before the title is compared cannot reach 60
     (the title adds at most 20), so similarity is computed only for the rest.
     """
-    pairs = candidate_pairs(candidates, key)
+    return _matches(candidate_pairs(candidates, key), threshold)
+
+
+def _matches(pairs: DataFrame, threshold: int) -> DataFrame:
     scored = score_pairs(pairs.where(_points_without_title() >= threshold - 20))
     return scored.where(F.col("score") >= threshold).select(
         F.col("n_seq").alias("new_seq"), F.col("s_seq").alias("sold_seq"),
@@ -181,3 +185,44 @@ def mark_reposts(master: DataFrame, matches: DataFrame, key: str = "ingest_seq")
     status = (F.when(F.col("matched_seq").isNotNull(), F.lit("Active_Repost"))
               .when(F.col("_reshelved"), F.lit("Reshelved")).otherwise(F.col("status")))
     return out.withColumn("status", status).drop("_reshelved")
+
+
+def relisted_cars(master: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """Cars that were advertised more than once, with their time on sale and first and last asking price.
+
+    An ad continues an older one that vanished on its first day or the day
+    before and that the repost rules take for the same car; of several it
+    continues the first in the file. An ad's chain is followed to its start by
+    doubling, so even the longest takes few steps. The first line of a link
+    counts; lines without a link are ads of their own.
+    """
+    link = strip(F.col("link"))
+    own = F.concat(F.lit(" "), F.col("ingest_seq").cast("string"))
+    columns = ["ingest_seq", "listing_title", "kilometres", "price_cad", "colour", "scrape_dt", "sold_dt"]
+    folder = run_folder(master.sparkSession, "relisted")
+    dated = master.withColumn("scrape_dt", _as_date(master, "scrape_date")).withColumn("sold_dt", _as_date(master, "sold_date"))
+    ads = materialize(dated.groupBy(F.coalesce(F.when(link != "", link), own).alias("_ad"))
+                      .agg(F.min_by(F.struct(*columns), "ingest_seq").alias("ad")).select("ad.*"), f"{folder}/ads")
+
+    pairs = candidate_pairs(ads.withColumn("role", F.explode(F.array(F.lit("new"), F.lit("sold")))))
+    later = pairs.where(F.col("n_scrape") > F.col("s_scrape"))
+    chains = materialize(_matches(later, threshold).groupBy("new_seq").agg(F.min("sold_seq").alias("first_seq"))
+                         .withColumn("moved", F.lit(True)), f"{folder}/chains-0")
+    step = 0
+    while chains.where("moved").limit(1).count():
+        step += 1
+        before = chains.select(F.col("new_seq").alias("first_seq"), F.col("first_seq").alias("_before"))
+        chains = materialize(chains.join(before, "first_seq", "left").select(
+            "new_seq", F.coalesce("_before", "first_seq").alias("first_seq"), F.col("_before").isNotNull().alias("moved")),
+            f"{folder}/chains-{step}")
+
+    starts = chains.select(F.col("first_seq").alias("ingest_seq"), "first_seq").distinct()
+    members = chains.select(F.col("new_seq").alias("ingest_seq"), "first_seq").unionByName(starts)
+    price = number_or_null(F.col("price_cad").cast("string")).alias("price")
+    cars = (members.join(ads, "ingest_seq").select("first_seq", "ingest_seq", "scrape_dt", "sold_dt", price)
+            .groupBy("first_seq").agg(
+                F.count("*").alias("ads"), F.max(F.struct("scrape_dt", "ingest_seq", "sold_dt", "price")).alias("last"),
+                F.max(F.when(F.col("ingest_seq") == F.col("first_seq"), F.struct("scrape_dt", "price"))).alias("first")))
+    return cars.select("first_seq", F.col("last.ingest_seq").alias("last_seq"), "ads",
+                       F.datediff("last.sold_dt", "first.scrape_dt").alias("days_for_sale"),
+                       F.col("first.price").alias("first_price"), F.col("last.price").alias("last_price"))

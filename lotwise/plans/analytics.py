@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ordering import dense_sequence_by_text
-from lotwise.operators import comparables, enrichment, metrics, profiling, quality, warehouse
+from lotwise.operators import comparables, enrichment, market, metrics, profiling, quality, warehouse
 from lotwise.operators.features import (days_to_sell as days_to_sell_view, fast_sale_label as label_view,
                                         price_training_set as training_view, sale_speed_cohort as cohort_view,
                                         segment_labels as segments_view, unknown_flags as flags_view,
@@ -176,8 +176,23 @@ def fast_sale_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar sold cars for every quote request, with their prices and days to sell."""
-    listings = quality.validate_listings(warehouse_for(spark, data_dir).read("staging_listings"))
-    return comparables.comparable_sales(read_table(spark, data_dir, "quote_requests"), comparables.latest_sales(listings))
+    return comparables.comparable_sales(read_table(spark, data_dir, "quote_requests"),
+                                        comparables.latest_sales(_valid_listings(spark, data_dir)))
+
+
+def _valid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_listings(warehouse_for(spark, data_dir).read("staging_listings"))
+
+
+def time_to_sell_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the share of cars still unsold after each number of days."""
+    return market.time_to_sell_curve(_valid_listings(spark, data_dir))
+
+
+def weather_sale_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of weather, how often an ad that is up sells on a day."""
+    observations = enrichment.parse_weather_responses(read_table(spark, data_dir, "weather_responses"))
+    return market.weather_sale_rates(_valid_listings(spark, data_dir), observations)
 
 
 # ---- profiles -------------------------------------------------------------

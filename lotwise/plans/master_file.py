@@ -50,6 +50,11 @@ def repost_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reposts.repost_matches(reposts.repost_candidates(raw_master(spark, data_dir)))
 
 
+def relisted_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars with two or more ads: how long each was for sale and how its asking price changed."""
+    return reposts.relisted_cars(raw_master(spark, data_dir))
+
+
 def marked_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reposts(raw_master(spark, data_dir))
 

@@ -51,6 +51,10 @@ def brute_force(rows, today):
     new = [r for r in rows if r["status"] == "Active" and r["scrape_date"] == today]
     sold = [r for r in rows if r["status"] == "Sold" and r["sold_date"] is not None
             and r["sold_date"] >= today - dt.timedelta(days=1)]
+    return all_pairs(new, sold)
+
+
+def all_pairs(new, sold):
     out = set()
     for n in new:
         for s in sold:
@@ -171,3 +175,47 @@ def test_matches_on_stored_master_equal_all_pairs(spark, sf001):
     expected = brute_force(rows, today)
     got = {(r.new_seq, r.sold_seq, r.score) for r in reposts.repost_matches(cands).collect()}
     assert expected and got == expected
+
+
+def test_relisted_cars_equal_following_every_chain(spark):
+    import datetime as dt
+    rnd = random.Random(11)
+    first = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(500):
+        scrape = first + dt.timedelta(days=rnd.randrange(30)) if rnd.random() < .95 else None
+        sold = scrape + dt.timedelta(days=rnd.choice([0, 1, 2, 3, 6])) if scrape and rnd.random() < .8 else None
+        rows.append({"seq": i + 1, "title": rnd.choice(["2019 Ford F-150 XLT", "2018 Toyota RAV4", "2018 Honda Civic", "nice truck 2019"]),
+                     "km": rnd.choice(["65,123", "65,400 km", "91,001", "12345", None]), "price": rnd.choice(["24500.0", "25000", "abc", None]),
+                     "colour": rnd.choice(["White", None, "Black"]), "link": rnd.choice([f"/v/{rnd.randrange(400)}", f" /v/{i} ", " ", None]),
+                     "scrape_date": scrape, "sold_date": sold})
+    ads = {}
+    for r in rows:
+        ads.setdefault((r["link"] or "").strip() or r["seq"], r)
+    ads = {r["seq"]: r for r in ads.values()}
+    dated = [r for r in ads.values() if r["scrape_date"]]
+    before = {}
+    for new, old, _ in all_pairs(dated, [r for r in dated if r["sold_date"]]):
+        if ads[new]["scrape_date"] > ads[old]["scrape_date"]:
+            before[new] = min(old, before.get(new, old))
+    cars = {}
+    for seq in before:
+        start = seq
+        while start in before:
+            start = before[start]
+        cars.setdefault(start, [start]).append(seq)
+    number = lambda text: None if text in (None, "abc") else float(text)
+    expected = set()
+    for start, members in cars.items():
+        last = max(members, key=lambda seq: (ads[seq]["scrape_date"], seq))
+        days = (ads[last]["sold_date"] - ads[start]["scrape_date"]).days if ads[last]["sold_date"] else None
+        expected.add((start, last, len(members), days, number(ads[start]["price"]), number(ads[last]["price"])))
+    text = lambda day: str(day) if day else None
+    schema = ("ingest_seq long, listing_title string, price_cad string, kilometres string, colour string, link string, "
+              "scrape_date string, sold_date string")
+    df = spark.createDataFrame([(r["seq"], r["title"], r["price"], r["km"], r["colour"], r["link"], text(r["scrape_date"]),
+                                 text(r["sold_date"])) for r in rows], schema)
+    got = reposts.relisted_cars(df).collect()
+    assert max(len(members) for members in cars.values()) > 3
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+    assert reposts.relisted_cars(spark.createDataFrame([], schema)).count() == 0
