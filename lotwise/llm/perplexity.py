@@ -2,10 +2,12 @@
 
 The model is an interpolated modified Kneser-Ney trigram model. Every word that
 trusted text uses a few times counts as itself, all others by their shape
-(capitals, digits, symbols). Interpolation is stored as corrections
+(capitals, digits, symbols). Interpolation is written as corrections
 that add up: a document's log-probability is the sum of one value for each of
-its words, word pairs and triples. The most used values travel to every task;
-the others stay in shards, which documents' remaining n-grams join.
+its words, word pairs and triples. The corrections of the most used triples
+travel to every task. All others stay in shards, which documents' remaining
+n-grams join. A shard holds all triples that end in the same pair, as sorted
+and compressed counts, so a word asks one shard for its pair and its triple at once.
 """
 
 from __future__ import annotations
@@ -15,19 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.scatter import gather, scatter
-from lotwise.llm.texts import bytes_column, mix
+from lotwise.llm.texts import bytes_column, mix, text_bytes
 from lotwise.session import broadcast_if_small, materialize, run_folder
 
 # Words used less often in trusted text count by their shape.
 LEAST_USES = 5
-# The most used corrections that every task holds.
-FREQUENT_NGRAMS = 262_144
-SHARDS = 63
-DOCUMENTS_AT_ONCE = 1_000
+# The most used triples, whose corrections every task holds.
+FREQUENT_NGRAMS = 1_048_576
+# Text for each shard of the model, and the least number of shards.
+SHARD_BYTES = 32 << 20
+LEAST_SHARDS = 8
+# Text whose n-grams a task sends off together.
+BYTES_AT_ONCE = 8 << 20
 # A word outside the vocabulary is one of about this many of its shape.
 RARE_WORDS = 100_000
 # Trusted documents, one in so many, that set the thresholds instead of training the model.
@@ -64,11 +69,57 @@ class WordIds(dict):
         return np.array([START, START, *map(self.__getitem__, (text or b"").split()), END], np.int64)
 
 
-def ngrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs and all triples of neighbours, each as one number: a pair as its two ids, a triple as a negative hash."""
-    pairs = ids[:-1] << 32 | ids[1:]
-    triples = mix(mix(pairs[:-1].astype(np.uint64)) ^ ids[2:].astype(np.uint64)) | np.uint64(1 << 63)
-    return pairs, triples.view(np.int64)
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed by byte position, as small ones differ in few bytes."""
+    planes = [np.ascontiguousarray(c, np.int64).view(np.uint8).reshape(-1, 8).T for c in columns]
+    return zstandard.compress(np.concatenate(planes).tobytes(), 3)
+
+
+def _unpack(packed: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of sorted ``keys`` begins."""
+    changes = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(np.concatenate([np.ones(min(len(keys[0]), 1), bool), changes]))
+
+
+def _merge(keys: list[np.ndarray], n: np.ndarray) -> list[np.ndarray]:
+    """Sorted distinct ``keys`` and the sum of ``n`` for each."""
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    first = _starts(*keys)
+    return [k[first] for k in keys] + [np.add.reduceat(n[order], first) if len(first) else n]
+
+
+def _deal(pairs: np.ndarray, shards: int, columns: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
+    """Rows dealt to shards by the hash of their pair, in one packed block for each shard."""
+    shard = mix(pairs.astype(np.uint64)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    parts = [part for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(part)]
+    return [int(shard[part[0]]) for part in parts], [_pack(*[c[part] for c in columns]) for part in parts]
+
+
+def _portions(batches) -> Iterator[tuple[list[int], list[bytes | None]]]:
+    """Row numbers and texts of neighbouring documents, about ``BYTES_AT_ONCE`` at a time."""
+    rows, texts, size = [], [], 0
+    for batch in batches:
+        for row, text in zip(batch.column("_row").to_pylist(), bytes_column(batch, "text")):
+            rows.append(row)
+            texts.append(text)
+            size += len(text or b"")
+            if size >= BYTES_AT_ONCE:
+                yield rows, texts
+                rows, texts, size = [], [], 0
+    if rows:
+        yield rows, texts
+
+
+def _triple_hashes(before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """One number for each triple of a word and the pair after it."""
+    return mix(mix(pairs.astype(np.uint64)) ^ before.astype(np.uint64)).view(np.int64)
 
 
 def frequent_words(docs: DataFrame) -> list[bytes]:
@@ -78,137 +129,189 @@ def frequent_words(docs: DataFrame) -> list[bytes]:
     return counts.select(F.col("word").cast("binary")).toArrow().column("word").to_pylist()
 
 
-def count_triples(docs: DataFrame, words: list[bytes]) -> DataFrame:
-    """``gram``, ``context`` (its first pair), ``last`` word and ``n`` of every word triple; each batch sends a triple once."""
+def count_ngrams(docs: DataFrame, words: list[bytes], shards: int) -> DataFrame:
+    """The counts behind the model: a row of packed ``ngrams`` and ``pairs`` for each shard.
+
+    ``ngrams`` holds every triple, sorted by its last pair, with its count and what
+    follows its first pair: how often anything does, and how many words do once, twice
+    and more often. A triple without first word (0) says this of the pair itself.
+    ``pairs`` holds each pair with the number of words seen before it. ``triple_uses``
+    and ``pair_uses`` tell how many of either were counted 1, 2, 3 and 4 times.
+    """
     def count(batches):
         ids = WordIds(words)
-        for batch in batches:
-            found = [ids.sequence(text) for text in bytes_column(batch, "text") if text and text.split()]
-            if not found:
-                continue
-            pairs, triples = zip(*map(ngrams, found))
-            grams, first, times = np.unique(np.concatenate(triples), return_index=True, return_counts=True)
-            contexts, last = np.concatenate([p[:-1] for p in pairs]), np.concatenate([s[2:] for s in found])
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(contexts[first]), pa.array(last[first]),
-                                              pa.array(times, pa.int64())], ["gram", "context", "last", "n"])
-
-    return (docs.select(F.col("text").cast("binary").alias("text"))
-            .mapInArrow(count, "gram long, context long, last long, n long")
-            .groupBy("gram").agg(F.min("context").alias("context"), F.min("last").alias("last"), F.sum("n").alias("n")))
-
-
-def discounts(counts: DataFrame) -> list[float]:
-    """Modified Kneser-Ney discounts for counts of 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first())
+        for _, texts in _portions(batches):
+            found = [ids.sequence(text) for text in texts if text and text.split()]
+            if found:
+                first = np.concatenate([s[:-2] << 32 | s[1:-1] for s in found])
+                first, last, n = _merge([first, np.concatenate([s[2:] for s in found])], np.ones(len(first), np.int64))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, _deal(first, shards, [first, last, n]))), ["shard", "packed"])
+
+    def follow(rows: pa.Table) -> pa.Table:
+        """Join what follows each first pair to its triples and send them to the shard of their last pair."""
+        first, last, n = np.concatenate([_unpack(p, 3) for p in rows.column("packed").to_pylist()], axis=1)
+        first, last, n = _merge([first, last], n)
+        at = _starts(first)
+        facts = [np.add.reduceat(x.astype(np.int64), at) for x in (n, n == 1, n == 2, n > 2)]
+        sizes, none = np.diff(np.append(at, len(n))), np.zeros(len(at), np.int64)
+        pairs = np.concatenate([(first & 0xFFFFFFFF) << 32 | last, first[at]])
+        columns = [pairs, np.concatenate([first >> 32, none]), np.concatenate([n, none]),
+                   *[np.concatenate([np.repeat(f, sizes), f]) for f in facts]]
+        order = np.lexsort([columns[1], pairs])
+        return pa.table(dict(zip(["shard", "packed"], _deal(pairs[order], shards, [c[order] for c in columns]))),
+                        pa.schema([("shard", pa.int64()), ("packed", pa.binary())]))
+
+    def finish(rows: pa.Table) -> pa.Table:
+        columns = np.concatenate([_unpack(p, 7) for p in rows.column("packed").to_pylist()], axis=1)
+        columns = columns[:, np.lexsort([columns[1], columns[0]])]
+        pairs, seen = np.unique(columns[0][columns[1] > 0], return_counts=True)
+        uses = [[int((n == i).sum()) for i in (1, 2, 3, 4)] for n in (columns[2], seen)]
+        return pa.table({"shard": rows.column("shard")[:1], "ngrams": [_pack(*columns)], "pairs": [_pack(pairs, seen)],
+                         "triple_uses": [uses[0]], "pair_uses": [uses[1]]})
+
+    dealt = (docs.select(F.lit(0).cast("long").alias("_row"), F.col("text").cast("binary").alias("text"))
+             .mapInArrow(count, "shard long, packed binary").groupBy("shard").applyInArrow(follow, "shard long, packed binary"))
+    return dealt.groupBy("shard").applyInArrow(
+        finish, "shard long, ngrams binary, pairs binary, triple_uses array<long>, pair_uses array<long>")
+
+
+def discounts(uses: list[int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = uses
     if not (n1 and n2 and n3):
-        return [0.5, 1.0, 1.5]
+        return np.array([0, 0.5, 1.0, 1.5])
     y = n1 / (n1 + 2 * n2)
-    return [min(max(i - (i + 1) * y * b / a, 0.1), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-
-
-def _level(counts: DataFrame, d: list[float]) -> tuple[Column, DataFrame]:
-    """What is cut off each count, and per ``context`` the ``total`` and the share ``left`` over by it."""
-    cut = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("left"))
-    return cut, contexts
+    return np.array([0] + [min(max(i - (i + 1) * y * b / a, 0.1), i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))])
 
 
-def train(docs: DataFrame, words: list[bytes]) -> tuple[np.ndarray, DataFrame]:
-    """The model as corrections: an array by word id, and ``gram``, ``value``, ``n`` of pairs and triples."""
-    folder = run_folder(docs.sparkSession, "ngram-model")
-    first, last = F.shiftright("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
-    tail = F.shiftleft(F.col("context").bitwiseAND(0xFFFFFFFF), 32).bitwiseOR(F.col("last"))
-    triples = materialize(count_triples(docs, words), f"{folder}/triples")
-    pairs = materialize(triples.groupBy(tail.alias("gram")).agg(F.count("*").alias("n"), F.sum("n").alias("uses")),
-                        f"{folder}/pairs").withColumn("context", first)
+def _word_facts(batches) -> Iterator[pa.RecordBatch]:
+    """Per word what follows it in a shard's pairs, as for ``ngrams``, and how many words come ``before`` it."""
+    for batch in batches:
+        for packed in batch.column("pairs").to_pylist():
+            pairs, n = _unpack(packed, 2)
+            if not len(pairs):
+                continue
+            at = _starts(pairs >> 32)
+            facts = [np.add.reduceat(x.astype(np.int64), at) for x in (n, n == 1, n == 2, n > 2)]
+            last, before = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
+            for columns in ([pairs[at] >> 32, *facts, np.zeros(len(at), np.int64)], [last, *[np.zeros(len(last), np.int64)] * 4, before]):
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "total", "once", "twice", "more", "before"])
+
+
+def _corrections(ngrams: bytes, chance: np.ndarray, left: np.ndarray, totals: np.ndarray, pair_cuts: np.ndarray,
+                 triple_cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A shard's sorted pairs and their corrections; its triples as place of the pair and first word, their corrections and counts."""
+    pairs, before, n, total, *follow = _unpack(ngrams, 7)
+    at = _starts(pairs)
+    place = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(pairs))))
+    own = before == 0
+    seen = np.bincount(place[~own], minlength=len(at))
+    word, last = pairs[at] >> 32, pairs[at] & 0xFFFFFFFF
+    spare = triple_cuts[1:] @ np.array(follow) / total
+    lower = left[word] * chance[last]
+    pair_chance = lower + (seen - pair_cuts[np.minimum(seen, 3)]) / np.maximum(totals[word], 1)
+    by_pair = np.log(pair_chance / lower)
+    by_pair[place[own]] += np.log(spare[own])
+    by_triple = np.log1p((n - triple_cuts[np.minimum(n, 3)]) / total / (spare * pair_chance[place]))
+    return pairs[at], by_pair, place << 32 | before, by_triple, n
+
+
+def train(docs: DataFrame, words: list[bytes], shards: int = LEAST_SHARDS) -> tuple[np.ndarray, tuple, DataFrame, int]:
+    """The model: corrections by word id, what turns counts into corrections, the counts by shard, and the number of shards."""
+    counts = materialize(count_ngrams(docs, words, shards), run_folder(docs.sparkSession, "ngram-model"))
+    uses = counts.agg(*[F.coalesce(F.sum(F.col(name)[i]), F.lit(0)) for name in ("pair_uses", "triple_uses") for i in range(4)]).first()
+    pair_cuts, triple_cuts = discounts(uses[:4]), discounts(uses[4:])
     # Single words: at most as many rows as the vocabulary has ids.
-    single = np.zeros(FIRST_WORD + len(words))
-    uses = pairs.groupBy(last.alias("id")).count().toArrow()
-    single[uses.column("id").to_numpy()] = uses.column("count").to_numpy()
-    share = np.maximum(single - 0.75, 0) / max(single.sum(), 1)
-    chance = share + (1 - share.sum()) / len(single)
-    pair_cut, pair_contexts = _level(pairs, discounts(pairs))
-    left = np.ones(len(single))
-    pair_contexts = pair_contexts.toArrow()
-    left[pair_contexts.column("context").to_numpy()] = pair_contexts.column("left").to_numpy()
+    names = ["total", "once", "twice", "more", "before"]
+    facts = (counts.select("pairs").mapInArrow(_word_facts, "id long, " + ", ".join(f"{name} long" for name in names))
+             .groupBy("id").agg(*[F.sum(name).alias(name) for name in names]).toArrow())
+    table = np.zeros((5, FIRST_WORD + len(words)))
+    table[:, facts.column("id").to_numpy()] = [facts.column(name).to_numpy() for name in names]
+    totals, before = table[0], table[4]
+    share = np.maximum(before - 0.75, 0) / max(before.sum(), 1)
+    chance = share + (1 - share.sum()) / len(share)
+    left = np.where(totals > 0, pair_cuts[1:] @ table[1:4] / np.maximum(totals, 1), 1.0)
     by_word = np.log(chance) + np.log(left)
     by_word[START] = np.log(left[START])
     by_word[SHAPES:FIRST_WORD] -= np.log(RARE_WORDS)
+    return by_word, (chance, left, totals, pair_cuts, triple_cuts), counts, shards
+
+
+def _frequent(counts: DataFrame, rules) -> pa.Table:
+    """The most used triples as sorted hashes, each with its own and its last pair's correction."""
+    def repeated(batches):
+        for batch in batches:
+            for ngrams in batch.column("ngrams").to_pylist():
+                pairs, by_pair, triples, by_triple, n = _corrections(ngrams, *rules.value)
+                often = n > 1
+                place, before = triples[often] >> 32, triples[often] & 0xFFFFFFFF
+                yield pa.RecordBatch.from_arrays([pa.array(_triple_hashes(before, pairs[place])), pa.array(by_pair[place] + by_triple[often]),
+                                                  pa.array(n[often])], ["gram", "value", "n"])
 
-    totals = np.zeros(len(single))
-    totals[pair_contexts.column("context").to_numpy()] = pair_contexts.column("total").to_numpy()
-    ids = materialize(docs.sparkSession.createDataFrame(pa.table(
-        {"id": np.arange(len(single)), "chance": chance, "left": left, "total": totals})), f"{folder}/words")
-    lower = F.col("left") * F.col("chance")
-    pair_chances = (pairs.join(broadcast_if_small(ids.select(F.col("id").alias("context"), "left", "total")), "context")
-                    .join(broadcast_if_small(ids.select("id", "chance")), last == F.col("id"))
-                    .select("gram", "uses", ((F.col("n") - pair_cut) / F.col("total") + lower).alias("p2"), lower.alias("p1")))
-    triple_cut, triple_contexts = _level(triples, discounts(triples))
-    full = (triples.join(triple_contexts, "context")
-            .join(pair_chances.select(F.col("gram").alias("pair"), "p2"), F.col("pair") == tail)
-            .select("gram", F.log1p((F.col("n") - triple_cut) / F.col("total") / (F.col("left") * F.col("p2"))).alias("value"), "n"))
-    halves = (pair_chances.join(triple_contexts.select(F.col("context").alias("gram"), F.log("left").alias("more")), "gram", "full")
-              .select("gram", (F.coalesce(F.log(F.col("p2") / F.col("p1")), F.lit(0.0))
-                               + F.coalesce("more", F.lit(0.0))).alias("value"), F.coalesce("uses", F.lit(1)).alias("n")))
-    return by_word, materialize(full.union(halves), f"{folder}/values")
-
-
-def log_probabilities(docs: DataFrame, words: list[bytes], by_word: np.ndarray, values: DataFrame) -> DataFrame:
+    found = counts.select("ngrams").mapInArrow(repeated, "gram long, value double, n long")
+    return found.orderBy(F.desc("n"), "gram").limit(FREQUENT_NGRAMS).select("gram", "value").toArrow().sort_by("gram")
+
+
+def log_probabilities(docs: DataFrame, words: list[bytes], by_word: np.ndarray, rules: tuple, counts: DataFrame, shards: int) -> DataFrame:
     """``docs`` without their texts, with ``words`` and ``log_probability`` (of the words and the end)."""
-    frequent = values.orderBy(F.desc("n"), "gram").limit(FREQUENT_NGRAMS).select("gram", "value").toArrow().sort_by("gram")
-    keep = [c for c in docs.columns if c != "text"]
-    shared = docs.sparkSession.sparkContext.broadcast((words, by_word, frequent.column("gram").to_numpy(), frequent.column("value").to_numpy()))
-    kinds = {"grams": np.dtype(np.int64), "offsets": np.dtype(np.int32)}
-    shape = "bucket int, first long, grams binary, offsets binary, row long, words long, part double"
-    names = [field.split()[0] for field in shape.split(", ")]
+    context = docs.sparkSession.sparkContext
+    rules = context.broadcast(rules)
+    frequent = _frequent(counts, rules)
+    shared = context.broadcast((words, by_word, frequent.column("gram").to_numpy(), frequent.column("value").to_numpy()))
+    names = ["shard", "first", "packed", "_row", "words", "part"]
 
     def score(batches) -> Iterator[pa.RecordBatch]:
         """A row per document with what the task knows, and rows of n-grams for the shards."""
         words, by_word, known, value = shared.value
         ids = WordIds(words)
-        for batch in (whole.slice(at, DOCUMENTS_AT_ONCE) for whole in batches for at in range(0, len(whole), DOCUMENTS_AT_ONCE)):
-            rows = batch.column(0).to_numpy()
-            found = [ids.sequence(text) for text in bytes_column(batch, "text")]
-            sums, rest, owners = np.zeros(len(found)), [], []
-            for i, sequence in enumerate(found):
-                grams = np.concatenate(ngrams(sequence))
-                at, hit = _look_up(known, grams)
-                sums[i] = by_word[sequence[1:]].sum() + value[at[hit]].sum()
-                rest.append(grams[~hit])
-                owners.append(np.full(len(rest[-1]), rows[i] - rows[0], np.int32))
-            empty = pa.nulls(len(found), pa.binary())
+        for rows, texts in _portions(batches):
+            found = [ids.sequence(text) for text in texts]
+            owner = np.repeat(np.arange(len(found)), [len(s) - 1 for s in found])
+            pairs = np.concatenate([s[:-1] << 32 | s[1:] for s in found])
+            before = np.concatenate([np.append(0, s[:-2]) for s in found])
+            at, hit = _look_up(known, _triple_hashes(before, pairs))
+            sums = np.bincount(owner, by_word[pairs & 0xFFFFFFFF], len(found))
+            if hit.any():
+                sums += np.bincount(owner[hit], value[at[hit]], len(found))
+            none = pa.nulls(len(found), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array((rows % SHARDS).astype(np.int32)), pa.nulls(len(found), pa.int64()), empty, empty,
-                 batch.column(0), pa.array([len(s) - 3 for s in found], pa.int64()), pa.array(sums)], names)
-            if len(known) == FREQUENT_NGRAMS:
-                rest, owners = np.concatenate(rest), np.concatenate(owners)
-                for sent in scatter(rest % SHARDS, {"grams": rest, "offsets": owners}):
-                    none = pa.nulls(len(sent), pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [sent.column(0), pa.array(np.full(len(sent), rows[0])), sent.column(1), sent.column(2),
-                         none, none, pa.nulls(len(sent), pa.float64())], names)
+                [pa.array(np.array(rows) % shards), pa.nulls(len(found), pa.int64()), none, pa.array(rows, pa.int64()),
+                 pa.array([len(s) - 3 for s in found], pa.int64()), pa.array(sums)], names)
+            pairs, asked, n = _merge([pairs[~hit], before[~hit] << 32 | owner[~hit]], np.ones((~hit).sum(), np.int64))
+            to, packed = _deal(pairs, shards, [pairs, asked >> 32, asked & 0xFFFFFFFF, n])
+            none = pa.nulls(len(to), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(to, pa.int64()), pa.array([rows[0]] * len(to), pa.int64()), pa.array(packed, pa.binary()),
+                                              none, none, pa.nulls(len(to), pa.float64())], names)
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
         """What a shard adds to each document, next to what the documents bring along."""
-        asks = pc.is_valid(asked.column("grams"))
-        brought, asked, held = asked.filter(pc.invert(asks)), asked.filter(asks), held.sort_by("gram")
-        got = gather(asked, kinds)
-        sizes = [len(x) // 8 for x in asked.column("grams").to_pylist()]
-        rows = np.repeat(asked.column("first").to_numpy(), sizes) + got["offsets"]
-        at, hit = _look_up(held.column("gram").to_numpy(), got["grams"])
-        rows, where = np.unique(rows[hit], return_inverse=True)
-        parts = np.bincount(where, held.column("value").to_numpy()[at[hit]], len(rows)).astype(np.float64)
-        return pa.concat_tables([brought.select(["row", "words", "part"]), pa.table(
-            {"row": pa.array(rows, pa.int64()), "words": pa.nulls(len(rows), pa.int64()), "part": parts})])
-
+        asks = pc.is_valid(asked.column("packed"))
+        answers = [asked.filter(pc.invert(asks)).select(["_row", "words", "part"])]
+        asked = asked.filter(asks)
+        if len(held) and len(asked):
+            known, by_pair, triples, by_triple, _ = _corrections(held.column("ngrams")[0].as_py(), *rules.value)
+            for first, packed in zip(asked.column("first").to_pylist(), asked.column("packed").to_pylist()):
+                pairs, before, owner, n = _unpack(packed, 4)
+                at, hit = _look_up(known, pairs)
+                if not hit.any():
+                    continue
+                at, before, owner, n = at[hit], before[hit], owner[hit], n[hit]
+                where, full = _look_up(triples, at << 32 | before)
+                parts = np.bincount(owner, n * (by_pair[at] + np.where(full, by_triple[where], 0)))
+                rows = np.unique(owner)
+                answers.append(pa.table({"_row": rows + first, "words": pa.nulls(len(rows), pa.int64()), "part": parts[rows]}))
+        return pa.concat_tables(answers)
+
+    keep = [c for c in docs.columns if c not in ("text", "_row")]
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     # Numbers belong to this reading of the table, so the rows are stored with them.
     rows = materialize(numbered.select("_row", *keep), run_folder(docs.sparkSession, "rows"))
-    scored = numbered.select("_row", F.col("text").cast("binary").alias("text")).mapInArrow(score, shape)
-    held = values.withColumn("bucket", F.pmod("gram", F.lit(SHARDS)).cast("int")).select("bucket", "gram", "value")
-    totals = (scored.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(look_up, "row long, words long, part double")
-              .groupBy("row").agg(F.max("words").alias("words"), F.sum("part").alias("log_probability")))
-    return rows.join(totals, F.col("_row") == F.col("row")).drop("_row", "row")
+    scored = numbered.select("_row", F.col("text").cast("binary").alias("text")).mapInArrow(
+        score, "shard long, first long, packed binary, _row long, words long, part double")
+    totals = (scored.groupBy("shard").cogroup(counts.select("shard", "ngrams").groupBy("shard"))
+              .applyInArrow(look_up, "_row long, words long, part double")
+              .groupBy("_row").agg(F.max("words").alias("words"), F.sum("part").alias("log_probability")))
+    return rows.join(totals, "_row").drop("_row")
 
 
 def _look_up(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +352,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, *, held_out: int = HELD
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(held_out))
     training = trusted.where(fold != 0).select("text")
     words = frequent_words(training)
-    model = train(training, words)
+    model = train(training, words, max(LEAST_SHARDS, text_bytes(docs) // SHARD_BYTES))
     kept = [c for c in docs.columns if c not in ("words", "perplexity", "score", "limit", "kept")]
     judged = log_probabilities(docs.select(*kept), words, *model)
     judged = materialize(judged, run_folder(docs.sparkSession, "log-probabilities")).withColumn(

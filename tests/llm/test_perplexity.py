@@ -58,7 +58,7 @@ def test_sum_of_corrections_is_the_model(spark, monkeypatch, frequent):
     texts = [" ".join(rng.choice(["the", "the", "cat", "sat", "on", "mat", "Dog", "x1"]) for _ in range(12)) for _ in range(40)]
     model = train(spark.createDataFrame([(t,) for t in texts], "text string"), WORDS)
     asked = ["the cat sat on the mat", "mat mat mat", "Dog x1 &&& the", texts[0], ""]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(asked)] + [(9, None)], "doc_id long, text string")
+    rows = spark.createDataFrame([(i, t, 5) for i, t in enumerate(asked)] + [(9, None, None)], "doc_id long, text string, row long")
     found = {r.doc_id: r.log_probability for r in log_probabilities(rows, WORDS, *model).collect()}
     for i, text in enumerate(asked):
         assert found[i] == pytest.approx(by_hand(texts, text), rel=1e-9)
