@@ -32,7 +32,7 @@ FREQUENT_NGRAMS = 1_048_576
 SHARD_BYTES = 32 << 20
 LEAST_SHARDS = 8
 # Text whose n-grams a task sends off together.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 # A word outside the vocabulary is one of about this many of its shape.
 RARE_WORDS = 100_000
 # Trusted documents, one in so many, that set the thresholds instead of training the model.
