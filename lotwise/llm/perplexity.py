@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.texts import bytes_column, mix, text_bytes
+from lotwise.llm.texts import bytes_column, mix, release_tokens, text_bytes
 from lotwise.session import broadcast_if_small, materialize, run_folder
 
 # Words used less often in trusted text count by their shape.
@@ -104,6 +104,7 @@ def _deal(pairs: np.ndarray, shards: int, columns: list[np.ndarray]) -> tuple[li
 
 def _portions(batches) -> Iterator[tuple[list[int], list[bytes | None]]]:
     """Row numbers and texts of neighbouring documents, about ``BYTES_AT_ONCE`` at a time."""
+    release_tokens()
     rows, texts, size = [], [], 0
     for batch in batches:
         for row, text in zip(batch.column("_row").to_pylist(), bytes_column(batch, "text")):
@@ -149,6 +150,7 @@ def count_ngrams(docs: DataFrame, words: list[bytes], shards: int) -> DataFrame:
 
     def follow(rows: pa.Table) -> pa.Table:
         """Join what follows each first pair to its triples and send them to the shard of their last pair."""
+        release_tokens()
         first, last, n = np.concatenate([_unpack(p, 3) for p in rows.column("packed").to_pylist()], axis=1)
         first, last, n = _merge([first, last], n)
         at = _starts(first)
@@ -285,6 +287,7 @@ def log_probabilities(docs: DataFrame, words: list[bytes], by_word: np.ndarray,
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
         """What a shard adds to each document, next to what the documents bring along."""
+        release_tokens()
         asks = pc.is_valid(asked.column("packed"))
         answers = [asked.filter(pc.invert(asks)).select(["_row", "words", "part"])]
         asked = asked.filter(asks)
