@@ -30,6 +30,22 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == brute_force(rows, 20)
 
 
+def test_all_blocks_meet_when_each_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(topk, "BLOCK_QUERIES", 3)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(6).normal(size=(120, 8)).round(3))]
+    frame = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        found = topk.top_k(frame.where("vec_id % 20 = 0"), frame, 20).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sorted(map(tuple, found)) == brute_force(rows, 20)
+
+
 def test_fewer_candidates_than_k_and_none(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0]), (0, [1.0, 2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in topk.top_k(frame.where("vec_id = 0"), frame, 20).collect()] == [(0, 1, 1, 4)]
