@@ -65,6 +65,14 @@ def test_sum_of_corrections_is_the_model(spark, monkeypatch, frequent):
     assert found[9] == found[4]
 
 
+def test_large_vocabulary_is_not_held_word_by_word():
+    words = [b"word%d" % i for i in range(1_000)]
+    ids = WordIds(words, limit=10)
+    for i in range(0, 1_000, 7):
+        assert ids.sequence(b"word%d seldom%d" % (i, i)).tolist()[2:4] == [FIRST_WORD + i, perplexity.shape(b"seldom%d" % i)]
+        assert len(ids) <= 10
+
+
 def test_every_repeated_word_of_trusted_text_is_known(spark):
     known = [f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(3_000)]
     texts = [(" ".join(known),)] * perplexity.LEAST_USES + [("seldom",)]
