@@ -66,6 +66,17 @@ def test_upsert_by_link_hash(spark):
     assert got == {"a": (1, 3, 90.0), "b": (2, 2, 1000.0)}
 
 
+def test_numbering_spreads_a_million_rows_over_many_tasks(spark):
+    rows = spark.range(0, 1 << 20, 1, 4)
+    numbered = dense_sequence(rows.withColumnRenamed("id", "k"), "k", "n").where("n = k + 1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 1 << 20 and max(sizes) < 1 << 19
+
+
 def test_dense_sequence_spans_buckets(spark):
     df = spark.createDataFrame([(k,) for k in [5, 1, 1_000_000, 3, 2_000_001, 999_999]], "k long")
     out = [tuple(r) for r in dense_sequence(df, "k", "n", bucket_width=1000).orderBy("k").collect()]
