@@ -127,3 +127,9 @@ def test_another_application_uses_the_saved_models(spark, data_root, tmp_path):
                             env=os.environ | {"PYTHONPATH": root}, timeout=300)
     assert answer.returncode == 0, answer.stderr[-2000:]
     assert json.loads(answer.stdout.strip().splitlines()[-1]) == here
+
+
+def test_one_pass_numbers_the_labels_of_all_categories(spark):
+    for pipeline in (models.forest_pipeline(models.DEFAULT, NUMERIC_FEATURES, CATEGORICAL_FEATURES),
+                     models.boosted_pipeline(models.DEFAULT, NUMERIC_FEATURES, CATEGORICAL_FEATURES, "price")):
+        assert [s.getInputCols() for s in pipeline.getStages() if type(s).__name__ == "StringIndexer"] == [CATEGORICAL_FEATURES]
