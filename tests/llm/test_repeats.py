@@ -96,3 +96,9 @@ def test_cutting_words_keeps_the_rest():
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(frame).count() == drop_repeats(frame).count() == 0
+
+
+def test_texts_are_cut_once(spark, capsys):
+    passage = " ".join(map(str, range(60)))
+    drop_repeats(spark.createDataFrame([(1, passage), (2, f"{passage} end")], "doc_id long, text string")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -90,3 +90,13 @@ def test_sketches_compared_together_equal_one_by_one():
 
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_lists_are_compared_in_blocks_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 5)
+    members = spark.createDataFrame([(1, key, 1 if key < 30 else key) for key in range(60)], "main long, key long, component long")
+    sets = spark.createDataFrame([(key, 1, b"x") for key in range(60)], "key long, n long, items binary")
+    blocks = shingle_join._in_blocks(members, sets, "items", lambda rows, middle: [(middle, len(rows["key"]) - middle)],
+                                     "held long, asking long").collect()
+    assert sum(held * asking for held, asking in blocks) == 60 * 30
+    assert max(asking for _, asking in blocks) < 20
