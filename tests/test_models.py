@@ -133,3 +133,30 @@ def test_one_pass_numbers_the_labels_of_all_categories(spark):
     for pipeline in (models.forest_pipeline(models.DEFAULT, NUMERIC_FEATURES, CATEGORICAL_FEATURES),
                      models.boosted_pipeline(models.DEFAULT, NUMERIC_FEATURES, CATEGORICAL_FEATURES, "price")):
         assert [s.getInputCols() for s in pipeline.getStages() if type(s).__name__ == "StringIndexer"] == [CATEGORICAL_FEATURES]
+
+
+def test_fit_encodes_each_row_once_for_the_learner(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    rows = _rows(spark, 300).localCheckpoint()
+    filled = models.imputation(models.training_medians(rows), NUMERIC_FEATURES, CATEGORICAL_FEATURES).transform(rows)
+    pipe = models.boosted_pipeline(models.DEFAULT, NUMERIC_FEATURES, CATEGORICAL_FEATURES, "price", rounds=2)
+    fitted = models.fit_pipeline(pipe, filled.withColumn("price", counted.asNondeterministic()("price")))
+    # The encoder reads the prices for its means, then each row is encoded.
+    assert reads.value == 2 * 300
+    expected = pipe.fit(filled).transform(filled).select("listing_id", "prediction").collect()
+    assert sorted(fitted.transform(filled).select("listing_id", "prediction").collect()) == sorted(expected)
+
+
+def test_train_r2_is_that_of_the_training_predictions(spark):
+    rows = _rows(spark, 300).localCheckpoint()
+    for kind in ("forest", "boosted"):
+        fitted = models.fit_price_model(rows, kind, rounds=2, train_metrics=True)
+        scored = models.predict_price(fitted, rows)
+        expected = metrics.regression_metrics(scored, "price", "predicted_price").first().r2
+        assert abs(fitted.train_r2 - expected) < 1e-9
