@@ -7,11 +7,13 @@ import subprocess
 import sys
 from statistics import fmean, pstdev
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lotwise.operators import metrics, models
 from lotwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from lotwise.plans import modelling
 
 
 def _rows(spark, n=1500, seed=4):
@@ -160,3 +162,35 @@ def test_train_r2_is_that_of_the_training_predictions(spark):
         scored = models.predict_price(fitted, rows)
         expected = metrics.regression_metrics(scored, "price", "predicted_price").first().r2
         assert abs(fitted.train_r2 - expected) < 1e-9
+
+
+class _Reached(Exception):
+    """Ends a job where its fits would begin."""
+
+
+def _fitted_rows(monkeypatch, function, job):
+    """The rows that ``job`` hands to ``function`` of the models module."""
+    given = []
+
+    def stop(rows, *args, **kwargs):
+        given.extend(rows.values() if isinstance(rows, dict) else [rows])
+        raise _Reached
+
+    monkeypatch.setattr(models, function, stop)
+    with pytest.raises(_Reached):
+        job()
+    return given
+
+
+def test_fits_read_stored_rows(spark, monkeypatch):
+    rows = _rows(spark, 300).localCheckpoint()
+    sales = rows.select("listing_id", F.date_add(F.lit("2024-01-01"), (F.col("listing_id") % 90).cast("int")).alias("sold_date"))
+    monkeypatch.setattr(modelling.analytics, "price_training_set", lambda *_: rows.drop("days_to_sell", "fast_sale"))
+    monkeypatch.setattr(modelling.analytics, "fast_sale_label", lambda *_: rows)
+    monkeypatch.setattr(modelling.analytics, "days_to_sell", lambda *_: sales)
+    for function, job, tables in [("cross_validate", modelling.learning_curve, 8), ("cross_validate", modelling.mean_baseline, 1)]:
+        given = _fitted_rows(monkeypatch, function, lambda: job(spark, "unused"))
+        assert len(given) == tables
+        for table in given:
+            plan = table._jdf.queryExecution().optimizedPlan().toString()
+            assert "Window" not in plan and "Join" not in plan
