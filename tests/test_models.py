@@ -189,6 +189,7 @@ def test_fits_read_stored_rows(spark, monkeypatch):
     monkeypatch.setattr(modelling.analytics, "fast_sale_label", lambda *_: rows)
     monkeypatch.setattr(modelling.analytics, "days_to_sell", lambda *_: sales)
     for function, job, tables in [("cross_validate", modelling.learning_curve, 8), ("cross_validate", modelling.mean_baseline, 1),
+                                  ("fit_fast_sale", modelling.fast_sale_classifier, 1),
                                   ("fit_price_model", modelling.drift_residual_bias, 1)]:
         given = _fitted_rows(monkeypatch, function, lambda: job(spark, "unused"))
         assert len(given) == tables
