@@ -196,3 +196,12 @@ def test_fits_read_stored_rows(spark, monkeypatch):
         for table in given:
             plan = table._jdf.queryExecution().optimizedPlan().toString()
             assert "Window" not in plan and "Join" not in plan
+
+
+def test_target_encode_reads_the_training_rows_once(spark, monkeypatch):
+    rows = _rows(spark, 300).drop("days_to_sell", "fast_sale").localCheckpoint()
+    calls = []
+    monkeypatch.setattr(modelling.analytics, "price_training_set", lambda *_: calls.append(1) or rows)
+    encoded = modelling.target_encode(spark, "unused")
+    assert len(calls) == 1 and encoded.count() == 300 * len(CATEGORICAL_FEATURES)
+    assert "Window" not in encoded._jdf.queryExecution().optimizedPlan().toString()
