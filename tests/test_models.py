@@ -205,3 +205,15 @@ def test_target_encode_reads_the_training_rows_once(spark, monkeypatch):
     encoded = modelling.target_encode(spark, "unused")
     assert len(calls) == 1 and encoded.count() == 300 * len(CATEGORICAL_FEATURES)
     assert "Window" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_category_slots_are_numbered_once(spark, monkeypatch):
+    rows = _rows(spark, 300).drop("days_to_sell", "fast_sale").localCheckpoint()
+    requests = rows.select(F.col("listing_id").alias("request_id"),
+                           *[F.col(t).alias(r) for r, t in modelling.REQUEST_FEATURES.items()])
+    monkeypatch.setattr(modelling.analytics, "price_training_set", lambda *_: rows)
+    monkeypatch.setattr(modelling, "read_table", lambda *_: requests)
+    slots = modelling.one_hot_encode(spark, "unused")
+    assert "Window" not in slots._jdf.queryExecution().optimizedPlan().toString()
+    models_seen = slots.where("feature = 'base_model'").select("slot", "width").distinct().collect()
+    assert sorted(map(tuple, models_seen)) == [(0, 3), (1, 3), (2, 3)]
