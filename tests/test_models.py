@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lotwise.operators import metrics, models
+from lotwise.operators import metrics, models, profiling
 from lotwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lotwise.plans import modelling
 
@@ -217,3 +217,18 @@ def test_category_slots_are_numbered_once(spark, monkeypatch):
     assert "Window" not in slots._jdf.queryExecution().optimizedPlan().toString()
     models_seen = slots.where("feature = 'base_model'").select("slot", "width").distinct().collect()
     assert sorted(map(tuple, models_seen)) == [(0, 3), (1, 3), (2, 3)]
+
+
+def test_two_sample_gap_reads_the_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    years = spark.range(200).select((F.col("id") % 20).cast("int").alias("year"), (F.col("id") % 2).cast("int").alias("recent"))
+    read = years.withColumn("year", counted.asNondeterministic()("year"))
+    n, m, gap = profiling.two_sample_ks(read, "year", "recent")
+    assert (n, m) == (100, 100) and abs(gap - 0.1) < 1e-9
+    assert reads.value == 200
