@@ -168,12 +168,18 @@ class _Reached(Exception):
     """Ends a job where its fits would begin."""
 
 
+def _stored(rows):
+    """Whether another pass over the rows only reads them: they are kept, or their plan neither joins nor sorts."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return rows.storageLevel.useMemory or ("Window" not in plan and "Join" not in plan)
+
+
 def _fitted_rows(monkeypatch, function, job):
-    """The rows that ``job`` hands to ``function`` of the models module."""
+    """For each table that ``job`` hands to ``function`` of the models module, whether it is stored."""
     given = []
 
     def stop(rows, *args, **kwargs):
-        given.extend(rows.values() if isinstance(rows, dict) else [rows])
+        given.extend(map(_stored, rows.values() if isinstance(rows, dict) else [rows]))
         raise _Reached
 
     monkeypatch.setattr(models, function, stop)
@@ -191,11 +197,7 @@ def test_fits_read_stored_rows(spark, monkeypatch):
     for function, job, tables in [("cross_validate", modelling.learning_curve, 8), ("cross_validate", modelling.mean_baseline, 1),
                                   ("fit_fast_sale", modelling.fast_sale_classifier, 1),
                                   ("fit_price_model", modelling.drift_residual_bias, 1)]:
-        given = _fitted_rows(monkeypatch, function, lambda: job(spark, "unused"))
-        assert len(given) == tables
-        for table in given:
-            plan = table._jdf.queryExecution().optimizedPlan().toString()
-            assert "Window" not in plan and "Join" not in plan
+        assert _fitted_rows(monkeypatch, function, lambda: job(spark, "unused")) == [True] * tables
 
 
 def test_target_encode_reads_the_training_rows_once(spark, monkeypatch):
