@@ -151,6 +151,19 @@ def test_mark_reposts_takes_first_sold_row(spark):
                    4: ("Active_Repost", 2)}
 
 
+def test_mark_reposts_leaves_the_master_where_it_is(spark):
+    master = spark.createDataFrame([("a", "Sold"), ("b", "Active"), (None, "Active")], "link string, status string")
+    matches = spark.createDataFrame([("b", "a")], "new_seq string, sold_seq string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = reposts.mark_reposts(master, matches, key="link")
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        assert {tuple(r) for r in marked.collect()} == {("a", "Reshelved", None), ("b", "Active_Repost", "a"), (None, "Active", None)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_similarity_matches_difflib(spark):
     from lotwise.functions.similarity import title_ratio
     from pyspark.sql import functions as F
