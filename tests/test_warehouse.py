@@ -227,3 +227,25 @@ def test_store_registers_views(spark, tmp_path):
                                                       "dimension string, id int, label string"))
     assert store.register(prefix="t_") == ["t_dimensions"]
     assert read_view(spark, "t_dimensions", "dimension = 'trim'").count() == 1
+
+
+def test_tables_are_written_with_methods_small_enough_to_compile(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from lotwise.plans.warehouse_store import WarehouseStore
+    limit, seen, write = "spark.sql.codegen.hugeMethodLimit", [], DataFrameWriter.parquet
+
+    def spy(writer, *args, **kwargs):
+        seen.append(spark.conf.get(limit, None))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    store = WarehouseStore(spark, str(tmp_path))
+    assert store.replace("numbers", spark.range(3)).count() == 3
+    assert seen == ["8000"] and spark.conf.get(limit, None) is None
+    spark.conf.set(limit, "20000")
+    try:
+        store.replace("numbers", spark.range(3))
+        assert seen[1:] == ["20000"] and spark.conf.get(limit, None) == "20000"
+    finally:
+        spark.conf.unset(limit)
