@@ -164,6 +164,20 @@ def test_mark_reposts_leaves_the_master_where_it_is(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_candidates_are_written_before_they_are_matched(spark, monkeypatch):
+    from lotwise.plans import master_file
+    master = spark.createDataFrame(
+        [(1, "2015 Honda Civic", "9000", "81234", "Red", "Sold", "2024-01-01", "2024-01-09"),
+         (2, "2015 Honda Civic", "9000", "81234", "Red", "Active", "2024-01-10", None)],
+        "ingest_seq long, listing_title string, price_cad string, kilometres string, colour string, "
+        "status string, scrape_date string, sold_date string")
+    files, matches = [], reposts.repost_matches
+    monkeypatch.setattr(reposts, "repost_matches", lambda found: files.append(found.inputFiles()) or matches(found))
+    marked = master_file.with_reposts(master)
+    assert files[0]
+    assert {r.ingest_seq: r.status for r in marked.collect()} == {1: "Reshelved", 2: "Active_Repost"}
+
+
 def test_similarity_matches_difflib(spark):
     from lotwise.functions.similarity import title_ratio
     from pyspark.sql import functions as F
